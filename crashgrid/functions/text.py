@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -13,20 +14,19 @@ def first_match_label(
     rules: Sequence[tuple[str, Sequence[str]]],
     null_label: str,
     other_label: str,
+    lowered: bool = False,
 ) -> Column:
     """Label of the first rule with a word occurring in the lower-cased text.
 
-    Words are plain substrings; null text gets ``null_label`` and text matching no rule
-    gets ``other_label``.
+    Words are plain substrings (one alternation per rule); null text gets ``null_label``
+    and text matching no rule gets ``other_label``. Pass ``lowered=True`` when ``c`` is
+    already lower-cased.
     """
-    lowered = F.lower(c)
+    low = c if lowered else F.lower(c)
     expr = F.when(c.isNull(), F.lit(null_label))
     for label, words in rules:
-        hit = None
-        for w in words:
-            cond = F.instr(lowered, w) > 0
-            hit = cond if hit is None else (hit | cond)
-        expr = expr.when(hit, F.lit(label))
+        pattern = "|".join(re.escape(w) for w in words)
+        expr = expr.when(low.rlike(pattern), F.lit(label))
     return expr.otherwise(F.lit(other_label))
 
 

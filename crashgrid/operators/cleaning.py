@@ -24,7 +24,6 @@ from crashgrid.schema import (
 )
 
 RULES = ("required_notnull", "coord_bbox", "duration")
-_EPOCH = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def required_present(required: Sequence[str] = REQUIRED_COLUMNS) -> Column:
@@ -39,18 +38,25 @@ def in_bbox(lat: str = "Start_Lat", lng: str = "Start_Lng",
     return F.col(lat).between(*lat_range) & F.col(lng).between(*lng_range)
 
 
-def duration_minutes(start: str = "Start_Time", end: str = "End_Time") -> Column:
-    """Minutes between the two times, each cut to whole seconds first (00.9 to 01.1 is 1 s)."""
-    s = F.expr(f"timestampdiff(SECOND, {_EPOCH}, `{start}`)")
-    e = F.expr(f"timestampdiff(SECOND, {_EPOCH}, `{end}`)")
-    return (e - s) / F.lit(60.0)
+def _wall_seconds(ts: str) -> Column:
+    """Whole seconds of a wall-clock timestamp: day number and clock fields, no time zone."""
+    t = F.col(ts)
+    day = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    return day * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
 
 
 def duration_seconds(start: str = "Start_Time", end: str = "End_Time") -> Column:
-    """Whole seconds between the two times, for exact sums."""
-    s = F.expr(f"timestampdiff(SECOND, {_EPOCH}, `{start}`)")
-    e = F.expr(f"timestampdiff(SECOND, {_EPOCH}, `{end}`)")
-    return e - s
+    """Whole seconds between the two times, each cut to whole seconds first.
+
+    Built from calendar fields, so it is exact whatever the session time zone and needs
+    no conversion of the zone-less timestamps.
+    """
+    return _wall_seconds(end) - _wall_seconds(start)
+
+
+def duration_minutes(start: str = "Start_Time", end: str = "End_Time") -> Column:
+    """Minutes between the two times, each cut to whole seconds first (00.9 to 01.1 is 1 s)."""
+    return duration_seconds(start, end) / F.lit(60.0)
 
 
 def in_duration(col: str = "duration_min", lo_hi=DURATION_RANGE_MIN) -> Column:
@@ -81,8 +87,16 @@ def weather_group(col: str = "Weather_Condition") -> Column:
 
 def categorize(df: DataFrame, col: str = "Weather_Condition", rules=WEATHER_RULES,
                out: str = "weather_group") -> DataFrame:
-    """Ordered substring categoriser: first matching rule wins."""
-    return df.withColumn(out, first_match_label(F.col(col), rules, WEATHER_UNKNOWN, WEATHER_OTHER))
+    """Ordered substring categoriser: first matching rule wins.
+
+    The text is lower-cased once in its own projection; the optimizer keeps that
+    projection because collapsing it would repeat the lower-casing in every rule.
+    """
+    lowered = df.withColumn("_lowered", F.lower(F.col(col)))
+    labelled = lowered.withColumn(
+        out, first_match_label(F.col("_lowered"), rules, WEATHER_UNKNOWN, WEATHER_OTHER, lowered=True)
+    )
+    return labelled.drop("_lowered")
 
 
 def impute_with_flag(df: DataFrame, col: str = "Precipitation_in", value: float = 0.0,
@@ -100,7 +114,7 @@ def clean(typed: DataFrame) -> DataFrame:
         .filter(in_bbox())
         .withColumn("duration_min", duration_minutes())
         .filter(in_duration())
-        .withColumn("weather_group", weather_group())
+        .transform(categorize)
     )
     return impute_with_flag(rows)
 

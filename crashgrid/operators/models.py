@@ -71,7 +71,8 @@ def classifier(algo: str, task: str, weight_col: str | None = None):
             kw["weightCol"] = weight_col
         return LogisticRegression(featuresCol="features", labelCol="label", **kw)
     if algo == "rf":
-        kw = dict(numTrees=40, maxDepth=10, seed=SEED, subsamplingRate=0.8, featureSubsetStrategy="sqrt")
+        kw = dict(numTrees=40, maxDepth=12, seed=SEED, subsamplingRate=0.8, featureSubsetStrategy="onethird",
+                  minInstancesPerNode=2)
         if weight_col:
             kw["weightCol"] = weight_col
         return RandomForestClassifier(featuresCol="features", labelCol="label", **kw)
@@ -225,15 +226,17 @@ def class_weights(features: DataFrame) -> DataFrame:
 
 def stratified_rebalance(features: DataFrame, label: str = "high_risk", seed: int = SEED) -> DataFrame:
     """Keep every row of the smaller class and rows of the larger one with one common
-    probability, drawn from a seeded hash of the row so the same seed keeps the same rows."""
-    counts = features.groupBy(label).agg(F.count(F.lit(1)).alias("n"))
-    n1 = counts.filter(F.col(label) == 1).select("n").scalar()
-    n0 = counts.filter(F.col(label) == 0).select("n").scalar()
-    minority = F.when(F.coalesce(n1, F.lit(0)) <= F.coalesce(n0, F.lit(0)), F.lit(1)).otherwise(F.lit(0))
-    p = F.least(F.coalesce(n1, F.lit(0)), F.coalesce(n0, F.lit(0))) / F.greatest(
-        F.coalesce(n1, F.lit(0)), F.coalesce(n0, F.lit(0)), F.lit(1))
+    probability, drawn from a seeded hash of the row so the same seed keeps the same rows.
+
+    The two class sizes come from one small aggregate; the keep probability is then a
+    literal in a single filter over the rows.
+    """
+    counts = {r[label]: r["n"] for r in features.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    n1, n0 = counts.get(1, 0), counts.get(0, 0)
+    minority = 1 if n1 <= n0 else 0
+    p = min(n0, n1) / max(n0, n1, 1)
     u = F.pmod(F.xxhash64(*[F.col(c) for c in features.columns], F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return features.filter((F.col(label) == minority) | (u < p))
+    return features.filter((F.col(label) == minority) | (u < F.lit(p)))
 
 
 def feature_names(model: PipelineModel, sample: DataFrame) -> list[str]:

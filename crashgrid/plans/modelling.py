@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashgrid.operators import models as M
-from crashgrid.operators.spatial import match_regions
+from crashgrid.operators.spatial import match_regions, materialise
 from crashgrid.plans import layers as L
 
 MODELS = {
@@ -22,10 +22,24 @@ MODELS = {
     "high_risk_gbt": ("gbt", "high_risk"),
 }
 _FITTED: dict[tuple, PipelineModel] = {}
+_FEATURES: dict[tuple, DataFrame] = {}
+
+
+def model_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feature rows for modelling, materialised once per session and input folder.
+
+    Training makes many passes (imputer, indexers, every optimiser iteration, scoring,
+    evaluation); cutting the lineage once keeps each pass from re-reading and re-typing the
+    raw records.
+    """
+    key = (spark.sparkContext.applicationId, base_dir)
+    if key not in _FEATURES:
+        _FEATURES[key] = materialise(L.feature_layer(spark, base_dir))
+    return _FEATURES[key]
 
 
 def split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    return M.split_by_key(L.feature_layer(spark, base_dir))
+    return M.split_by_key(model_rows(spark, base_dir))
 
 
 def fitted(spark: SparkSession, base_dir: str, name: str, variant: str = "plain") -> PipelineModel:
@@ -97,7 +111,7 @@ def class_weighted_high_risk_lr(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def stratified_rebalance(spark: SparkSession, base_dir: str, seed: int = M.SEED) -> DataFrame:
-    return M.stratified_rebalance(L.feature_layer(spark, base_dir), seed=seed)
+    return M.stratified_rebalance(model_rows(spark, base_dir), seed=seed)
 
 
 def rebalanced_high_risk_rf(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -137,7 +151,7 @@ def county_predicted_risk(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Importances of the tree models and absolute coefficients of the linear ones."""
-    sample = L.feature_layer(spark, base_dir)
+    sample = model_rows(spark, base_dir)
     rows = []
     for name in MODELS:
         model = fitted(spark, base_dir, name)
@@ -162,7 +176,7 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def year_split_high_risk_evaluation(spark: SparkSession, base_dir: str, test_year: int = 2022) -> DataFrame:
     """Train on years before ``test_year`` and test on ``test_year``."""
-    feats = L.feature_layer(spark, base_dir)
+    feats = model_rows(spark, base_dir)
     train = feats.filter(F.col("year") < test_year)
     test = feats.filter(F.col("year") == test_year)
     model = M.fit(train, "lr", "high_risk")
