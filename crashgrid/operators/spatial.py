@@ -240,6 +240,15 @@ def match_regions(points: DataFrame, index: RegionIndex, x: str = "Start_Lng", y
 def pair_regions(points: DataFrame, index: RegionIndex, key_name: str,
                  x: str = "Start_Lng", y: str = "Start_Lat",
                  broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
-    """Inner point-in-polygon join: one row per (point row, containing polygon)."""
+    """Inner point-in-polygon join: one row per (point row, containing polygon).
+
+    ``explode_outer`` plus a null filter is used instead of ``explode``: for an inner
+    explode the optimizer infers a ``size(matches) > 0`` filter and pushes it below the
+    projection, which would evaluate the containment test twice per point.
+    """
     m = match_regions(points, index, x, y, "_matches", broadcast_limit)
-    return m.withColumn(key_name, F.explode("_matches")).drop("_matches")
+    return (
+        m.withColumn(key_name, F.explode_outer("_matches"))
+        .filter(F.col(key_name).isNotNull())
+        .drop("_matches")
+    )

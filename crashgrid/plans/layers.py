@@ -72,7 +72,7 @@ def state_index(spark: SparkSession, base_dir: str, cell_size: float = DEFAULT_C
                          lambda: region_index(read_states(spark, base_dir), "STUSPS", "wkt", cell_size))
 
 
-POINT_COLUMNS = ("ID", "Severity", "State", "Start_Time", "Start_Lat", "Start_Lng")
+POINT_COLUMNS = ("ID", "Severity", "State", "Start_Time", "Start_Lat", "Start_Lng", "weather_group")
 
 
 def clean_points(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashgrid.operators import models as M
-from crashgrid.operators.spatial import match_regions, materialise
+from crashgrid.operators.spatial import materialise, pair_regions
 from crashgrid.plans import layers as L
 
 MODELS = {
@@ -145,7 +145,7 @@ def county_predicted_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     s = scored(spark, base_dir, "high_risk_lr").select(
         "ID", "high_risk", F.col("p1").alias("probability"), "Start_Lat", "Start_Lng"
     )
-    pairs = match_regions(s, L.county_index(spark, base_dir)).withColumn("geoid", F.explode("matches"))
+    pairs = pair_regions(s, L.county_index(spark, base_dir), "geoid")
     return M.observed_and_predicted(pairs)
 
 

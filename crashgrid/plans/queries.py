@@ -228,6 +228,39 @@ def state_risk_from_polygons(spark: SparkSession, base_dir: str) -> DataFrame:
     return regions.state_risk(L.county_pairs(spark, base_dir))
 
 
+def county_weather_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incident count, high-risk share and mean severity per (county, weather group)."""
+    return regions.region_risk(
+        L.county_pairs(spark, base_dir), by=("geoid", "poly_state", "county_name", "weather_group")
+    )
+
+
+def grid_hotspots(spark: SparkSession, base_dir: str, cell_size: float = 0.1) -> DataFrame:
+    """Clean incidents and high-risk share per grid cell of ``cell_size`` degrees.
+
+    Cells are ``floor(coordinate / cell_size)``; only cells with incidents appear. A map can
+    draw each cell from its south-west corner without any boundary table.
+    """
+    s = float(cell_size)
+    pts = L.clean_points(spark, base_dir).withColumns(
+        {
+            "cell_x": F.floor(F.col("Start_Lng") / F.lit(s)),
+            "cell_y": F.floor(F.col("Start_Lat") / F.lit(s)),
+            "high_risk": (F.col("Severity") >= 3).cast("int"),
+        }
+    )
+    n = F.count(F.lit(1))
+    return pts.groupBy("cell_x", "cell_y").agg(
+        n.cast("long").alias("n_accidents"),
+        half_up_ratio(F.sum("high_risk"), n, 4).alias("high_risk_rate"),
+    ).select(
+        "cell_x", "cell_y",
+        (F.col("cell_x") * F.lit(s)).alias("min_lng"),
+        (F.col("cell_y") * F.lit(s)).alias("min_lat"),
+        "n_accidents", "high_risk_rate",
+    )
+
+
 def state_year_county_risk(spark: SparkSession, base_dir: str, state: str | None = None,
                            year: int = 2021) -> DataFrame:
     """County risk for one State label and calendar year."""

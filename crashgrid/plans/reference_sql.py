@@ -220,7 +220,7 @@ e AS (SELECT * FROM edges WHERE x2 IS NOT NULL AND NOT (x1 = x2 AND y1 = y2)),
 bbox AS (SELECT key, min(least(x1, x2)) AS x0, max(greatest(x1, x2)) AS x1,
                 min(least(y1, y2)) AS y0, max(greatest(y1, y2)) AS y1 FROM e GROUP BY key)"""
 
-_POINTS_CTE = """pts AS (SELECT row_number() OVER () AS rid, ID, Severity, State, Start_Time,
+_POINTS_CTE = """pts AS (SELECT row_number() OVER () AS rid, ID, Severity, State, Start_Time, weather_group,
                          Start_Lat AS py, Start_Lng AS px FROM clean)"""
 
 _CONTAIN_CTE = """cand AS (SELECT p.rid, b.key FROM pts p JOIN bbox b
@@ -242,7 +242,7 @@ _ATTRS = """attrs AS (SELECT c.STATEFP || c.COUNTYFP AS geoid, c.STATEFP AS stat
 PAIRS_CTE = (CLEAN_CTE + ",\n" + _COUNTY_POLYS + ",\n" + _RINGS_CTE + ",\n" + _POINTS_CTE + ",\n" + _CONTAIN_CTE
              + ",\n" + _ATTRS + """,
 pairs AS (SELECT p.ID, p.Severity, CAST(p.Severity >= 3 AS INTEGER) AS high_risk, p.State, a.geoid, a.state_fp,
-                 a.county_name, a.poly_state, p.Start_Time, p.py AS Start_Lat, p.px AS Start_Lng
+                 a.county_name, a.poly_state, p.Start_Time, p.weather_group, p.py AS Start_Lat, p.px AS Start_Lng
           FROM inside i JOIN pts p USING (rid) JOIN attrs a ON a.geoid = i.key)""")
 
 COUNTY_PAIRS_SQL = ("WITH " + PAIRS_CTE + " SELECT ID, Severity, high_risk, State, geoid, state_fp, county_name, "
@@ -291,3 +291,10 @@ SELECT p.key AS geoid, upper(regexp_extract(p.wkt, '^\\s*([A-Za-z]+)', 1)) AS ge
   (SELECT max(x) FROM verts v WHERE v.key = p.key) AS max_x, (SELECT max(y) FROM verts v WHERE v.key = p.key) AS max_y,
   (SELECT bool_and(closed) FROM ringstat r WHERE r.key = p.key) AS rings_closed
 FROM polys p"""
+
+COUNTY_WEATHER_RISK_SQL = ("WITH " + PAIRS_CTE + " SELECT geoid, poly_state, county_name, weather_group, " + _RISK
+                           + " FROM pairs GROUP BY ALL")
+GRID_HOTSPOTS_SQL = ("WITH " + CLEAN_CTE + ", g AS (SELECT CAST(floor(Start_Lng / 0.1) AS BIGINT) AS cell_x, "
+                     "CAST(floor(Start_Lat / 0.1) AS BIGINT) AS cell_y, CAST(Severity >= 3 AS INTEGER) AS high_risk FROM clean) "
+                     "SELECT cell_x, cell_y, cell_x * 0.1 AS min_lng, cell_y * 0.1 AS min_lat, count(*) AS n_accidents, "
+                     + _half_up("sum(high_risk)", "count(*)", 4) + " AS high_risk_rate FROM g GROUP BY cell_x, cell_y")
