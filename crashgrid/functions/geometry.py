@@ -16,6 +16,11 @@ _PART = r"(\(\s*\([^()]*\)(?:\s*,\s*\([^()]*\))*\s*\))"
 _RING = r"\(([^()]+)\)"
 
 
+def point(lng: Column, lat: Column) -> Column:
+    """A point as ``struct<x, y>``, longitude first."""
+    return F.struct(lng.cast("double").alias("x"), lat.cast("double").alias("y"))
+
+
 def geometry_type(wkt: Column) -> Column:
     """``POLYGON`` or ``MULTIPOLYGON`` as written (upper-cased)."""
     return F.upper(F.regexp_extract(wkt, r"^\s*([A-Za-z]+)", 1))

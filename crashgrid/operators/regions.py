@@ -17,6 +17,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_REGIONS) -> D
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
+def select_state(df: DataFrame, state: str, label: str = "State",
+                 lat: str = "Start_Lat", lng: str = "Start_Lng") -> DataFrame:
+    """Rows labelled ``state`` that have both coordinates; on a layer partitioned by the
+    label this filter prunes every other partition."""
+    return df.filter((F.col(label) == F.lit(state)) & F.col(lat).isNotNull() & F.col(lng).isNotNull())
+
+
 def with_geoid(counties: DataFrame, state_fp: str = "STATEFP", county_fp: str = "COUNTYFP") -> DataFrame:
     """``geoid``: state code followed by county code, kept as text."""
     return counties.withColumn("geoid", F.concat(F.col(state_fp), F.col(county_fp)))

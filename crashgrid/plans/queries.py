@@ -294,9 +294,7 @@ def _one_state_pairs(spark: SparkSession, base_dir: str, state: str | None):
     typed = L.typed_layer(spark, base_dir)
     if state is None:
         state = L.busiest_state(typed)
-    pts = typed.filter(
-        (F.col("State") == F.lit(state)) & F.col("Start_Lat").isNotNull() & F.col("Start_Lng").isNotNull()
-    ).select("ID", "Severity", "State", "Start_Lat", "Start_Lng")
+    pts = regions.select_state(typed, state).select("ID", "Severity", "State", "Start_Lat", "Start_Lng")
     pairs = L.county_pairs(spark, base_dir, points=pts)
     return pairs, state
 
