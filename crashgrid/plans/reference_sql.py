@@ -298,3 +298,34 @@ GRID_HOTSPOTS_SQL = ("WITH " + CLEAN_CTE + ", g AS (SELECT CAST(floor(Start_Lng
                      "CAST(floor(Start_Lat / 0.1) AS BIGINT) AS cell_y, CAST(Severity >= 3 AS INTEGER) AS high_risk FROM clean) "
                      "SELECT cell_x, cell_y, cell_x * 0.1 AS min_lng, cell_y * 0.1 AS min_lat, count(*) AS n_accidents, "
                      + _half_up("sum(high_risk)", "count(*)", 4) + " AS high_risk_rate FROM g GROUP BY cell_x, cell_y")
+
+STATE_PAIRS_SQL = (
+    "WITH " + CLEAN_CTE + ",\npolys AS (SELECT STUSPS AS key, wkt FROM state_shapes),\n" + _RINGS_CTE + ",\n"
+    + _POINTS_CTE + ",\n" + _CONTAIN_CTE
+    + "\nSELECT p.ID, p.State, i.key AS poly_state, p.State = i.key AS label_matches FROM inside i JOIN pts p USING (rid)"
+)
+STATE_LABEL_CORRECTION_SQL = (
+    "WITH " + PAIRS_CTE + """,
+per AS (SELECT rid, count(*) AS n, min(key) AS only_key FROM inside GROUP BY rid)
+SELECT p.ID, p.State, CAST(coalesce(per.n, 0) AS INTEGER) AS n_polygons,
+  CASE WHEN per.n = 1 THEN a.poly_state ELSE p.State END AS corrected_state,
+  (CASE WHEN per.n = 1 THEN a.poly_state ELSE p.State END) IS DISTINCT FROM p.State AS changed
+FROM pts p LEFT JOIN per USING (rid) LEFT JOIN attrs a ON a.geoid = per.only_key""")
+
+
+def one_state_report_sql(state: str) -> str:
+    """County report for rows labelled ``state`` from the typed (uncleaned) rows."""
+    label = state.replace("'", "''")
+    labelled = (
+        TYPED_CTE + ",\nclean AS (SELECT *, NULL AS weather_group FROM typed WHERE State = '" + label
+        + "' AND Start_Lat IS NOT NULL AND Start_Lng IS NOT NULL)"
+    )
+    return (
+        "WITH " + labelled + ",\n" + _COUNTY_POLYS + ",\n" + _RINGS_CTE + ",\n" + _POINTS_CTE + ",\n"
+        + _CONTAIN_CTE + ",\n" + _ATTRS
+        + "\nSELECT a.geoid, a.county_name AS county, count(*) AS n_accidents, "
+        + _half_up("count(*) FILTER (WHERE p.Severity >= 3)", "count(*)", 4) + " AS high_risk_rate"
+        + "\nFROM inside i JOIN pts p USING (rid) JOIN attrs a ON a.geoid = i.key"
+        + "\nWHERE a.state_fp IN (SELECT STATEFP FROM state_shapes WHERE STUSPS = '" + label + "')"
+        + "\nGROUP BY a.geoid, a.county_name ORDER BY n_accidents DESC, a.geoid"
+    )
