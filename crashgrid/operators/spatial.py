@@ -20,9 +20,11 @@ vertex, edge or grid line is handled exactly, and an edge or vertex on the bound
 matches. The rule is even-odd over all rings and parts, so holes and islands need no special
 case, and the result does not depend on ring direction, vertex start or cell size.
 
-Scale: the index holds each edge a few times plus one row per full cell. When its measured
-size is under ``broadcast_limit`` bytes it is broadcast and the points never shuffle;
-otherwise both sides shuffle on the cell key and adaptive execution splits hot cells.
+Scale: the index holds each edge a few times plus one row per full cell, so its size follows
+the boundaries, never the points (589 detailed counties at 0.1 degree: 132k cells, 282k
+edge copies, about 18 MB). When its measured size is under the broadcast limit it is
+broadcast and the points never shuffle; otherwise both sides shuffle on the cell key and
+adaptive execution splits crowded cells.
 """
 
 from __future__ import annotations
@@ -36,7 +38,12 @@ from pyspark.sql import functions as F
 from crashgrid.functions.geometry import parse_wkt, ring_edges
 
 DEFAULT_CELL_SIZE = 0.1
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+# Largest measured index that is broadcast. The point side of this join is the large one
+# (every incident), so shipping a geometry-bounded index of a few hundred MB to every
+# executor once costs far less than shuffling all points by cell. A session can lower or
+# raise it with this setting.
+DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
+BROADCAST_LIMIT_CONF = "spark.crashgrid.spatial.broadcastLimitBytes"
 _EPS = 1e-9
 # Rough serialized bytes per index entry, used to size the broadcast.
 _BYTES_PER_EDGE = 40
@@ -215,11 +222,20 @@ def region_index(polys: DataFrame, key: str, wkt: str = "wkt",
     return RegionIndex(cells, float(cell_size), int(stats["n"] or 0), int(stats["m"] or 0))
 
 
+def broadcast_limit_of(spark, limit: int | None = None) -> int:
+    if limit is not None:
+        return int(limit)
+    return int(spark.conf.get(BROADCAST_LIMIT_CONF, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def match_regions(points: DataFrame, index: RegionIndex, x: str = "Start_Lng", y: str = "Start_Lat",
-                  out: str = "matches", broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+                  out: str = "matches", broadcast_limit: int | None = None) -> DataFrame:
     """Every point row once, with ``out``: the keys of all polygons strictly containing it.
 
     A point with a null coordinate, outside every cell, or on a boundary gets an empty array.
+    The index is broadcast when its measured size is within ``broadcast_limit`` bytes (by
+    default the session setting :data:`BROADCAST_LIMIT_CONF`, else 256 MB); otherwise both
+    sides are shuffled on the cell key and adaptive skew handling splits crowded cells.
     """
     s = index.cell_size
     pts = points.withColumns(
@@ -229,7 +245,7 @@ def match_regions(points: DataFrame, index: RegionIndex, x: str = "Start_Lng", y
         }
     ).withColumns({"_ci": _cell(F.col("_px"), s), "_cj": _cell(F.col("_py"), s)})
     cells = index.cells
-    if index.estimated_bytes <= broadcast_limit:
+    if index.estimated_bytes <= broadcast_limit_of(points.sparkSession, broadcast_limit):
         cells = F.broadcast(cells)
     joined = pts.join(cells, ["_ci", "_cj"], "left")
     return joined.withColumn(
@@ -239,7 +255,7 @@ def match_regions(points: DataFrame, index: RegionIndex, x: str = "Start_Lng", y
 
 def pair_regions(points: DataFrame, index: RegionIndex, key_name: str,
                  x: str = "Start_Lng", y: str = "Start_Lat",
-                 broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+                 broadcast_limit: int | None = None) -> DataFrame:
     """Inner point-in-polygon join: one row per (point row, containing polygon).
 
     ``explode_outer`` plus a null filter is used instead of ``explode``: for an inner
