@@ -30,3 +30,8 @@ def test_column_pruning_and_pushdown(spark, small_dir):
     assert "Description" not in plan.split("ReadSchema")[1].split("\n")[0]
     one = _plan(Q.one_state_report(spark, small_dir, "PT"))
     assert "PushedFilters: [IsNotNull(State), EqualTo(State,PT)" in one
+
+
+def test_duplicate_audit_shuffles_once(spark, small_dir):
+    plan = _plan(Q.duplicate_id_audit(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning") == 1
