@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashgrid.functions.geometry import parse_wkt, ring_edges
+from crashgrid.sources.checkpoints import materialise
 
 DEFAULT_CELL_SIZE = 0.1
 # Largest measured index that is broadcast. The point side of this join is the large one
@@ -199,17 +200,6 @@ class RegionIndex:
             self.cells.unpersist()
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage: reliable checkpoint when the session names a checkpoint folder,
-    otherwise a memory-and-disk cache that is recomputed from its source if lost."""
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
-
-
 def region_index(polys: DataFrame, key: str, wkt: str = "wkt",
                  cell_size: float = DEFAULT_CELL_SIZE) -> RegionIndex:
     """Build, materialise and measure the grid index of ``polys``."""

@@ -20,7 +20,7 @@ from crashgrid.operators.spatial import (
     pair_regions,
     region_index,
 )
-from crashgrid.operators.typing import typed_records
+from crashgrid.operators.ingest import typed_records
 from crashgrid.sources.tables import read_counties, read_raw_records, read_states
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashgrid.operators import models as M
-from crashgrid.operators.spatial import materialise, pair_regions
+from crashgrid.operators.spatial import pair_regions
+from crashgrid.sources.checkpoints import materialise
 from crashgrid.plans import layers as L
 
 MODELS = {

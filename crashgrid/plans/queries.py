@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from crashgrid.functions.geometry import geometry_stats, geometry_type, parse_wkt
 from crashgrid.functions.numeric import half_up_ratio
-from crashgrid.operators import cleaning, maplayers, profile, regions, reports, typing
+from crashgrid.operators import cleaning, ingest, maplayers, profile, regions, reports
 from crashgrid.operators.simplify import simplify
-from crashgrid.operators.spatial import materialise, pair_regions
+from crashgrid.operators.spatial import pair_regions
 from crashgrid.plans import layers as L
 from crashgrid.schema import MIN_RATED_COUNT, TIME_FLAGS
+from crashgrid.sources.checkpoints import materialise
 from crashgrid.sources.tables import read_states
 
 # ---------------------------------------------------------------- typed layer and profile
@@ -35,7 +36,7 @@ def profile_typed_layer(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cast_failure_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per typed column: non-null raw values and how many failed to convert."""
-    return typing.cast_failure_counts(L.raw_layer(spark, base_dir))
+    return ingest.cast_failure_counts(L.raw_layer(spark, base_dir))
 
 
 def duplicate_id_audit(spark: SparkSession, base_dir: str) -> DataFrame:

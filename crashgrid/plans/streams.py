@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashgrid.operators.typing import typed_records
+from crashgrid.operators.ingest import typed_records
 from crashgrid.schema import RAW_COLUMNS
 from crashgrid.streaming import pipelines as P
 

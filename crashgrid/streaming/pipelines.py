@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from crashgrid.functions.numeric import half_up_ratio
 from crashgrid.operators.cleaning import clean
 from crashgrid.operators.features import build_features
-from crashgrid.operators.typing import typed_records
+from crashgrid.operators.ingest import typed_records
 from crashgrid.sources.tables import RAW_SCHEMA
 
 

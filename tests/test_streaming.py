@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from crashgrid.operators.typing import typed_records
+from crashgrid.operators.ingest import typed_records
 from crashgrid.plans import queries as Q
 from crashgrid.plans.streams import typed_schema
 from crashgrid.schema import RAW_COLUMNS
