@@ -19,7 +19,7 @@ from pyspark.ml.classification import (
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashgrid.functions.numeric import half_up_ratio
@@ -145,10 +145,11 @@ def multiclass_metrics(scored: DataFrame) -> DataFrame:
         (F.sum(p * F.col("support")) / F.sum("support")).alias("weighted_precision"),
         (F.sum(F.col("recall") * F.col("support")) / F.sum("support")).alias("weighted_recall"),
     )
-    return _long(agg)
+    return long_metrics(agg)
 
 
-def _long(wide: DataFrame) -> DataFrame:
+def long_metrics(wide: DataFrame) -> DataFrame:
+    """One-row wide metrics to ``(metric, value)`` rows."""
     cols = wide.columns
     rows = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in cols])
     return wide.select(F.inline(rows))
@@ -170,7 +171,7 @@ def binary_metrics(scored: DataFrame) -> DataFrame:
         F.lit(roc).alias("roc_auc"),
         F.lit(pr).alias("pr_auc"),
     )
-    return _long(wide)
+    return long_metrics(wide)
 
 
 def _binary_counts(scored: DataFrame, positive: Column) -> DataFrame:
@@ -215,9 +216,7 @@ def class_weights(features: DataFrame) -> DataFrame:
     sev = per.groupBy(F.col("Severity").alias("class")).agg(F.sum("n").alias("n")).withColumn("task", F.lit("severity"))
     hi = per.groupBy(F.col("high_risk").alias("class")).agg(F.sum("n").alias("n")).withColumn("task", F.lit("high_risk"))
     both = sev.unionByName(hi).filter(F.col("class").isNotNull())
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("task")
+    w = Window.partitionBy("task")  # at most a handful of classes per task
     return both.select(
         "task", F.col("class").cast("int"), F.col("n").cast("long"),
         (F.sum("n").over(w) / (F.count(F.lit(1)).over(w) * F.col("n"))).alias("weight"),

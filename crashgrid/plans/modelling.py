@@ -186,4 +186,4 @@ def year_split_high_risk_evaluation(spark: SparkSession, base_dir: str, test_yea
         F.count_if(F.col("year") < test_year).cast("double").alias("n_train"),
         F.count_if(F.col("year") == test_year).cast("double").alias("n_test"),
     )
-    return metrics.unionByName(M._long(counts))
+    return metrics.unionByName(M.long_metrics(counts))
