@@ -52,10 +52,11 @@ _BYTES_PER_CANDIDATE = 48
 
 
 def polygon_edges(polys: DataFrame, key: str, wkt: str = "wkt") -> DataFrame:
-    """One row per non-degenerate edge: ``key, ax, ay, bx, by``."""
-    rings = polys.select(F.col(key), F.explode(F.flatten(parse_wkt(F.col(wkt)))).alias("ring"))
-    edges = rings.select(F.col(key), F.explode(ring_edges(F.col("ring"))).alias("e"))
-    return edges.select(key, "e.ax", "e.ay", "e.bx", "e.by").filter(
+    """One row per non-degenerate edge: ``key, part, ax, ay, bx, by``."""
+    parts = polys.select(F.col(key), F.posexplode(parse_wkt(F.col(wkt))).alias("part", "rings"))
+    rings = parts.select(key, "part", F.explode("rings").alias("ring"))
+    edges = rings.select(key, "part", F.explode(ring_edges(F.col("ring"))).alias("e"))
+    return edges.select(key, "part", "e.ax", "e.ay", "e.bx", "e.by").filter(
         (F.col("ax") != F.col("bx")) | (F.col("ay") != F.col("by"))
     )
 
@@ -91,8 +92,13 @@ def _orient(qx: Column, qy: Column) -> Column:
 
 
 def _corner_parity(edges: DataFrame, key: str, s: float) -> DataFrame:
-    """Ray-cast parity of each bounding-box cell's south-west corner, per polygon."""
-    bbox = edges.groupBy(key).agg(
+    """Ray-cast parity of the south-west corner of every cell in a part's bounding box.
+
+    Boxes are taken per part, so a region with parts far apart (for example on both sides
+    of the antimeridian) does not enumerate the empty cells between them; the parity still
+    counts the edges of all parts.
+    """
+    bbox = edges.groupBy(key, "part").agg(
         F.min(F.least("ax", "bx")).alias("xmin"), F.max(F.greatest("ax", "bx")).alias("xmax"),
         F.min(F.least("ay", "by")).alias("ymin"), F.max(F.greatest("ay", "by")).alias("ymax"),
     )
@@ -102,6 +108,7 @@ def _corner_parity(edges: DataFrame, key: str, s: float) -> DataFrame:
         .withColumn("_cj", F.explode(F.sequence(_cell(F.col("ymin") - 2 * _EPS, s),
                                                 _cell(F.col("ymax") + 2 * _EPS, s))))
         .select(key, "_ci", "_cj")
+        .dropDuplicates([key, "_ci", "_cj"])
     )
     ylo = F.least("ay", "by")
     yhi = F.greatest("ay", "by")

@@ -131,3 +131,17 @@ def test_edge_rows(spark):
     for name, _, _, want in cases:
         assert got[name] == sorted(want), name
     index.release()
+
+
+def test_far_apart_parts_enumerate_only_their_boxes(spark):
+    from crashgrid.operators.spatial import build_index
+
+    wkt = "MULTIPOLYGON (((-179.5 50, -179 50, -179 51, -179.5 51, -179.5 50)), ((179 50, 179.5 50, 179.5 51, 179 51, 179 50)))"
+    polys = spark.createDataFrame([("far", wkt)], "key string, wkt string")
+    cells = build_index(polys, "key", cell_size=0.1)
+    assert cells.count() < 200
+    index = region_index(polys, "key", cell_size=0.1)
+    pts = spark.createDataFrame([("w", -179.25, 50.5), ("e", 179.25, 50.5), ("mid", 0.0, 50.5)],
+                                "ID string, Start_Lng double, Start_Lat double")
+    got = {r.ID: r.matches for r in match_regions(pts, index).collect()}
+    assert got == {"w": ["far"], "e": ["far"], "mid": []}
