@@ -29,7 +29,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
+    """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR); an ``odd`` folder
+    beside them (nulls, repeated rows and keys) is used when present."""
     return os.environ["TEST_DATA_DIR"]
 
 

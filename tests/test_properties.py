@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
@@ -53,6 +54,8 @@ def test_wkt_round_trip(spark, parts):
 def test_funnel_never_rises_and_groups_sum(spark, data_root):
     for sf in ("sf0.001", "odd"):
         base = f"{data_root}/{sf}"
+        if not os.path.isdir(base):
+            continue
         funnel = [r.rows_left for r in Q.cleaning_funnel(spark, base).orderBy("step").collect()]
         assert funnel == sorted(funnel, reverse=True)
         feats = L.feature_layer(spark, base)
