@@ -128,15 +128,17 @@ def _corner_parity(edges: DataFrame, key: str, s: float) -> DataFrame:
 
 
 def build_index(polys: DataFrame, key: str, wkt: str = "wkt",
-                cell_size: float = DEFAULT_CELL_SIZE) -> DataFrame:
+                cell_size: float = DEFAULT_CELL_SIZE, edges: DataFrame | None = None) -> DataFrame:
     """Grid index of a polygon table: one row per cell with all its candidate polygons.
 
     Columns: ``_ci, _cj`` (cell), ``x0, y0`` (south-west corner) and ``cands``, an array of
-    ``struct<key, corner_in, edges>`` where null ``edges`` marks a full cell.
+    ``struct<key, corner_in, edges>`` where null ``edges`` marks a full cell. ``edges`` may
+    pass an already computed :func:`polygon_edges` table of ``polys``.
     """
     s = float(cell_size)
-    polys = polys.select(F.col(key).cast("string").alias(key), wkt).dropDuplicates([key])
-    edges = polygon_edges(polys, key, wkt)
+    if edges is None:
+        polys = polys.select(F.col(key).cast("string").alias(key), wkt).dropDuplicates([key])
+        edges = polygon_edges(polys, key, wkt)
     boundary = (
         _edge_cells(edges, key, s)
         .groupBy(key, "_ci", "_cj")
@@ -209,8 +211,15 @@ class RegionIndex:
 
 def region_index(polys: DataFrame, key: str, wkt: str = "wkt",
                  cell_size: float = DEFAULT_CELL_SIZE) -> RegionIndex:
-    """Build, materialise and measure the grid index of ``polys``."""
-    cells = materialise(build_index(polys, key, wkt, cell_size))
+    """Build, materialise and measure the grid index of ``polys``.
+
+    The edge table feeds three branches of the build (cell registration, bounding boxes and
+    latitude-line crossings), so it is parsed once and kept until the index is written.
+    """
+    polys = polys.select(F.col(key).cast("string").alias(key), wkt).dropDuplicates([key])
+    edges = polygon_edges(polys, key, wkt).persist(StorageLevel.MEMORY_AND_DISK)
+    cells = materialise(build_index(polys, key, wkt, cell_size, edges=edges))
+    edges.unpersist()
     stats = cells.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.aggregate("cands", F.lit(1).cast("long"),

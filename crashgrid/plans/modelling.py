@@ -83,22 +83,27 @@ def _metrics(spark, base_dir, name, variant="plain") -> DataFrame:
 
 
 def severity_multiclass_lr(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Four-class severity model by multinomial logistic regression: test metrics."""
     return _metrics(spark, base_dir, "severity_lr")
 
 
 def severity_multiclass_rf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Four-class severity model by random forest: test metrics."""
     return _metrics(spark, base_dir, "severity_rf")
 
 
 def high_risk_lr(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Binary high-risk model by logistic regression: test metrics."""
     return _metrics(spark, base_dir, "high_risk_lr")
 
 
 def high_risk_rf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Binary high-risk model by random forest: test metrics."""
     return _metrics(spark, base_dir, "high_risk_rf")
 
 
 def high_risk_gbt(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Binary high-risk model by gradient-boosted trees: test metrics."""
     return _metrics(spark, base_dir, "high_risk_gbt")
 
 
@@ -108,22 +113,27 @@ def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def class_weighted_high_risk_lr(spark: SparkSession, base_dir: str) -> DataFrame:
+    """High-risk logistic model with balancing weights on training rows: test metrics."""
     return _metrics(spark, base_dir, "high_risk_lr", "weighted")
 
 
 def stratified_rebalance(spark: SparkSession, base_dir: str, seed: int = M.SEED) -> DataFrame:
+    """Feature rows resampled to balance the high-risk classes."""
     return M.stratified_rebalance(model_rows(spark, base_dir), seed=seed)
 
 
 def rebalanced_high_risk_rf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """High-risk forest trained on class-rebalanced training rows: test metrics."""
     return _metrics(spark, base_dir, "high_risk_rf", "rebalanced")
 
 
 def high_risk_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confusion counts, precision, recall and F1 of the logistic model per cut-off."""
     return M.threshold_sweep(scored(spark, base_dir, "high_risk_lr"))
 
 
 def severity_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Confusion counts of the severity forest on the test rows."""
     s = scored(spark, base_dir, "severity_rf")
     return M.confusion(s, "label_class", "predicted").select(
         F.col("label").cast("int"), F.col("prediction").cast("int"), "n"
@@ -131,6 +141,7 @@ def severity_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def severity_per_class_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Support, precision, recall and F1 per severity class of the forest."""
     s = scored(spark, base_dir, "severity_rf")
     return M.per_class_metrics(M.confusion(s, "label_class", "predicted"))
 

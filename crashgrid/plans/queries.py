@@ -121,22 +121,27 @@ def base_high_risk_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def risk_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents, high-risk share and mean duration per hour of the start time (0-23), in key order."""
     return reports.risk_by(L.feature_layer(spark, base_dir), "hour")
 
 
 def risk_by_day_of_week(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents, high-risk share and mean duration per day of week (Sunday = 1), in key order."""
     return reports.risk_by(L.feature_layer(spark, base_dir), "day_of_week")
 
 
 def risk_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents, high-risk share and mean duration per calendar month, in key order."""
     return reports.risk_by(L.feature_layer(spark, base_dir), "month")
 
 
 def risk_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents, high-risk share and mean duration per calendar year, in key order."""
     return reports.risk_by(L.feature_layer(spark, base_dir), "year")
 
 
 def risk_by_weather_group(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents, high-risk share and mean duration per weather group, largest first."""
     return reports.risk_by(L.feature_layer(spark, base_dir), "weather_group")
 
 
@@ -343,27 +348,33 @@ def _materialised_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def density_quantile_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class breaks of the non-zero county incident counts."""
     return maplayers.density_breaks(complete_county_metrics(spark, base_dir))
 
 
 def rate_quantile_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class breaks of the county high-risk rates that survive suppression."""
     return maplayers.rate_breaks(complete_county_metrics(spark, base_dir))
 
 
 def approx_density_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Density breaks from a bounded-memory quantile sketch, for very many regions."""
     c = complete_county_metrics(spark, base_dir)
     return maplayers.approx_breaks(c.filter(F.col("n_accidents") > 0), "n_accidents")
 
 
 def county_density_layer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every county classed and coloured by incident count (zero is no data)."""
     return maplayers.density_layer(_materialised_metrics(spark, base_dir))
 
 
 def county_rate_layer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every county classed and coloured by its suppressed high-risk rate."""
     return maplayers.rate_layer(_materialised_metrics(spark, base_dir))
 
 
 def county_map_layers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tooltip fields and both layers' classes and colours, one row per county."""
     return maplayers.map_layers(_materialised_metrics(spark, base_dir))
 
 
