@@ -24,6 +24,21 @@ from crashgrid.operators.ingest import typed_records
 from crashgrid.sources.tables import read_counties, read_raw_records, read_states
 
 
+def layer_schema(spark: SparkSession, kind: str):
+    """Schema of a written layer (``typed``, ``clean`` or ``features``), used when reading it
+    back so the partition column stays text instead of being inferred from its values."""
+    from crashgrid.sources.tables import RAW_SCHEMA
+
+    empty = typed_records(spark.createDataFrame([], RAW_SCHEMA))
+    if kind == "typed":
+        return empty.schema
+    if kind == "clean":
+        return clean(empty).schema
+    if kind == "features":
+        return build_features(clean(empty)).schema
+    raise ValueError(f"unknown layer {kind!r}")
+
+
 def raw_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_raw_records(spark, base_dir)
 
