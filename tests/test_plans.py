@@ -35,3 +35,17 @@ def test_column_pruning_and_pushdown(spark, small_dir):
 def test_duplicate_audit_shuffles_once(spark, small_dir):
     plan = _plan(Q.duplicate_id_audit(spark, small_dir))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_state_selection_prunes_layer_partitions(spark, small_dir, scratch):
+    import os
+
+    from crashgrid.operators.regions import select_state
+    from crashgrid.plans import layers as L
+    from crashgrid.sources.layers import read_layer, write_layer
+
+    path = os.path.join(scratch, "typed")
+    write_layer(L.typed_layer(spark, small_dir), path, "State")
+    layer = read_layer(spark, path, L.layer_schema(spark, "typed"))
+    plan = _plan(select_state(layer, "PT"))
+    assert "PartitionFilters: [isnotnull(State" in plan and "(State#" in plan and "= PT)" in plan
