@@ -22,7 +22,8 @@ case, and the result does not depend on ring direction, vertex start or cell siz
 
 Scale: the index holds each edge a few times plus one row per full cell, so its size follows
 the boundaries, never the points (589 detailed counties at 0.1 degree: 132k cells, 282k
-edge copies, about 18 MB). When its measured size is under the broadcast limit it is
+edge copies, about 18 MB; 1.4% of points land in a cell a boundary touches). The cell
+size adapts to the boundaries' detail unless given. When its measured size is under the broadcast limit it is
 broadcast and the points never shuffle; otherwise both sides shuffle on the cell key and
 adaptive execution splits crowded cells.
 """
@@ -38,7 +39,10 @@ from pyspark.sql import functions as F
 from crashgrid.functions.geometry import parse_wkt, ring_edges
 from crashgrid.sources.checkpoints import materialise
 
-DEFAULT_CELL_SIZE = 0.1
+# "auto" sizes cells from the boundaries' own detail (see choose_cell_size).
+DEFAULT_CELL_SIZE = "auto"
+# Cell sizes the automatic choice snaps to, in degrees.
+CELL_SIZE_LADDER = (0.02, 0.025, 0.05, 0.1, 0.2, 0.25, 0.5, 1.0)
 # Largest measured index that is broadcast. The point side of this join is the large one
 # (every incident), so shipping a geometry-bounded index of a few hundred MB to every
 # executor once costs far less than shuffling all points by cell. A session can lower or
@@ -128,7 +132,7 @@ def _corner_parity(edges: DataFrame, key: str, s: float) -> DataFrame:
 
 
 def build_index(polys: DataFrame, key: str, wkt: str = "wkt",
-                cell_size: float = DEFAULT_CELL_SIZE, edges: DataFrame | None = None) -> DataFrame:
+                cell_size: float = 0.1, edges: DataFrame | None = None) -> DataFrame:
     """Grid index of a polygon table: one row per cell with all its candidate polygons.
 
     Columns: ``_ci, _cj`` (cell), ``x0, y0`` (south-west corner) and ``cands``, an array of
@@ -209,8 +213,34 @@ class RegionIndex:
             self.cells.unpersist()
 
 
+def choose_cell_size(edges: DataFrame, cell_budget: int = 500_000) -> float:
+    """Cell size from boundary detail: twice the median edge length, snapped down to
+    :data:`CELL_SIZE_LADDER`, then raised until the parts' bounding boxes hold at most
+    ``cell_budget`` cells.
+
+    Cells a couple of edges wide keep the per-point test to a few edges while most points
+    fall in cells no boundary touches; the budget bounds the rows spent on large interiors,
+    and the ladder's ends bound both extremes. One aggregate over the edge table measures
+    everything.
+    """
+    length = F.sqrt((F.col("bx") - F.col("ax")) ** 2 + (F.col("by") - F.col("ay")) ** 2)
+    boxes = edges.groupBy(F.col(edges.columns[0]), "part").agg(
+        (F.max(F.greatest("ax", "bx")) - F.min(F.least("ax", "bx"))).alias("w"),
+        (F.max(F.greatest("ay", "by")) - F.min(F.least("ay", "by"))).alias("h"),
+    )
+    cells = boxes.agg(*[
+        F.sum((F.col("w") / c + 2) * (F.col("h") / c + 2)).alias(f"c{i}") for i, c in enumerate(CELL_SIZE_LADDER)
+    ]).first()
+    median = edges.agg(F.percentile_approx(length, 0.5, 10000).alias("m")).first()["m"]
+    target = 2 * (median or CELL_SIZE_LADDER[-1])
+    pick = max([0] + [i for i, c in enumerate(CELL_SIZE_LADDER) if c <= target])
+    while pick < len(CELL_SIZE_LADDER) - 1 and (cells[f"c{pick}"] or 0) > cell_budget:
+        pick += 1
+    return CELL_SIZE_LADDER[pick]
+
+
 def region_index(polys: DataFrame, key: str, wkt: str = "wkt",
-                 cell_size: float = DEFAULT_CELL_SIZE) -> RegionIndex:
+                 cell_size: float | str = DEFAULT_CELL_SIZE) -> RegionIndex:
     """Build, materialise and measure the grid index of ``polys``.
 
     The edge table feeds three branches of the build (cell registration, bounding boxes and
@@ -218,6 +248,8 @@ def region_index(polys: DataFrame, key: str, wkt: str = "wkt",
     """
     polys = polys.select(F.col(key).cast("string").alias(key), wkt).dropDuplicates([key])
     edges = polygon_edges(polys, key, wkt).persist(StorageLevel.MEMORY_AND_DISK)
+    if cell_size == "auto":
+        cell_size = choose_cell_size(edges)
     cells = materialise(build_index(polys, key, wkt, cell_size, edges=edges))
     edges.unpersist()
     stats = cells.agg(
