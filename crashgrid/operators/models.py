@@ -71,7 +71,7 @@ def classifier(algo: str, task: str, weight_col: str | None = None):
             kw["weightCol"] = weight_col
         return LogisticRegression(featuresCol="features", labelCol="label", **kw)
     if algo == "rf":
-        kw = dict(numTrees=40, maxDepth=12, seed=SEED, subsamplingRate=0.8, featureSubsetStrategy="onethird",
+        kw = dict(numTrees=24, maxDepth=12, seed=SEED, subsamplingRate=0.8, featureSubsetStrategy="onethird",
                   minInstancesPerNode=2)
         if weight_col:
             kw["weightCol"] = weight_col

@@ -82,3 +82,11 @@ def test_saved_model_round_trip(spark, small_dir, scratch):
     loaded = PipelineModel.load(path)
     _, test = modelling.split(spark, small_dir)
     assert loaded.transform(M.with_label(test, "high_risk")).count() == test.count()
+
+
+def test_rebalanced_forest_raises_recall(spark, mid_dir):
+    plain = _metrics(modelling.high_risk_rf(spark, mid_dir))
+    reb = _metrics(modelling.rebalanced_high_risk_rf(spark, mid_dir))
+    assert plain["roc_auc"] > 0.6 and reb["high_risk_recall"] >= plain["high_risk_recall"]
+    gbt = _metrics(modelling.high_risk_gbt(spark, mid_dir))
+    assert gbt["roc_auc"] > 0.6
