@@ -156,3 +156,41 @@ def test_automatic_cell_size_follows_detail_and_budget(spark):
     fine = spark.createDataFrame([("b", f"POLYGON (({ring}))")], "key string, wkt string")
     assert choose_cell_size(polygon_edges(fine, "key")) == 0.02
     assert choose_cell_size(polygon_edges(fine, "key"), cell_budget=100) > 0.02
+
+
+def test_hot_cell_is_split_on_the_shuffle_path(spark):
+    polys = spark.createDataFrame(_polygons(), "key string, wkt string")
+    index = region_index(polys, "key", cell_size=0.5)
+    rnd = random.Random(11)
+    # a third of all points fall in one cell inside the square shape
+    hot = [(f"h{i}", -108.25 + rnd.random() * 0.2, 28.25 + rnd.random() * 0.2) for i in range(20000)]
+    rest = [(f"r{i}", -111 + rnd.random() * 42, 25 + rnd.random() * 6) for i in range(40000)]
+    points = spark.createDataFrame(hot + rest, "ID string, Start_Lng double, Start_Lat double").repartition(8)
+    conf = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    old = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        shuffled = match_regions(points, index, broadcast_limit=-1).select("ID", F.array_sort("matches").alias("m"))
+        got = shuffled.collect()
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    want = match_regions(points, index).select("ID", F.array_sort("matches").alias("m")).collect()
+    assert sorted(got) == sorted(want)
+    assert sum(1 for r in got if r.ID.startswith("h") and r.m == ["square"]) == 20000
+    assert "skew=true" in plan
+    index.release()
