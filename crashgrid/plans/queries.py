@@ -110,6 +110,13 @@ def mean_severity_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- features and reports
 
 
+def daily_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incidents, high-risk share and mean duration per day of the start time (batch)."""
+    from crashgrid.streaming.pipelines import daily_report, daily_sums
+
+    return daily_report(daily_sums(L.clean_layer(spark, base_dir)))
+
+
 def feature_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 37-column feature table."""
     return L.feature_layer(spark, base_dir)

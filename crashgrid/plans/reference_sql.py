@@ -329,3 +329,8 @@ def one_state_report_sql(state: str) -> str:
         + "\nWHERE a.state_fp IN (SELECT STATEFP FROM state_shapes WHERE STUSPS = '" + label + "')"
         + "\nGROUP BY a.geoid, a.county_name ORDER BY n_accidents DESC, a.geoid"
     )
+
+DAILY_RISK_SQL = ("WITH " + CLEAN_CTE + " SELECT CAST(Start_Time AS DATE) AS day, count(*) AS n_accidents, "
+                  + _half_up("count(*) FILTER (WHERE Severity >= 3)", "count(*)", 4) + " AS high_risk_rate, "
+                  + _half_up("sum(CAST(round(duration_min * 60) AS BIGINT))", "60 * count(*)", 1)
+                  + " AS avg_duration_min FROM clean GROUP BY ALL ORDER BY day")

@@ -37,3 +37,15 @@ def streaming_weather_risk(spark: SparkSession, base_dir: str, source: str | Non
     q = P.start_weather_risk(spark, src, table, os.path.join(ws, "checkpoint"), fmt)
     q.awaitTermination()
     return P.weather_report(spark.read.parquet(table))
+
+
+def streaming_daily_risk(spark: SparkSession, base_dir: str, source: str | None = None,
+                         fmt: str = "parquet") -> DataFrame:
+    """Incidents, high-risk share and mean duration per event day, kept by a windowed stream
+    that places late records in their own day."""
+    ws = P.stream_workspace(spark, "daily_risk")
+    src = source or P.source_folder(base_dir)
+    table = os.path.join(ws, "report")
+    q = P.start_daily_risk(spark, src, table, os.path.join(ws, "checkpoint"), fmt)
+    q.awaitTermination()
+    return P.daily_report(spark.read.parquet(table))

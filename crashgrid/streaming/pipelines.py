@@ -92,6 +92,49 @@ def start_weather_risk(spark: SparkSession, source: str, table: str, checkpoint:
     return writer.start()
 
 
+def daily_sums(clean_rows: DataFrame) -> DataFrame:
+    """Running sums per event day (a one-day window on the start time's wall clock)."""
+    return clean_rows.groupBy(F.window("Start_Time", "1 day").alias("w")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum((F.col("Severity") >= 3).cast("int")).alias("hi"),
+        F.sum(F.round(F.col("duration_min") * 60).cast("long")).alias("secs"),
+    )
+
+
+def daily_report(sums: DataFrame) -> DataFrame:
+    """Rounded daily report from the running sums, by day."""
+    return sums.select(
+        F.to_date(F.col("w.start")).alias("day"),
+        F.col("n").cast("long").alias("n_accidents"),
+        half_up_ratio(F.col("hi"), F.col("n"), 4).alias("high_risk_rate"),
+        half_up_ratio(F.col("secs"), F.col("n") * 60, 1).alias("avg_duration_min"),
+    ).orderBy("day")
+
+
+def start_daily_risk(spark: SparkSession, source: str, table: str, checkpoint: str,
+                     fmt: str = "parquet", late_tolerance: str | None = None,
+                     max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start the daily-risk stream over event time (the incident's start time).
+
+    Records arrive out of order, some long after later incidents. Without
+    ``late_tolerance`` every late record still lands in its own day: the state holds one
+    small row per day, so it stays bounded by the calendar, not by the records. With a
+    tolerance such as ``"30 days"`` a watermark lets Spark drop state for days that old,
+    and records arriving later than that are left out of the report.
+    """
+    rows = clean(typed_records(raw_stream(spark, source, fmt, max_files_per_trigger)))
+    if late_tolerance:
+        rows = rows.withWatermark("Start_Time", late_tolerance)
+    sums = daily_sums(rows)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(table)
+
+    writer = sums.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
 def stream_workspace(spark: SparkSession, name: str) -> str:
     """A new folder for one stream's sink and checkpoint under the session's shared
     checkpoint location (``spark.checkpoint.dir`` or the streaming checkpoint setting)."""

@@ -46,3 +46,20 @@ def test_weather_stream_equals_batch_report(spark, small_dir, scratch):
     got = sorted(P.weather_report(spark.read.parquet(table)).collect())
     want = sorted(Q.risk_by_weather_group(spark, small_dir).collect())
     assert got == want
+
+
+def test_daily_stream_places_late_records_in_their_day(spark, small_dir, scratch):
+    from pyspark.sql import functions as F
+
+    raw = read_raw_records(spark, small_dir)
+    # deliver the newest incidents first and the oldest last, so most records arrive late
+    late = raw.filter(F.col("Start_Time") < "2019-01-01")
+    early = raw.filter(~(F.col("Start_Time") < "2019-01-01") | F.col("Start_Time").isNull())
+    landing = os.path.join(scratch, "landing")
+    table, ckpt = os.path.join(scratch, "daily"), os.path.join(scratch, "ckpt")
+    early.write.parquet(os.path.join(landing, "a"))
+    P.start_daily_risk(spark, os.path.join(landing, "*"), table, ckpt).awaitTermination()
+    late.write.parquet(os.path.join(landing, "b"))
+    P.start_daily_risk(spark, os.path.join(landing, "*"), table, ckpt).awaitTermination()
+    got = sorted(P.daily_report(spark.read.parquet(table)).collect())
+    assert got == sorted(Q.daily_risk(spark, small_dir).collect())
