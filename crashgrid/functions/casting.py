@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 INT_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
 # Wall-clock time with an optional fraction of any length.
 TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
-# Plain decimal text, optionally signed, with an optional exponent.
-DOUBLE_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# Characters plain decimal text may contain: digits, sign, point, exponent, padding.
+DECIMAL_CHARS = "0123456789.+-eE \t"
 
 
 def lenient_int(c: Column) -> Column:
@@ -31,5 +31,11 @@ def lenient_timestamp(c: Column) -> Column:
 
 
 def lenient_double(c: Column) -> Column:
-    """Decimal text to double; ``N/A``, empty, ``-`` and other text give null."""
-    return F.when(c.rlike(DOUBLE_TEXT), c.try_cast("double"))
+    """Decimal text to double; ``N/A``, empty, ``-`` and other text give null.
+
+    Text made only of decimal characters is cast; anything malformed among it (``-``,
+    ``1.2.3``, a lone exponent) fails the cast and becomes null. Letters are refused up
+    front, which rules out ``NaN``, ``Infinity`` and the ``1d`` / ``1f`` suffixes that a
+    plain cast would accept. A character check per row is cheaper than a pattern match.
+    """
+    return F.when(F.translate(c, DECIMAL_CHARS, "") == F.lit(""), c.try_cast("double"))
