@@ -38,18 +38,24 @@ def in_bbox(lat: str = "Start_Lat", lng: str = "Start_Lng",
     return F.col(lat).between(*lat_range) & F.col(lng).between(*lng_range)
 
 
+# Added to both endpoints so every wall-clock time is after 1970: epoch seconds then
+# truncate like a floor, and the shift cancels in the difference.
+_SHIFT = "INTERVAL 800000 DAYS"
+
+
 def _wall_seconds(ts: str) -> Column:
-    """Whole seconds of a wall-clock timestamp: day number and clock fields, no time zone."""
-    t = F.col(ts)
-    day = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
-    return day * 86400 + F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    """Whole seconds of a wall-clock timestamp (fraction cut off), with no time zone.
+
+    Epoch seconds of a zone-less timestamp do not depend on the session zone, and each
+    endpoint is referenced once, so the optimizer can inline it cheaply into filters.
+    """
+    return F.unix_timestamp(F.col(ts) + F.expr(_SHIFT))
 
 
 def duration_seconds(start: str = "Start_Time", end: str = "End_Time") -> Column:
     """Whole seconds between the two times, each cut to whole seconds first.
 
-    Built from calendar fields, so it is exact whatever the session time zone and needs
-    no conversion of the zone-less timestamps.
+    Exact whatever the session time zone, across daylight-saving changes and for any year.
     """
     return _wall_seconds(end) - _wall_seconds(start)
 
