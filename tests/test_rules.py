@@ -140,3 +140,19 @@ def test_top_values_tie_break(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",), ("c",)], "State string")
     rows = profile.top_values(df, "State", 2).collect()
     assert [(r["rank"], r.State, r.n) for r in rows] == [(1, "c", 2), (2, "a", 1)]
+
+
+def test_duration_is_wall_clock_in_any_zone(spark):
+    cases = [("1969-12-31 23:59:58.5", "1969-12-31 23:59:59", 1), ("0001-01-01 00:00:00.9", "0001-01-01 00:00:01.1", 1),
+             ("2020-03-08 01:30:00", "2020-03-08 03:30:00", 7200), ("2020-11-01 00:30:00", "2020-11-01 02:30:00", 7200),
+             ("9999-12-31 23:59:58.2", "9999-12-31 23:59:59.9", 1)]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            df = spark.createDataFrame([(a, b) for a, b, _ in cases], "a string, b string").select(
+                F.col("a").cast("timestamp_ntz").alias("Start_Time"), F.col("b").cast("timestamp_ntz").alias("End_Time"))
+            got = [r[0] for r in df.select(cleaning.duration_seconds()).collect()]
+            assert got == [s for _, _, s in cases], tz
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
