@@ -114,10 +114,14 @@ def impute_with_flag(df: DataFrame, col: str = "Precipitation_in", value: float
 
 
 def clean(typed: DataFrame) -> DataFrame:
-    """The clean layer: valid rows with duration, weather group and precipitation flag."""
+    """The clean layer: valid rows with duration, weather group and precipitation flag.
+
+    The three rules apply in order, but only Severity needs its own not-null test: a null
+    coordinate or time already fails the box or duration range. Keeping the filter this
+    small matters because the optimizer inlines the typed expressions into it.
+    """
     rows = (
-        typed.filter(required_present())
-        .filter(in_bbox())
+        typed.filter(F.col("Severity").isNotNull() & in_bbox())
         .withColumn("duration_min", duration_minutes())
         .filter(in_duration())
         .transform(categorize)
