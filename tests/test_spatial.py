@@ -6,6 +6,8 @@ import random
 from fractions import Fraction
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crashgrid.operators.spatial import match_regions, region_index
@@ -194,3 +196,37 @@ def test_hot_cell_is_split_on_the_shuffle_path(spark):
     assert sum(1 for r in got if r.ID.startswith("h") and r.m == ["square"]) == 20000
     assert "skew=true" in plan
     index.release()
+
+
+lattice = st.integers(-40, 40).map(lambda v: v / 8)
+
+
+@settings(max_examples=12, deadline=None)
+@given(
+    polys=st.lists(st.lists(st.tuples(lattice, lattice), min_size=3, max_size=9), min_size=1, max_size=3),
+    extra=st.lists(st.tuples(lattice, lattice), min_size=5, max_size=40),
+    cell=st.sampled_from([0.125, 0.25, 0.5, 1.0, 3.0]),
+)
+def test_random_lattice_polygons_match_exact_oracle(spark, polys, extra, cell):
+    rows, rings = [], {}
+    for k, verts in enumerate(polys):
+        ring = verts + [verts[0]]
+        wkt = "POLYGON ((" + ", ".join(f"{x} {y}" for x, y in ring) + "))"
+        rows.append((f"p{k}", wkt))
+        rings[f"p{k}"] = [ring]
+    # vertices and edge midpoints are the hardest cases; add them to the random points
+    pts = list(extra)
+    for verts in polys:
+        ring = verts + [verts[0]]
+        pts += ring + [((a[0] + b[0]) / 2, (a[1] + b[1]) / 2) for a, b in zip(ring, ring[1:])]
+    index = region_index(spark.createDataFrame(rows, "key string, wkt string"), "key", cell_size=cell)
+    got = {
+        r.ID: sorted(r.matches)
+        for r in match_regions(
+            spark.createDataFrame([(f"q{i}", x, y) for i, (x, y) in enumerate(pts)],
+                                  "ID string, Start_Lng double, Start_Lat double"), index).collect()
+    }
+    for i, (x, y) in enumerate(pts):
+        want = sorted(k for k, r in rings.items() if strictly_inside(x, y, r))
+        assert got[f"q{i}"] == want, (x, y, cell, rows)
+    index.release()
