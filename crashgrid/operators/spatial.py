@@ -135,7 +135,7 @@ def build_index(polys: DataFrame, key: str, wkt: str = "wkt",
                 cell_size: float = 0.1, edges: DataFrame | None = None) -> DataFrame:
     """Grid index of a polygon table: one row per cell with all its candidate polygons.
 
-    Columns: ``_ci, _cj`` (cell), ``x0, y0`` (south-west corner) and ``cands``, an array of
+    Columns: ``_ci, _cj`` (cell), ``_x0, _y0`` (south-west corner) and ``_cands``, an array of
     ``struct<key, corner_in, edges>`` where null ``edges`` marks a full cell. ``edges`` may
     pass an already computed :func:`polygon_edges` table of ``polys``.
     """
@@ -156,17 +156,17 @@ def build_index(polys: DataFrame, key: str, wkt: str = "wkt",
     )
     return (
         per_poly.groupBy("_ci", "_cj")
-        .agg(F.collect_list(F.struct(F.col(key).alias("key"), "corner_in", "edges")).alias("cands"))
+        .agg(F.collect_list(F.struct(F.col(key).alias("key"), "corner_in", "edges")).alias("_cands"))
         .select(
             "_ci", "_cj",
-            (F.col("_ci") * F.lit(s)).alias("x0"),
-            (F.col("_cj") * F.lit(s)).alias("y0"),
-            "cands",
+            (F.col("_ci") * F.lit(s)).alias("_x0"),
+            (F.col("_cj") * F.lit(s)).alias("_y0"),
+            "_cands",
         )
     )
 
 
-# Edge tests in SQL; e is an edge struct, (_px, _py) the point, (x0, y0) the cell corner.
+# Edge tests in SQL; e is an edge struct, (_px, _py) the point, (_x0, _y0) the cell corner.
 _ON_EDGE = (
     "((e.bx - e.ax) * (_py - e.ay) - (e.by - e.ay) * (_px - e.ax)) = 0"
     " AND _px BETWEEN least(e.ax, e.bx) AND greatest(e.ax, e.bx)"
@@ -175,24 +175,24 @@ _ON_EDGE = (
 _EAST_OF = "(((e.bx - e.ax) * (_py - e.ay) - (e.by - e.ay) * ({qx} - e.ax)) * (e.by - e.ay) > 0)"
 _H_CROSS = (
     "((e.ay > _py) != (e.by > _py)) AND ("
-    + _EAST_OF.format(qx="_px") + " != " + _EAST_OF.format(qx="x0") + ")"
+    + _EAST_OF.format(qx="_px") + " != " + _EAST_OF.format(qx="_x0") + ")"
 )
 _XL = "IF(e.ax < e.bx, e.ax, e.bx)"
 _YL = "IF(e.ax < e.bx, e.ay, e.by)"
 _XH = "IF(e.ax < e.bx, e.bx, e.ax)"
 _YH = "IF(e.ax < e.bx, e.by, e.ay)"
-_D = f"(({_YL} - {{h}}) * ({_XH} - {_XL}) + (x0 - {_XL}) * ({_YH} - {_YL}))"
+_D = f"(({_YL} - {{h}}) * ({_XH} - {_XL}) + (_x0 - {_XL}) * ({_YH} - {_YL}))"
 _ABOVE = f"({_D} > 0 OR ({_D} = 0 AND {_YH} > {_YL}))"
 _V_CROSS = (
-    "((e.ax > x0) != (e.bx > x0)) AND ("
-    + _ABOVE.format(h="y0") + " != " + _ABOVE.format(h="_py") + ")"
+    "((e.ax > _x0) != (e.bx > _x0)) AND ("
+    + _ABOVE.format(h="_y0") + " != " + _ABOVE.format(h="_py") + ")"
 )
 _CONTAINS = (
     "c.edges IS NULL OR (NOT exists(c.edges, e -> " + _ON_EDGE + ") AND "
     "((c.corner_in + aggregate(c.edges, 0, (acc, e) -> acc + "
     "IF(" + _H_CROSS + ", 1, 0) + IF(" + _V_CROSS + ", 1, 0))) % 2) = 1)"
 )
-MATCHES_SQL = "transform(filter(cands, c -> " + _CONTAINS + "), c -> c.key)"
+MATCHES_SQL = "transform(filter(_cands, c -> " + _CONTAINS + "), c -> c.key)"
 
 
 @dataclass
@@ -254,7 +254,7 @@ def region_index(polys: DataFrame, key: str, wkt: str = "wkt",
     edges.unpersist()
     stats = cells.agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.aggregate("cands", F.lit(1).cast("long"),
+        F.sum(F.aggregate("_cands", F.lit(1).cast("long"),
                           lambda acc, c: acc + F.coalesce(F.size(c["edges"]), F.lit(0)))).alias("m"),
     ).first()
     return RegionIndex(cells, float(cell_size), int(stats["n"] or 0), int(stats["m"] or 0))
@@ -288,7 +288,7 @@ def match_regions(points: DataFrame, index: RegionIndex, x: str = "Start_Lng", y
     joined = pts.join(cells, ["_ci", "_cj"], "left")
     return joined.withColumn(
         out, F.coalesce(F.expr(MATCHES_SQL), F.array().cast("array<string>"))
-    ).drop("_ci", "_cj", "_px", "_py", "x0", "y0", "cands")
+    ).drop("_ci", "_cj", "_px", "_py", "_x0", "_y0", "_cands")
 
 
 def pair_regions(points: DataFrame, index: RegionIndex, key_name: str,
