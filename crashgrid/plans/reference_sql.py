@@ -313,12 +313,17 @@ SELECT p.ID, p.State, CAST(coalesce(per.n, 0) AS INTEGER) AS n_polygons,
 FROM pts p LEFT JOIN per USING (rid) LEFT JOIN attrs a ON a.geoid = per.only_key""")
 
 
-def one_state_report_sql(state: str) -> str:
-    """County report for rows labelled ``state`` from the typed (uncleaned) rows."""
-    label = state.replace("'", "''")
+BUSIEST_STATE_SQL = ("(SELECT State FROM accident_records WHERE State IS NOT NULL GROUP BY State "
+                     "ORDER BY count(*) DESC, State LIMIT 1)")
+
+
+def one_state_report_sql(state: str | None = None) -> str:
+    """County report for rows labelled ``state`` (default: the busiest label) from the typed
+    (uncleaned) rows."""
+    label = BUSIEST_STATE_SQL if state is None else "'" + state.replace("'", "''") + "'"
     labelled = (
-        TYPED_CTE + ",\nclean AS (SELECT *, NULL AS weather_group FROM typed WHERE State = '" + label
-        + "' AND Start_Lat IS NOT NULL AND Start_Lng IS NOT NULL)"
+        TYPED_CTE + ",\nclean AS (SELECT *, NULL AS weather_group FROM typed WHERE State = " + label
+        + " AND Start_Lat IS NOT NULL AND Start_Lng IS NOT NULL)"
     )
     return (
         "WITH " + labelled + ",\n" + _COUNTY_POLYS + ",\n" + _RINGS_CTE + ",\n" + _POINTS_CTE + ",\n"
@@ -326,10 +331,13 @@ def one_state_report_sql(state: str) -> str:
         + "\nSELECT a.geoid, a.county_name AS county, count(*) AS n_accidents, "
         + _half_up("count(*) FILTER (WHERE p.Severity >= 3)", "count(*)", 4) + " AS high_risk_rate"
         + "\nFROM inside i JOIN pts p USING (rid) JOIN attrs a ON a.geoid = i.key"
-        + "\nWHERE a.state_fp IN (SELECT STATEFP FROM state_shapes WHERE STUSPS = '" + label + "')"
+        + "\nWHERE a.state_fp IN (SELECT STATEFP FROM state_shapes WHERE STUSPS = " + label + ")"
         + "\nGROUP BY a.geoid, a.county_name ORDER BY n_accidents DESC, a.geoid"
     )
 
+
+ONE_STATE_REPORT_SQL = one_state_report_sql()
+
 DAILY_RISK_SQL = ("WITH " + CLEAN_CTE + " SELECT CAST(Start_Time AS DATE) AS day, count(*) AS n_accidents, "
                   + _half_up("count(*) FILTER (WHERE Severity >= 3)", "count(*)", 4) + " AS high_risk_rate, "
                   + _half_up("sum(CAST(round(duration_min * 60) AS BIGINT))", "60 * count(*)", 1)
