@@ -156,3 +156,20 @@ def test_duration_is_wall_clock_in_any_zone(spark):
             assert got == [s for _, _, s in cases], tz
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_approx_breaks_within_rank_tolerance(spark):
+    import bisect
+    import random
+
+    rnd = random.Random(5)
+    vals = [float(int(rnd.paretovariate(1.2) * 10)) for _ in range(20000)]
+    df = spark.createDataFrame([(v,) for v in vals], "v double")
+    row = maplayers.approx_breaks(df, "v").first()
+    s = sorted(vals)
+    m = len(s)
+    assert row.n_values == m and row.breaks[0] == s[0] and row.breaks[-1] == s[-1]
+    for b in row.breaks[1:-1]:
+        lo, hi = bisect.bisect_left(s, b), bisect.bisect_right(s, b) - 1
+        # some quantile p = i/7 must sit within 0.01 m of one of b's ranks
+        assert any(lo - 0.01 * m <= (i / 7) * (m - 1) <= hi + 0.01 * m for i in range(8))
