@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crashgrid.llm.decontaminate import find_benchmark_text
 from crashgrid.llm.extraction import extract_main_text, learn_content_model
 from crashgrid.llm.language import identify_language, train_language_model
+from crashgrid.llm.neardup import link_near_duplicates
 from crashgrid.llm.packing import byte_bpe_encoder, pack_documents
 from crashgrid.llm.toxicity import grade_severity, train_severity_model
 from crashgrid.llm.urlrules import ALLOW, BLOCK, SPAM_WORDS, judge_urls, site_rule, word_rule
@@ -94,3 +95,8 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
     texts = extract_main_text(pages, learn_content_model(pages))
     return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its group of near-duplicates and whether it represents the group."""
+    return link_near_duplicates(read_table(spark, tables_dir, "documents"))
