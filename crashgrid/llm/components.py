@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashgrid.llm.storage import materialise
+
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """``(node, component)`` for every linked node; a component is named by its smallest node.
@@ -17,7 +19,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     links of a node to itself are ignored.
     """
     links = links.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"), F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
-    links = links.where(links[2]).select("high", "low").distinct().checkpoint()
+    links = materialise(links.where(links[2]).select("high", "low").distinct())
     before = None
     while True:
         size = links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
@@ -31,4 +33,4 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         outward = both.where("next > node").join(least, "node").select(F.col("next").alias("high"), F.least("least", "node").alias("low")).distinct()
         least = outward.groupBy("high").agg(F.min("low").alias("least"))
         inward = outward.join(least, "high").where("low != least").select(F.col("low").alias("high"), F.col("least").alias("low"))
-        links = inward.union(least.select("high", "least")).distinct().checkpoint()
+        links = materialise(inward.union(least.select("high", "least")).distinct())

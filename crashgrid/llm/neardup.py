@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashgrid.llm.components import connected_components
+from crashgrid.llm.storage import materialise
 from crashgrid.llm.words import NOT_SPACE, combine, hash_words, mix, slices
 
 SLOT_BITS = 7
@@ -140,14 +141,14 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     with a null id are kept and belong to no component.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sketches = _sketches(source, size).checkpoint()
+    sketches = materialise(_sketches(source, size))
     usable = sketches.where("n > 0 and id is not null")
     nodes = usable.groupBy("set_a", "set_b").agg(F.min("id").alias("node"), F.first("n").alias("n"), F.first("keys").alias("keys"))
     rows = nodes.select("node", "n", F.explode("keys").alias("key"))
     shared = rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    members = rows.join(shared, "key").select("key", F.col("node").alias("id"), "n", "members").checkpoint()
+    members = materialise(rows.join(shared, "key").select("key", F.col("node").alias("id"), "n", "members"))
 
-    sets = _sets(source.join(members.select("id").distinct(), "id", "left_semi"), size).checkpoint()
+    sets = materialise(_sets(source.join(members.select("id").distinct(), "id", "left_semi"), size))
     links = None
     while not members.isEmpty():
         weight = members.groupBy("id").agg(F.sum("members").alias("weight"))
@@ -155,13 +156,13 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         hubs = weighted.groupBy("key").agg(F.max(F.struct("weight", F.col("id").alias("hub"), F.col("n").alias("hub_n"))).alias("top")).select("key", "top.hub", "top.hub_n")
         met = members.join(hubs, "key").where("id != hub")
         alike = F.greatest("n", "hub_n") * percent <= F.least("n", "hub_n") * 100
-        found = _confirm(met.where(alike).select("id", "hub").distinct(), sets, percent).checkpoint()
+        found = materialise(_confirm(met.where(alike).select("id", "hub").distinct(), sets, percent))
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
         left = met.join(found, ["id", "hub"], "left_anti").select("key", "id", "n")
         sizes = left.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-        members = left.join(sizes, "key").checkpoint()
+        members = materialise(left.join(sizes, "key"))
 
     out = usable.select("id", "set_a", "set_b").join(nodes.select("set_a", "set_b", "node"), ["set_a", "set_b"]).select("id", "node")
     if links is not None:

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from crashgrid.llm.decontaminate import find_benchmark_text
 from crashgrid.llm.extraction import extract_main_text, learn_content_model
+from crashgrid.llm.hamming import nearest_codes, sign_codes
 from crashgrid.llm.language import identify_language, train_language_model
 from crashgrid.llm.neardup import link_near_duplicates
 from crashgrid.llm.packing import byte_bpe_encoder, pack_documents
+from crashgrid.llm.passages import remove_repeated_passages
 from crashgrid.llm.toxicity import grade_severity, train_severity_model
 from crashgrid.llm.urlrules import ALLOW, BLOCK, SPAM_WORDS, judge_urls, site_rule, word_rule
 
@@ -100,3 +102,14 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near-duplicates and whether it represents the group."""
     return link_near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that it repeats from earlier documents."""
+    return remove_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` nearest rows, by the signs of their embeddings, of every 20th row."""
+    codes = sign_codes(read_table(spark, tables_dir, "embeddings"), "embedding").select("vec_id", "code")
+    return nearest_codes(codes, codes.where("vec_id % 20 = 0"), k, "vec_id")
