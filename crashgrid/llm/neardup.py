@@ -7,9 +7,9 @@
 3. Slots in bands of a few give bucket keys. In each bucket every member is paired with one
    hub only, the member that shares the most buckets with others: in a group of edited copies
    that is the original. A bucket of n members gives n - 1 pairs.
-4. Pairs are confirmed on their full shingle sets. Members that their hub doesn't match meet
-   a new hub in the next round, until a round confirms nothing.
-5. Confirmed pairs are joined to components.
+4. Pairs are confirmed on their full shingle sets, and confirmed pairs are joined to components.
+5. Where a bucket still holds members of several components that their hub didn't match,
+   these meet a new hub, until a round confirms nothing.
 
 With the default bands a pair at the similarity threshold shares no bucket with a probability
 of 5 in a million.
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashgrid.llm.components import connected_components
-from crashgrid.llm.storage import materialise
+from crashgrid.llm.storage import materialise, small_side
 from crashgrid.llm.words import NOT_SPACE, combine, hash_words, mix, slices
 
 SLOT_BITS = 7
@@ -117,8 +117,9 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (id, hub) whose sets share at least ``percent`` of their union."""
-    hubs = sets.join(pairs.select(F.col("hub").alias("id")).distinct(), "id", "left_semi").select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
-    both = pairs.join(sets, "id").join(hubs, "hub").select("id", "hub", "shingles", "hub_shingles")
+    hubs = sets.join(small_side(materialise(pairs.select(F.col("hub").alias("id")).distinct())), "id", "left_semi")
+    hubs = hubs.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
+    both = sets.join(small_side(pairs), "id").join(hubs, "hub").select("id", "hub", "shingles", "hub_shingles")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,25 +149,30 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shared = rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     members = materialise(rows.join(shared, "key").select("key", F.col("node").alias("id"), "n", "members"))
 
-    sets = materialise(_sets(source.join(members.select("id").distinct(), "id", "left_semi"), size))
-    links = None
+    ids = small_side(materialise(members.select("id").distinct()))
+    sets = materialise(_sets(source.join(ids, "id", "left_semi"), size))
+    members = members.withColumn("component", F.col("id"))
+    links, components = None, None
     while not members.isEmpty():
         weight = members.groupBy("id").agg(F.sum("members").alias("weight"))
-        weighted = members.join(weight, "id")
-        hubs = weighted.groupBy("key").agg(F.max(F.struct("weight", F.col("id").alias("hub"), F.col("n").alias("hub_n"))).alias("top")).select("key", "top.hub", "top.hub_n")
+        top = F.max(F.struct("weight", F.col("id").alias("hub"), F.col("n").alias("hub_n"), F.col("component").alias("hub_component"))).alias("top")
+        hubs = members.join(weight, "id").groupBy("key").agg(top).select("key", "top.hub", "top.hub_n", "top.hub_component")
         met = members.join(hubs, "key").where("id != hub")
         alike = F.greatest("n", "hub_n") * percent <= F.least("n", "hub_n") * 100
-        found = materialise(_confirm(met.where(alike).select("id", "hub").distinct(), sets, percent))
+        pairs = materialise(met.where(alike & (F.col("component") != F.col("hub_component"))).select("id", "hub").distinct())
+        found = materialise(_confirm(pairs, sets, percent))
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
-        left = met.join(found, ["id", "hub"], "left_anti").select("key", "id", "n")
-        sizes = left.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-        members = materialise(left.join(sizes, "key"))
+        components = materialise(connected_components(links, "id", "hub"))
+        left = met.select("key", "id", "hub", "n").join(found, ["id", "hub"], "left_anti").join(components.toDF("id", "component"), "id", "left")
+        left = left.select("key", "id", "n", F.coalesce("component", "id").alias("component"))
+        apart = left.groupBy("key").agg(F.count("*").alias("members"), F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+        members = materialise(left.join(apart.select("key", "members"), "key"))
 
     out = usable.select("id", "set_a", "set_b").join(nodes.select("set_a", "set_b", "node"), ["set_a", "set_b"]).select("id", "node")
-    if links is not None:
-        out = out.join(connected_components(links, "id", "hub"), "node", "left").select("id", F.coalesce("component", "node").alias("node"))
+    if components is not None:
+        out = out.join(components, "node", "left").select("id", F.coalesce("component", "node").alias("node"))
     component = F.coalesce("node", "id")
     return (
         sketches.select("id", "n").join(out, "id", "left")

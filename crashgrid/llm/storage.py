@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,3 +25,12 @@ def materialise(df: DataFrame) -> DataFrame:
     """Compute ``df`` once; later steps read it from the shared folder, also after executors are lost."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def small_side(df: DataFrame, most_rows: int = 4_000_000) -> DataFrame:
+    """A materialised table of a few numbers per row as one side of a join.
+
+    With at most ``most_rows`` rows it is broadcast, so that the other side need not move;
+    beyond that Spark shuffles both sides. The rows are the same either way.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
