@@ -80,8 +80,7 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected severity of every document on a scale from 0 (harmless) to 3."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
-    model = train_severity_model(docs.join(labels, "doc_id"), split_top=3)
+    model = train_severity_model(docs, read_table(spark, tables_dir, "labels"), grade_col="toxic", split_top=3)
     return grade_severity(docs, model).drop("text")
 
 

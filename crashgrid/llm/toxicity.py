@@ -47,7 +47,7 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, features: int, penalty: float = 0.05, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, features: int, penalty: float = 0.3, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
     """Weights and ordered thresholds that maximise the penalised likelihood (Adam steps).
 
     ``rows`` holds the indexes of each text's features. Thresholds are kept in order by
@@ -83,26 +83,32 @@ def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, features: int, penal
 
 
 def train_severity_model(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
     text_col: str = "text",
     grade_col: str = "grade",
     most_rows: int = 20_000,
     features: int = 4096,
     least_texts: int = 5,
+    least_score: float = 4.0,
     split_top: int = 1,
 ) -> SeverityModel:
-    """Fit on at most about ``most_rows`` labelled texts, drawn by the hash of their content.
+    """Fit on about ``most_rows`` labelled texts at most, drawn by the hash of their id.
 
     The ``features`` words and beginnings whose presence differs most between grade 0 and
-    the others are kept, among those that at least ``least_texts`` texts have. Rows with a
+    the others are kept, among those that at least ``least_texts`` texts have and whose
+    difference is at least ``least_score`` standard deviations. Rows with a
     null text or grade are left out. Without both kinds of text every text is graded 0.
 
     Labels that only say toxic or not give two grades. With ``split_top`` above 1, texts of
     the top grade are divided into so many grades of equal size by the score of a first fit.
     """
-    usable = labelled.select(F.col(text_col).alias("text"), F.col(grade_col).cast("int").alias("grade")).dropna()
+    usable = labels.select(F.col(id_col).alias("id"), F.col(grade_col).cast("int").alias("grade")).dropna()
     share = min(1.0, most_rows / max(1, usable.count()))
-    drawn = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    few = usable.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
+    drawn = texts.join(F.broadcast(few), "id").select("text", "grade")  # most_rows bounds the broadcast
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -118,10 +124,10 @@ def train_severity_model(
     held = sample.select("grade", F.explode("features").alias("feature")).groupBy("feature").agg(F.count("*").alias("n"), bad.alias("bad"))
     rate = sizes.bad / sizes.n
     score = (F.col("bad") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))
-    kept = held.where(F.col("n") >= least_texts).orderBy(F.abs(score).desc(), "feature").limit(features)
+    kept = held.where((F.col("n") >= least_texts) & (F.abs(score) >= least_score)).orderBy(F.abs(score).desc(), "feature").limit(features)
     names = [r.feature for r in kept.collect()]
     place = {name: k for k, name in enumerate(names)}
-    shared = labelled.sparkSession.sparkContext.broadcast(place)
+    shared = docs.sparkSession.sparkContext.broadcast(place)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
