@@ -43,10 +43,11 @@ def split_by_key(df: DataFrame, key: str = "ID", test_percent: int = TEST_PERCEN
 
 
 def feature_pipeline(numeric: Sequence[str] = NUMERIC_FEATURES,
-                     categorical: Sequence[str] = CATEGORICAL_FEATURES) -> list:
+                     categorical: Sequence[str] = CATEGORICAL_FEATURES, empty: Sequence[str] = ()) -> list:
     """Stages that turn feature-layer rows into a ``features`` vector; nulls are imputed
-    (numbers) or given their own category (text), so no row is ever dropped."""
-    casts = ", ".join([f"CAST(`{c}` AS DOUBLE) AS `{c}__d`" for c in numeric]
+    (numbers) or given their own category (text), so no row is ever dropped. Numbers named in
+    ``empty`` are null in every training row, so they have no mean; they always count as 0."""
+    casts = ", ".join([(f"CAST(0 AS DOUBLE) AS `{c}__d`" if c in empty else f"CAST(`{c}` AS DOUBLE) AS `{c}__d`") for c in numeric]
                       + [f"coalesce(`{c}`, '(null)') AS `{c}__s`" for c in categorical])
     prep = SQLTransformer(statement=f"SELECT *, {casts} FROM __THIS__")
     imputer = Imputer(inputCols=[f"{c}__d" for c in numeric], outputCols=[f"{c}__i" for c in numeric],
@@ -71,7 +72,7 @@ def classifier(algo: str, task: str, weight_col: str | None = None):
             kw["weightCol"] = weight_col
         return LogisticRegression(featuresCol="features", labelCol="label", **kw)
     if algo == "rf":
-        kw = dict(numTrees=24, maxDepth=12, seed=SEED, subsamplingRate=0.8, featureSubsetStrategy="onethird",
+        kw = dict(numTrees=40, maxDepth=12, seed=SEED, subsamplingRate=0.8, featureSubsetStrategy="onethird",
                   minInstancesPerNode=2)
         if weight_col:
             kw["weightCol"] = weight_col
@@ -91,7 +92,8 @@ def with_label(df: DataFrame, task: str) -> DataFrame:
 
 
 def fit(train: DataFrame, algo: str, task: str, weight_col: str | None = None) -> PipelineModel:
-    stages = feature_pipeline() + [classifier(algo, task, weight_col)]
+    held = train.agg(*[F.count(F.col(c).cast("double")).alias(c) for c in NUMERIC_FEATURES]).first()
+    stages = feature_pipeline(empty=[c for c in NUMERIC_FEATURES if not held[c]]) + [classifier(algo, task, weight_col)]
     return Pipeline(stages=stages).fit(with_label(train, task))
 
 
@@ -156,7 +158,11 @@ def long_metrics(wide: DataFrame) -> DataFrame:
 
 
 def binary_metrics(scored: DataFrame) -> DataFrame:
-    """Accuracy, F1, recall of class 1, ROC-AUC and PR-AUC of class-1 probabilities."""
+    """Accuracy, F1, recall of class 1, ROC-AUC and PR-AUC of class-1 probabilities.
+
+    The rows are scored once; all metrics come from their kept labels and probabilities.
+    """
+    scored = scored.select("label", "p1", "predicted").persist()
     auc = BinaryClassificationEvaluator(rawPredictionCol="p1", labelCol="label", metricName="areaUnderROC")
     roc = auc.evaluate(scored)
     pr = auc.copy({auc.metricName: "areaUnderPR"}).evaluate(scored)
@@ -170,8 +176,10 @@ def binary_metrics(scored: DataFrame) -> DataFrame:
         recall.alias("high_risk_recall"),
         F.lit(roc).alias("roc_auc"),
         F.lit(pr).alias("pr_auc"),
-    )
-    return long_metrics(wide)
+    ).first()
+    scored.unpersist()
+    return counts.sparkSession.createDataFrame(
+        [(name, None if value is None else float(value)) for name, value in wide.asDict().items()], "metric string, value double")
 
 
 def _binary_counts(scored: DataFrame, positive: Column) -> DataFrame:
@@ -223,19 +231,23 @@ def class_weights(features: DataFrame) -> DataFrame:
     )
 
 
-def stratified_rebalance(features: DataFrame, label: str = "high_risk", seed: int = SEED) -> DataFrame:
-    """Keep every row of the smaller class and rows of the larger one with one common
-    probability, drawn from a seeded hash of the row so the same seed keeps the same rows.
+def stratified_rebalance(features: DataFrame, label: str = "high_risk", seed: int = SEED,
+                         buckets: int = 4096) -> DataFrame:
+    """Keep every row of the smaller class and about as many rows of the larger one.
 
-    The two class sizes come from one small aggregate; the keep probability is then a
-    literal in a single filter over the rows.
+    A seeded hash deals rows to buckets, so the same seed keeps the same rows. One aggregate
+    counts them; buckets of the larger class are then kept up to the one that brings its
+    count nearest to the smaller class, which leaves a difference of half a bucket at most.
     """
-    counts = {r[label]: r["n"] for r in features.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
-    n1, n0 = counts.get(1, 0), counts.get(0, 0)
-    minority = 1 if n1 <= n0 else 0
-    p = min(n0, n1) / max(n0, n1, 1)
-    u = F.pmod(F.xxhash64(*[F.col(c) for c in features.columns], F.lit(seed)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return features.filter((F.col(label) == minority) | (u < F.lit(p)))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in features.columns], F.lit(seed)), F.lit(buckets))
+    sizes = features.groupBy(F.col(label).alias("y"), bucket.alias("b")).agg(F.count(F.lit(1)).alias("n")).collect()
+    total = {y: sum(r["n"] for r in sizes if r["y"] == y) for y in (0, 1)}
+    minority = 1 if total[1] <= total[0] else 0
+    held, best = 0, (total[minority], 0)
+    for r in sorted((r for r in sizes if r["y"] == 1 - minority), key=lambda r: r["b"]):
+        held += r["n"]
+        best = min(best, (abs(held - total[minority]), r["b"] + 1))
+    return features.filter((F.col(label) == minority) | (bucket < F.lit(best[1])))
 
 
 def feature_names(model: PipelineModel, sample: DataFrame) -> list[str]:

@@ -1,7 +1,7 @@
 """Display simplification of region boundaries (Douglas-Peucker per ring).
 
-Spark explodes every boundary into rings and reassembles them; only the per-ring vertex
-selection runs in Python, as an Arrow-batched pandas UDF over the rings' coordinate arrays.
+Each region is simplified in place, without a shuffle: an Arrow-batched pandas UDF chooses
+the vertices that every ring keeps, and Spark picks them from the parsed boundary.
 Each ring keeps its first vertex and stays closed; a ring that would collapse below four
 vertices is kept whole. Output is for display only: simplified rings may self-intersect, so
 the containment join always uses the original boundaries.
@@ -13,7 +13,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crashgrid.functions.geometry import geometry_type, parse_wkt, to_wkt
 from crashgrid.schema import SIMPLIFY_TOLERANCE
@@ -52,12 +51,13 @@ def douglas_peucker(xs: np.ndarray, ys: np.ndarray, tol: float) -> np.ndarray:
 
 
 def _kept_udf(tol: float):
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    @F.pandas_udf("array<array<array<int>>>")
     def kept(xs: pd.Series, ys: pd.Series) -> pd.Series:
-        return pd.Series(
-            [douglas_peucker(np.asarray(x, float), np.asarray(y, float), tol).astype(np.int32)
-             for x, y in zip(xs, ys)]
-        )
+        return pd.Series([
+            [[douglas_peucker(np.asarray(x, float), np.asarray(y, float), tol).astype(np.int32) for x, y in zip(px, py)]
+             for px, py in zip(rx, ry)]
+            for rx, ry in zip(xs, ys)
+        ])
 
     return kept
 
@@ -66,19 +66,11 @@ def simplify(regions: DataFrame, key: str = "geoid", wkt: str = "wkt",
              tolerance: float = SIMPLIFY_TOLERANCE) -> DataFrame:
     """``key, wkt`` with every ring simplified to ``tolerance``; type, parts and rings kept."""
     parsed = regions.select(key, geometry_type(F.col(wkt)).alias("_type"), parse_wkt(F.col(wkt)).alias("_parts"))
-    parts = parsed.select(key, "_type", F.posexplode("_parts").alias("_p", "_rings"))
-    rings = parts.select(key, "_type", "_p", F.posexplode("_rings").alias("_r", "_ring"))
-    kept = rings.withColumn(
-        "_idx",
-        _kept_udf(tolerance)(
-            F.transform("_ring", lambda v: v["x"]), F.transform("_ring", lambda v: v["y"])
-        ),
-    ).withColumn("_ring", F.transform("_idx", lambda i: F.col("_ring")[i]))
-    by_part = kept.groupBy(key, "_type", "_p").agg(
-        F.array_sort(F.collect_list(F.struct("_r", "_ring"))).alias("_rs")
-    )
-    by_region = by_part.groupBy(key, "_type").agg(
-        F.array_sort(F.collect_list(F.struct("_p", F.transform("_rs", lambda s: s["_ring"]).alias("_rings")))).alias("_ps")
-    )
-    geom = F.transform("_ps", lambda s: s["_rings"])
-    return by_region.select(key, to_wkt(geom, F.col("_type")).alias(wkt), geom.alias("parts"), "_type")
+
+    def axis(name: str):
+        return F.transform("_parts", lambda part: F.transform(part, lambda ring: F.transform(ring, lambda v: v[name])))
+
+    kept = parsed.withColumn("_kept", _kept_udf(tolerance)(axis("x"), axis("y")))
+    geom = F.transform("_parts", lambda part, p: F.transform(
+        part, lambda ring, r: F.transform(F.col("_kept")[p][r], lambda i: ring[i])))
+    return kept.withColumn("parts", geom).select(key, to_wkt(F.col("parts"), F.col("_type")).alias(wkt), "parts", "_type")

@@ -213,30 +213,17 @@ class RegionIndex:
             self.cells.unpersist()
 
 
-def choose_cell_size(edges: DataFrame, cell_budget: int = 500_000) -> float:
+def choose_cell_size(edges: DataFrame) -> float:
     """Cell size from boundary detail: twice the median edge length, snapped down to
-    :data:`CELL_SIZE_LADDER`, then raised until the parts' bounding boxes hold at most
-    ``cell_budget`` cells.
+    :data:`CELL_SIZE_LADDER`.
 
     Cells a couple of edges wide keep the per-point test to a few edges while most points
-    fall in cells no boundary touches; the budget bounds the rows spent on large interiors,
-    and the ladder's ends bound both extremes. One aggregate over the edge table measures
-    everything.
+    fall in cells no boundary touches. The size doesn't depend on how many regions there are.
     """
     length = F.sqrt((F.col("bx") - F.col("ax")) ** 2 + (F.col("by") - F.col("ay")) ** 2)
-    boxes = edges.groupBy(F.col(edges.columns[0]), "part").agg(
-        (F.max(F.greatest("ax", "bx")) - F.min(F.least("ax", "bx"))).alias("w"),
-        (F.max(F.greatest("ay", "by")) - F.min(F.least("ay", "by"))).alias("h"),
-    )
-    cells = boxes.agg(*[
-        F.sum((F.col("w") / c + 2) * (F.col("h") / c + 2)).alias(f"c{i}") for i, c in enumerate(CELL_SIZE_LADDER)
-    ]).first()
     median = edges.agg(F.percentile_approx(length, 0.5, 10000).alias("m")).first()["m"]
     target = 2 * (median or CELL_SIZE_LADDER[-1])
-    pick = max([0] + [i for i, c in enumerate(CELL_SIZE_LADDER) if c <= target])
-    while pick < len(CELL_SIZE_LADDER) - 1 and (cells[f"c{pick}"] or 0) > cell_budget:
-        pick += 1
-    return CELL_SIZE_LADDER[pick]
+    return max([c for c in CELL_SIZE_LADDER if c <= target], default=CELL_SIZE_LADDER[0])
 
 
 def region_index(polys: DataFrame, key: str, wkt: str = "wkt",

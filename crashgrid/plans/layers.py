@@ -21,6 +21,7 @@ from crashgrid.operators.spatial import (
     region_index,
 )
 from crashgrid.operators.ingest import typed_records
+from crashgrid.sources.reuse import reuse
 from crashgrid.sources.tables import read_counties, read_raw_records, read_states
 
 
@@ -64,27 +65,16 @@ def county_attrs(spark: SparkSession, base_dir: str) -> DataFrame:
     return county_attributes(read_counties(spark, base_dir), read_states(spark, base_dir))
 
 
-_INDEXES: dict[tuple, RegionIndex] = {}
-
-
-def _cached_index(spark: SparkSession, kind: str, base_dir: str, cell_size, build) -> RegionIndex:
-    """Boundary indexes depend only on the boundary table, so one session builds each once."""
-    key = (spark.sparkContext.applicationId, kind, base_dir, str(cell_size))
-    if key not in _INDEXES:
-        _INDEXES[key] = build()
-    return _INDEXES[key]
-
-
 def county_index(spark: SparkSession, base_dir: str, cell_size: float | str = DEFAULT_CELL_SIZE) -> RegionIndex:
     """Grid index of the county boundaries, keyed by ``geoid``."""
-    return _cached_index(spark, "county", base_dir, cell_size,
-                         lambda: region_index(counties(spark, base_dir), "geoid", "wkt", cell_size))
+    return reuse(spark, base_dir, ["county_shapes"], ("county index", str(cell_size)),
+                 lambda: region_index(counties(spark, base_dir), "geoid", "wkt", cell_size))
 
 
 def state_index(spark: SparkSession, base_dir: str, cell_size: float | str = DEFAULT_CELL_SIZE) -> RegionIndex:
     """Grid index of the state boundaries, keyed by ``STUSPS``."""
-    return _cached_index(spark, "state", base_dir, cell_size,
-                         lambda: region_index(read_states(spark, base_dir), "STUSPS", "wkt", cell_size))
+    return reuse(spark, base_dir, ["state_shapes"], ("state index", str(cell_size)),
+                 lambda: region_index(read_states(spark, base_dir), "STUSPS", "wkt", cell_size))
 
 
 POINT_COLUMNS = ("ID", "Severity", "State", "Start_Time", "Start_Lat", "Start_Lng", "weather_group")

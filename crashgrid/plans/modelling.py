@@ -1,7 +1,8 @@
 """Model queries: train, evaluate, compare and apply severity classifiers.
 
 All models share one deterministic split of the feature rows by record ID. Fitted models are
-kept per session and input folder, so composite reports reuse a model instead of refitting.
+kept for as long as the input files stay the same, so composite reports reuse a model instead
+of refitting; :func:`crashgrid.sources.reuse.release_kept` lets go of them.
 """
 
 from __future__ import annotations
@@ -12,31 +13,27 @@ from pyspark.sql import functions as F
 
 from crashgrid.operators import models as M
 from crashgrid.operators.spatial import pair_regions
-from crashgrid.sources.checkpoints import materialise
 from crashgrid.plans import layers as L
+from crashgrid.sources.checkpoints import materialise
+from crashgrid.sources.reuse import reuse
 
 MODELS = {
-    "severity_lr": ("lr", "severity"),
-    "severity_rf": ("rf", "severity"),
+    "severity_multiclass_lr": ("lr", "severity"),
+    "severity_multiclass_rf": ("rf", "severity"),
     "high_risk_lr": ("lr", "high_risk"),
     "high_risk_rf": ("rf", "high_risk"),
     "high_risk_gbt": ("gbt", "high_risk"),
 }
-_FITTED: dict[tuple, PipelineModel] = {}
-_FEATURES: dict[tuple, DataFrame] = {}
 
 
 def model_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Feature rows for modelling, materialised once per session and input folder.
+    """Feature rows for modelling, materialised once for the same input files.
 
     Training makes many passes (imputer, indexers, every optimiser iteration, scoring,
     evaluation); cutting the lineage once keeps each pass from re-reading and re-typing the
     raw records.
     """
-    key = (spark.sparkContext.applicationId, base_dir)
-    if key not in _FEATURES:
-        _FEATURES[key] = materialise(L.feature_layer(spark, base_dir))
-    return _FEATURES[key]
+    return reuse(spark, base_dir, ["accident_records"], ("feature rows",), lambda: materialise(L.feature_layer(spark, base_dir)))
 
 
 def split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -45,8 +42,8 @@ def split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def fitted(spark: SparkSession, base_dir: str, name: str, variant: str = "plain") -> PipelineModel:
     """The fitted model ``name`` (see :data:`MODELS`), trained on the shared split."""
-    key = (spark.sparkContext.applicationId, base_dir, name, variant)
-    if key not in _FITTED:
+
+    def build() -> PipelineModel:
         algo, task = MODELS[name]
         train, _ = split(spark, base_dir)
         weight_col = None
@@ -55,8 +52,9 @@ def fitted(spark: SparkSession, base_dir: str, name: str, variant: str = "plain"
             weight_col = "class_weight"
         elif variant == "rebalanced":
             train = M.stratified_rebalance(train)
-        _FITTED[key] = M.fit(train, algo, task, weight_col)
-    return _FITTED[key]
+        return M.fit(train, algo, task, weight_col)
+
+    return reuse(spark, base_dir, ["accident_records"], ("model", name, variant), build)
 
 
 def with_training_weights(train: DataFrame) -> DataFrame:
@@ -78,18 +76,22 @@ def save_model(spark: SparkSession, base_dir: str, name: str, path: str) -> None
 
 
 def _metrics(spark, base_dir, name, variant="plain") -> DataFrame:
-    s = scored(spark, base_dir, name, variant)
-    return M.multiclass_metrics(s) if MODELS[name][1] == "severity" else M.binary_metrics(s)
+    return test_metrics(scored(spark, base_dir, name, variant), name)
+
+
+def test_metrics(scored_rows: DataFrame, name: str) -> DataFrame:
+    """``(metric, value)`` of a model's scored test rows."""
+    return M.multiclass_metrics(scored_rows) if MODELS[name][1] == "severity" else M.binary_metrics(scored_rows)
 
 
 def severity_multiclass_lr(spark: SparkSession, base_dir: str) -> DataFrame:
     """Four-class severity model by multinomial logistic regression: test metrics."""
-    return _metrics(spark, base_dir, "severity_lr")
+    return _metrics(spark, base_dir, "severity_multiclass_lr")
 
 
 def severity_multiclass_rf(spark: SparkSession, base_dir: str) -> DataFrame:
     """Four-class severity model by random forest: test metrics."""
-    return _metrics(spark, base_dir, "severity_rf")
+    return _metrics(spark, base_dir, "severity_multiclass_rf")
 
 
 def high_risk_lr(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,7 +136,7 @@ def high_risk_threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def severity_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Confusion counts of the severity forest on the test rows."""
-    s = scored(spark, base_dir, "severity_rf")
+    s = scored(spark, base_dir, "severity_multiclass_rf")
     return M.confusion(s, "label_class", "predicted").select(
         F.col("label").cast("int"), F.col("prediction").cast("int"), "n"
     )
@@ -142,7 +144,7 @@ def severity_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def severity_per_class_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Support, precision, recall and F1 per severity class of the forest."""
-    s = scored(spark, base_dir, "severity_rf")
+    s = scored(spark, base_dir, "severity_multiclass_rf")
     return M.per_class_metrics(M.confusion(s, "label_class", "predicted"))
 
 
@@ -174,11 +176,16 @@ def feature_importances(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per model with its test metrics; metrics of the other task are null."""
+    return compare({name: _metrics(spark, base_dir, name) for name in MODELS})
+
+
+def compare(metrics: dict[str, DataFrame]) -> DataFrame:
+    """One row per model from each model's ``(metric, value)`` rows."""
     cols = ["accuracy", "weighted_f1", "macro_precision", "macro_recall", "f1",
             "high_risk_recall", "roc_auc", "pr_auc"]
     out = None
-    for name, (_, task) in MODELS.items():
-        m = _metrics(spark, base_dir, name)
+    for name, m in metrics.items():
+        task = MODELS[name][1]
         wide = m.groupBy().pivot("metric", cols).agg(F.first("value"))
         row = wide.select(F.lit(name).alias("model"), F.lit(task).alias("task"),
                           *[F.col(c).cast("double").alias(c) for c in cols])

@@ -18,8 +18,9 @@ from crashgrid.operators.simplify import simplify
 from crashgrid.operators.spatial import pair_regions
 from crashgrid.plans import layers as L
 from crashgrid.schema import MIN_RATED_COUNT, TIME_FLAGS
+from crashgrid.sources.boundaries import read_boundaries
 from crashgrid.sources.checkpoints import materialise
-from crashgrid.sources.tables import read_states
+from crashgrid.sources.tables import read_states, read_table
 
 # ---------------------------------------------------------------- typed layer and profile
 
@@ -300,25 +301,28 @@ def boundary_geometry_check(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- one-state report
+def boundary_shapefile_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """State and county boundaries with WKT from the shapefiles in the ``boundary_files`` table."""
+    return read_boundaries(read_table(spark, base_dir, "boundary_files"))
 
 
-def _one_state_pairs(spark: SparkSession, base_dir: str, state: str | None):
-    typed = L.typed_layer(spark, base_dir)
-    if state is None:
-        state = L.busiest_state(typed)
-    pts = regions.select_state(typed, state).select("ID", "Severity", "State", "Start_Lat", "Start_Lng")
-    pairs = L.county_pairs(spark, base_dir, points=pts)
-    return pairs, state
+# ---------------------------------------------------------------- one-state report
 
 
-def _one_state_split(spark: SparkSession, base_dir: str, state: str | None):
-    pairs, state = _one_state_pairs(spark, base_dir, state)
-    per_county = pairs.groupBy("geoid", "state_fp", "county_name", "poly_state").agg(
+def one_state_counties(spark: SparkSession, base_dir: str, typed: DataFrame, state: str) -> DataFrame:
+    """Incidents and high-risk share per county for the typed rows labelled ``state``."""
+    pts = regions.select_state(typed, state).select("ID", "Severity", "State", "Start_Lat", "Start_Lng")
+    return L.county_pairs(spark, base_dir, points=pts).groupBy("geoid", "state_fp", "county_name", "poly_state").agg(
         F.count(F.lit(1)).cast("long").alias("n_accidents"),
         half_up_ratio(F.sum("high_risk"), F.count(F.lit(1)), 4).alias("high_risk_rate"),
     )
-    return regions.split_by_state(per_county, read_states(spark, base_dir), state)
+
+
+def _one_state_split(spark: SparkSession, base_dir: str, state: str | None):
+    typed = L.typed_layer(spark, base_dir)
+    if state is None:
+        state = L.busiest_state(typed)
+    return regions.split_by_state(one_state_counties(spark, base_dir, typed, state), read_states(spark, base_dir), state)
 
 
 def one_state_report(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:

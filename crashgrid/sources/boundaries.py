@@ -1,17 +1,16 @@
-"""Boundary ingest: polygon shapefiles to attribute columns plus WKT.
-
-A shapefile dataset is a ``.shp`` (geometry), ``.dbf`` (attributes) and ``.prj``
-(reference system) sharing one name. Spark lists and reads the files as binary, pairs them
-by name, and decodes each dataset on an executor with a grouped pandas function, so many
-datasets decode in parallel and nothing passes through the driver. Outer rings are
-clockwise and holes counter-clockwise in the format, so each clockwise ring starts a new
-part and the holes that follow it belong to that part.
+"""Boundary ingest: polygon shapefiles to the boundary tables' columns with WKT.
+
+A shapefile dataset is a ``.shp`` (geometry), ``.dbf`` (attributes) and ``.prj`` (reference
+system) whose paths differ only in extension. The files are joined by path and each dataset
+is decoded by itself on an executor, so many datasets decode in parallel and nothing passes
+through the driver. Outer rings are clockwise and holes counter-clockwise in the format; a
+hole belongs to the outer ring around it, wherever it stands in the shape.
 """
 
 from __future__ import annotations
 
 import struct
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -30,6 +29,27 @@ def _ring_is_clockwise(xs: np.ndarray, ys: np.ndarray) -> bool:
     return float(np.sum((xs[1:] - xs[:-1]) * (ys[1:] + ys[:-1]))) > 0
 
 
+def _inside(x: float, y: float, xs: np.ndarray, ys: np.ndarray) -> bool:
+    """Whether a point lies in a closed ring (crossing count)."""
+    x0, y0, x1, y1 = xs[:-1], ys[:-1], xs[1:], ys[1:]
+    spans = (y0 > y) != (y1 > y)
+    return bool(np.count_nonzero(x < (x1 - x0)[spans] * (y - y0[spans]) / (y1 - y0)[spans] + x0[spans]) % 2)
+
+
+def _assign_holes(rings: list[tuple[np.ndarray, np.ndarray]]) -> list[list[tuple[np.ndarray, np.ndarray]]]:
+    """Outer rings, each followed by its holes. A hole's vertex may touch its outer ring, so
+    most of a few vertices decide; a hole in no ring stays with the last one."""
+    outer = [k for k, ring in enumerate(rings) if k == 0 or _ring_is_clockwise(*ring)]
+    parts = {k: [rings[k]] for k in outer}
+    for k, (xs, ys) in enumerate(rings):
+        if k not in parts:
+            some = range(0, len(xs) - 1, max(1, len(xs) // 7))
+            votes = [sum(_inside(xs[i], ys[i], *rings[o]) for i in some) for o in outer]
+            best = max(range(len(outer)), key=lambda o: (votes[o], o))
+            parts[outer[best]].append((xs, ys))
+    return list(parts.values())
+
+
 def _fmt(v: float) -> str:
     return repr(float(v))
 
@@ -62,13 +82,7 @@ def decode_shp(data: bytes) -> list[str | None]:
         idx = np.frombuffer(data, "<i4", n_parts, start + 44)
         pts = np.frombuffer(data, "<f8", 2 * n_points, start + 44 + 4 * n_parts).reshape(-1, 2)
         bounds = list(idx) + [n_points]
-        parts: list[list[tuple[np.ndarray, np.ndarray]]] = []
-        for a, b in zip(bounds, bounds[1:]):
-            xs, ys = pts[a:b, 0], pts[a:b, 1]
-            if not parts or _ring_is_clockwise(xs, ys):
-                parts.append([(xs, ys)])
-            else:
-                parts[-1].append((xs, ys))
+        parts = _assign_holes([(pts[a:b, 0], pts[a:b, 1]) for a, b in zip(bounds, bounds[1:])])
         out.append(_wkt(parts))
     return out
 
@@ -113,33 +127,43 @@ def to_wgs84(df: DataFrame, source_epsg: int) -> DataFrame:
     return df
 
 
-def read_boundaries(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Polygon shapefiles under ``path`` to ``columns`` (text) plus ``wkt``, one row per shape."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(path)
-        .select(
-            F.regexp_extract("path", r"([^/]+)\.(?i:shp|dbf|prj)$", 1).alias("stem"),
-            F.lower(F.regexp_extract("path", r"\.([A-Za-z]+)$", 1)).alias("ext"),
-            "content",
-        )
-        .filter(F.col("ext").isin("shp", "dbf", "prj"))
-    )
-    cols = list(columns)
-    schema = ", ".join(f"`{c}` string" for c in cols) + ", wkt string"
-
-    def decode(pdf: pd.DataFrame) -> pd.DataFrame:
-        by_ext = {e: bytes(c) for e, c in zip(pdf["ext"], pdf["content"])}
-        if "shp" not in by_ext or "dbf" not in by_ext:
-            return pd.DataFrame(columns=cols + ["wkt"])
-        check_reference_system(by_ext["prj"].decode("latin-1") if "prj" in by_ext else None)
-        attrs = decode_dbf(by_ext["dbf"])
-        attrs["wkt"] = decode_shp(by_ext["shp"])
-        attrs = attrs[attrs["_keep"]]
-        for c in cols:
-            if c not in attrs:
-                attrs[c] = None
-        return attrs[cols + ["wkt"]]
-
-    return files.groupBy("stem").applyInPandas(decode, schema)
+BOUNDARY_SCHEMA = "geoid string, layer string, STATEFP string, COUNTYFP string, STUSPS string, NAME string, wkt string"
+
+
+def boundary_files(spark: SparkSession, path: str) -> DataFrame:
+    """``path, content`` of every file under a folder."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).select("path", "content")
+
+
+def read_boundaries(files: DataFrame) -> DataFrame:
+    """One row per shape of every dataset among ``files`` (``path, content``).
+
+    ``layer`` is ``state`` for datasets with the attribute STUSPS and ``county`` for those
+    with COUNTYFP. Attributes that a dataset lacks are null. Datasets without a readable
+    ``.shp`` and ``.dbf`` give no rows; projected coordinates stop the read.
+    """
+    kind = F.lower(F.regexp_extract("path", r"\.([A-Za-z]+)$", 1))
+    named = files.select(F.regexp_replace("path", r"\.[A-Za-z]+$", "").alias("stem"), kind.alias("kind"), "content")
+
+    def of(extension: str) -> DataFrame:
+        return named.where(F.col("kind") == extension).select("stem", F.col("content").alias(extension))
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = [c.split()[0] for c in BOUNDARY_SCHEMA.split(", ")]
+        for batch in batches:
+            for shp, dbf, prj in zip(batch["shp"], batch["dbf"], batch["prj"]):
+                check_reference_system(bytes(prj).decode("latin-1") if prj is not None else None)
+                try:
+                    rows, shapes = decode_dbf(bytes(dbf)), decode_shp(bytes(shp))
+                except (struct.error, IndexError, ValueError):
+                    continue
+                if len(rows) != len(shapes):
+                    continue
+                rows["layer"] = "state" if "STUSPS" in rows else "county" if "COUNTYFP" in rows else None
+                rows["wkt"] = shapes
+                rows = rows[rows["_keep"]].reindex(columns=[*columns, "_keep"]).astype(object)
+                rows = rows.where(rows.notna(), None)
+                rows["geoid"] = [s if c is None or s is None else s + c for s, c in zip(rows["STATEFP"], rows["COUNTYFP"])]
+                yield rows[columns]
+
+    return of("shp").join(of("dbf"), "stem").join(of("prj"), "stem", "left").mapInPandas(decode, BOUNDARY_SCHEMA)

@@ -24,18 +24,23 @@ from crashgrid.functions.numeric import half_up_ratio
 from crashgrid.operators.cleaning import clean
 from crashgrid.operators.features import build_features
 from crashgrid.operators.ingest import typed_records
-from crashgrid.sources.tables import RAW_SCHEMA
+from crashgrid.sources.tables import CSV_OPTIONS, RAW_SCHEMA, by_header_name
 
 
 def raw_stream(spark: SparkSession, source: str, fmt: str = "parquet",
                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw records as a stream of arriving files (all 46 columns text)."""
-    reader = spark.readStream.schema(RAW_SCHEMA).format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True)
+    """Raw records as a stream of arriving files (all 46 columns text).
+
+    CSV columns are matched by the header of the files that are there when the stream starts;
+    a later file with another header stops the stream.
+    """
+    reader = spark.readStream.format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(source)
+    if fmt != "csv":
+        return reader.schema(RAW_SCHEMA).load(source)
+    options = CSV_OPTIONS | {"multiLine": True}
+    return by_header_name(reader.options(**options).schema(spark.read.options(**options).csv(source).schema).load(source))
 
 
 def start_typed_ingest(spark: SparkSession, source: str, sink: str, checkpoint: str,
@@ -112,19 +117,14 @@ def daily_report(sums: DataFrame) -> DataFrame:
 
 
 def start_daily_risk(spark: SparkSession, source: str, table: str, checkpoint: str,
-                     fmt: str = "parquet", late_tolerance: str | None = None,
-                     max_files_per_trigger: int | None = None, available_now: bool = True):
+                     fmt: str = "parquet", max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the daily-risk stream over event time (the incident's start time).
 
-    Records arrive out of order, some long after later incidents. Without
-    ``late_tolerance`` every late record still lands in its own day: the state holds one
-    small row per day, so it stays bounded by the calendar, not by the records. With a
-    tolerance such as ``"30 days"`` a watermark lets Spark drop state for days that old,
-    and records arriving later than that are left out of the report.
+    Records arrive out of order, some long after later incidents. Every late record still
+    lands in its own day: the state holds one small row per day, so it stays bounded by the
+    calendar, not by the records.
     """
     rows = clean(typed_records(raw_stream(spark, source, fmt, max_files_per_trigger)))
-    if late_tolerance:
-        rows = rows.withWatermark("Start_Time", late_tolerance)
     sums = daily_sums(rows)
 
     def publish(batch: DataFrame, batch_id: int) -> None:

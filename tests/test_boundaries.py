@@ -7,7 +7,7 @@ import struct
 
 import pytest
 
-from crashgrid.sources.boundaries import read_boundaries, to_wgs84
+from crashgrid.sources.boundaries import boundary_files, read_boundaries, to_wgs84
 
 # Made-up shapes for the test: a square, a square with a hole, and two separate parts.
 SHAPES = [
@@ -58,19 +58,38 @@ def _write_shapefile(folder, stem, shapes, prj=NAD83):
 
 
 def test_read_boundaries_round_trip(spark, scratch):
-    _write_shapefile(scratch, "counties_a", SHAPES[:2])
-    _write_shapefile(scratch, "counties_b", SHAPES[2:])
-    got = {(r.STATEFP, r.COUNTYFP): r for r in read_boundaries(spark, scratch, ["STATEFP", "COUNTYFP", "NAME"]).collect()}
+    for folder, shapes in (("a", SHAPES[:2]), ("b", SHAPES[2:])):  # the same file name in two folders
+        os.makedirs(os.path.join(scratch, folder))
+        _write_shapefile(os.path.join(scratch, folder), "counties", shapes)
+    got = {r.geoid: r for r in read_boundaries(boundary_files(spark, scratch)).collect()}
     assert len(got) == 3
     for sfp, cfp, name, _, wkt in SHAPES:
-        assert got[(sfp, cfp)].NAME == name
-        assert got[(sfp, cfp)].wkt == wkt
+        row = got[sfp + cfp]
+        assert (row.layer, row.STATEFP, row.COUNTYFP, row.STUSPS, row.NAME, row.wkt) == ("county", sfp, cfp, None, name, wkt)
+
+
+def test_holes_belong_to_the_ring_around_them(spark, scratch):
+    near = [(0, 0), (0, 4), (4, 4), (4, 0), (0, 0)]
+    far = [(10, 0), (10, 4), (14, 4), (14, 0), (10, 0)]
+    hole = [(1, 1), (2, 1), (2, 2), (1, 2), (1, 1)]
+    _write_shapefile(scratch, "parts", [("01", "001", "Alpha", [near, far, hole], None)])
+    wkt = read_boundaries(boundary_files(spark, scratch)).first().wkt
+    assert wkt == ("MULTIPOLYGON (((0.0 0.0, 0.0 4.0, 4.0 4.0, 4.0 0.0, 0.0 0.0), (1.0 1.0, 2.0 1.0, 2.0 2.0, 1.0 2.0, 1.0 1.0)), "
+                   "((10.0 0.0, 10.0 4.0, 14.0 4.0, 14.0 0.0, 10.0 0.0)))")
+
+
+def test_unreadable_datasets_give_no_rows(spark, scratch):
+    _write_shapefile(scratch, "whole", SHAPES[:1])
+    _write_shapefile(scratch, "cut", SHAPES[:1])
+    with open(os.path.join(scratch, "cut.dbf"), "wb") as f:  # corrupted on purpose for the test
+        f.write(b"xx")
+    assert read_boundaries(boundary_files(spark, scratch)).count() == 1
 
 
 def test_projected_systems_are_rejected(spark, scratch):
     _write_shapefile(scratch, "projected", SHAPES[:1], prj='PROJCS["NAD_1983_UTM_Zone_17N",GEOGCS["GCS_North_American_1983"]]')
     with pytest.raises(Exception):
-        read_boundaries(spark, scratch, ["STATEFP"]).collect()
+        read_boundaries(boundary_files(spark, scratch)).collect()
     df = spark.createDataFrame([("x",)], "a string")
     assert to_wgs84(df, 4269) is df
     with pytest.raises(ValueError):

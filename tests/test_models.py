@@ -90,3 +90,50 @@ def test_rebalanced_forest_raises_recall(spark, mid_dir):
     assert plain["roc_auc"] > 0.6 and reb["high_risk_recall"] >= plain["high_risk_recall"]
     gbt = _metrics(modelling.high_risk_gbt(spark, mid_dir))
     assert gbt["roc_auc"] > 0.6
+
+
+def test_rebalance_stays_within_tolerance_for_many_seeds(spark):
+    rows = spark.range(45_000).select("id", (F.col("id") < 5_031).cast("int").alias("high_risk")).persist()
+    for seed in range(20):
+        kept = M.stratified_rebalance(rows, seed=seed)
+        n = {r.high_risk: r["count"] for r in kept.groupBy("high_risk").count().collect()}
+        assert n[1] == 5_031 and abs(n[0] - n[1]) <= 101
+    rows.unpersist()
+
+
+def test_models_fit_with_a_reading_that_is_always_null(spark, small_dir):
+    rows = L.feature_layer(spark, small_dir).withColumn("Pressure_in", F.lit(None).cast("double")).persist()
+    for algo, task in (("lr", "high_risk"), ("rf", "severity")):
+        assert M.score(M.fit(rows, algo, task), rows, task).where("prediction is not null").count() == rows.count()
+    rows.unpersist()
+
+
+def test_comparison_and_importances(spark, small_dir):
+    rows = {r.model: r for r in modelling.model_comparison(spark, small_dir).collect()}
+    assert set(rows) == {"severity_multiclass_lr", "severity_multiclass_rf", "high_risk_lr", "high_risk_rf", "high_risk_gbt"}
+    single = _metrics(modelling.severity_multiclass_lr(spark, small_dir))
+    row = rows["severity_multiclass_lr"]
+    assert (row.accuracy, row.weighted_f1, row.roc_auc) == (single["accuracy"], single["weighted_f1"], None)
+    found = modelling.feature_importances(spark, small_dir).toPandas()
+    trees = found[found.model.isin(["severity_multiclass_rf", "high_risk_rf", "high_risk_gbt"])]
+    assert set(found.model) == set(rows) and (found.importance >= 0).all()
+    assert all(abs(total - 1) < 1e-6 for total in trees.groupby("model").importance.sum())
+
+
+def test_confusion_scores_and_county_means(spark, small_dir):
+    _, test = modelling.split(spark, small_dir)
+    matrix = modelling.severity_confusion_matrix(spark, small_dir).collect()
+    truth = {r.Severity: r["count"] for r in test.groupBy("Severity").count().collect()}
+    assert {k: sum(r.n for r in matrix if r.label == k) for k in truth} == truth
+    scores = modelling.high_risk_scores(spark, small_dir).toPandas()
+    assert len(scores) == test.count() and scores.probability.between(0, 1).all()
+    assert ((scores.probability >= 0.5) == (scores.prediction == 1)).all()
+    counties = modelling.county_predicted_risk(spark, small_dir).toPandas()
+    assert counties.mean_predicted.between(scores.probability.min(), scores.probability.max()).all()
+    assert 0 < counties.n_scored.sum() <= len(scores)
+
+
+def test_year_split_counts(spark, small_dir):
+    m = _metrics(modelling.year_split_high_risk_evaluation(spark, small_dir, 2022))
+    years = {r.year: r["count"] for r in L.feature_layer(spark, small_dir).groupBy("year").count().collect()}
+    assert m["n_test"] == years[2022] and m["n_train"] == sum(n for y, n in years.items() if y < 2022)

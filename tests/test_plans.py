@@ -32,9 +32,23 @@ def test_column_pruning_and_pushdown(spark, small_dir):
     assert "PushedFilters: [IsNotNull(State), EqualTo(State,PT)" in one
 
 
-def test_duplicate_audit_shuffles_once(spark, small_dir):
+def test_duplicate_audit_combines_copies_before_any_shuffle(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from crashgrid.operators.profile import duplicate_id_audit
+
     plan = _plan(Q.duplicate_id_audit(spark, small_dir))
-    assert plan.count("Exchange hashpartitioning") == 1
+    below_last_exchange = plan[plan.rindex("Exchange hashpartitioning("):]
+    assert "_fp" in below_last_exchange.split("\n")[0] and "partial_count(1)" in below_last_exchange
+    # one ID holds a third of the rows, in 5 versions
+    rows = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("ID"),
+        F.when(F.col("id") % 3 == 0, F.col("id") % 5).otherwise(0).cast("string").alias("Severity"))
+    assert [tuple(r) for r in duplicate_id_audit(rows).collect()] == [("hot", 1000, 5)]
+
+
+def test_simplification_needs_no_shuffle(spark, small_dir):
+    assert "Exchange" not in _plan(Q.simplify_boundaries(spark, small_dir))
 
 
 def test_state_selection_prunes_layer_partitions(spark, small_dir, scratch):

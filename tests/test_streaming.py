@@ -12,7 +12,7 @@ from crashgrid.sources.tables import read_raw_records
 from crashgrid.streaming import pipelines as P
 
 # Keep padded text padded when writing the landing files.
-CSV_OPTS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_OPTS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def test_typed_ingest_restarts_without_loss_or_doubling(spark, small_dir, scratch):
