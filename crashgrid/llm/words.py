@@ -1,7 +1,7 @@
 """Words of whole Arrow string columns as 64-bit hashes, without a Python loop over rows.
 
 A word is a maximal run of word bytes of the UTF-8 text, with A-Z lower-cased. Texts are
-hashed in blocks of a few MB that end between words, so memory beyond the result stays
+hashed in blocks of half a MB that end between words, so memory beyond the result stays
 bounded however long one text is.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -136,7 +136,7 @@ def hash_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
     return Words(np.concatenate(hashes), start, np.concatenate(lengths), np.searchsorted(start, offsets), data, offsets)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose ``column`` holds about ``most_bytes`` at most, or one row."""
     for batch in batches:
         if not batch.num_rows:
@@ -147,3 +147,4 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int = 4 *
             b = max(a + 1, int(np.searchsorted(offsets, offsets[a] + most_bytes, side="right")) - 1)
             yield batch.slice(a, b - a)
             a = b
+        pa.default_memory_pool().release_unused()
