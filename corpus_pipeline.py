@@ -21,9 +21,9 @@ from crashgrid.llm.queries import read_table, tokenizer_path
 from crashgrid.llm.storage import shared_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
-#: Documents are long rows. Every stage asks for smaller Arrow batches than Spark's 10,000 rows,
-#: which bounds what a task and its Python worker hold at a time.
-BATCH_ROWS = ("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+#: Documents are long rows. Every stage asks for Arrow batches of at most 2 MB (or one row) instead
+#: of Spark's 64 MB, which bounds what a task and its Python worker hold at a time.
+BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(2 << 20))
 
 
 def _changed(docs: DataFrame) -> DataFrame:
@@ -33,34 +33,34 @@ def _changed(docs: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in one of the labelled languages; ``lang`` becomes the predicted one."""
-    spark.conf.set(*BATCH_ROWS)
+    spark.conf.set(*BATCH_BYTES)
     predicted = identify_language(docs, train_language_model(docs))
     return predicted.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= 0.5)).withColumn("lang", F.col("lang_pred")).select(COLUMNS)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    spark.conf.set(*BATCH_ROWS)
+    spark.conf.set(*BATCH_BYTES)
     gone = link_near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").select(COLUMNS)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that they repeat from earlier ones."""
-    spark.conf.set(*BATCH_ROWS)
+    spark.conf.set(*BATCH_BYTES)
     return _changed(remove_repeated_passages(docs))
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that they share with the benchmark."""
-    spark.conf.set(*BATCH_ROWS)
+    spark.conf.set(*BATCH_BYTES)
     found = find_benchmark_text(docs, read_table(spark, tables_dir, "benchmark"))
     return _changed(remove_ranges(found, "text", F.col("benchmark_text.bytes")))
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token sequences of at most 1024, one row per piece of a document."""
-    spark.conf.set(*BATCH_ROWS)
+    spark.conf.set(*BATCH_BYTES)
     path = tokenizer_path()
     return pack_documents(docs, lambda: byte_bpe_encoder(path))
 
