@@ -52,6 +52,12 @@ def _wall_seconds(ts: str) -> Column:
     return F.unix_timestamp(F.col(ts) + F.expr(_SHIFT))
 
 
+def wall_micros(ts: str) -> Column:
+    """Wall-clock microseconds of a time, for exact differences whatever the session time zone."""
+    fraction = F.date_part(F.lit("SECOND"), F.col(ts)) * 1_000_000
+    return _wall_seconds(ts) * 1_000_000 + F.pmod(fraction.cast("long"), F.lit(1_000_000))
+
+
 def duration_seconds(start: str = "Start_Time", end: str = "End_Time") -> Column:
     """Whole seconds between the two times, each cut to whole seconds first.
 

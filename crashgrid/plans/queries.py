@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from crashgrid.functions.geometry import geometry_stats, geometry_type, parse_wkt
 from crashgrid.functions.numeric import half_up_ratio
 from crashgrid.operators import cleaning, ingest, maplayers, profile, regions, reports
+from crashgrid.operators.associations import factor_association
+from crashgrid.operators.followups import follow_on_pairs
+from crashgrid.operators.hotspots import hot_spots, region_neighbours
 from crashgrid.operators.simplify import simplify
 from crashgrid.operators.spatial import pair_regions
 from crashgrid.plans import layers as L
@@ -168,6 +171,16 @@ def time_flag_contrast(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.flag_contrast(L.feature_layer(spark, base_dir), TIME_FLAGS)
 
 
+def severity_factor_association(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How strongly each time, weather, road and place factor is associated with severity."""
+    return factor_association(L.feature_layer(spark, base_dir))
+
+
+def secondary_incidents(spark: SparkSession, base_dir: str, radius_km: float = 5.0) -> DataFrame:
+    """Each clean incident with later ones that began close by while it was still open."""
+    return follow_on_pairs(L.clean_layer(spark, base_dir), radius_km)
+
+
 # ---------------------------------------------------------------- county join and reports
 
 
@@ -352,6 +365,12 @@ def complete_county_metrics(spark: SparkSession, base_dir: str, min_n: int = MIN
     return maplayers.complete_regions(L.county_attrs(spark, base_dir), county_risk(spark, base_dir), min_n)
 
 
+def county_risk_hot_spots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rated counties whose high-risk rates, with their neighbours', lie far from the average."""
+    neighbours = region_neighbours(L.counties(spark, base_dir).select("geoid", "wkt"))
+    return hot_spots(_materialised_metrics(spark, base_dir), neighbours)
+
+
 def _materialised_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """The complete county metrics, one small row per county, computed once and reused
     by both class-break subqueries and the layer projection."""
