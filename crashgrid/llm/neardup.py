@@ -139,7 +139,8 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Documents are linked when their sets of ``size``-word shingles share at least ``percent``
     percent of their union. ``component_id`` is the smallest id that links lead to, and the
     document of that id is kept. Null and empty texts have no shingles and no links. Rows
-    with a null id are kept and belong to no component.
+    with a null id are kept and belong to no component. Rows that share an id give one row
+    each, judged by their own text.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketches = materialise(_sketches(source, size))
@@ -170,11 +171,13 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         apart = left.groupBy("key").agg(F.count("*").alias("members"), F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
         members = materialise(left.join(apart.select("key", "members"), "key"))
 
-    out = usable.select("id", "set_a", "set_b").join(nodes.select("set_a", "set_b", "node"), ["set_a", "set_b"]).select("id", "node")
+    linked = (F.col("n") > 0) & F.col("id").isNotNull()
+    # A null never meets a node; the hash of the id spreads such rows over the tasks.
+    out = sketches.select("id", "n", F.when(linked, F.col("set_a")).alias("set_a"), F.when(linked, F.col("set_b")).otherwise(F.xxhash64("id")).alias("set_b"))
+    out = out.join(nodes.select("set_a", "set_b", "node"), ["set_a", "set_b"], "left").select("id", "n", "node")
     if components is not None:
-        out = out.join(components, "node", "left").select("id", F.coalesce("component", "node").alias("node"))
+        out = out.join(components, "node", "left").select("id", "n", F.coalesce("component", "node").alias("node"))
     component = F.coalesce("node", "id")
-    return (
-        sketches.select("id", "n").join(out, "id", "left")
-        .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
+    return out.select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")
     )

@@ -138,12 +138,14 @@ def repeated_words(own: np.ndarray, other: dict[int, np.ndarray], shift: int, pe
 
 
 def find_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50, percent: int = 75) -> DataFrame:
-    """``(id_col, n_repeated, bytes, repeated_from)`` for documents that repeat a passage of an earlier one.
+    """``(id_col, text_hash, n_repeated, bytes, repeated_from)`` for documents that repeat a passage of an earlier one.
 
     Earlier means a smaller id. A passage has ``least_words`` words or more; ``bytes`` are its
     ranges in the UTF-8 text as flat start, end, start, end, ..., ``n_repeated`` their words,
     and ``repeated_from`` the ids of the documents they are repeated from. Texts that are null
-    or shorter have none, and repeats within one document don't count.
+    or shorter have none, and repeats within one document don't count. ``text_hash`` is the
+    text's ``xxhash64``: it tells rows apart that share an id. Where an earlier id stands for
+    several texts, a passage is compared with one of them.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     kind = source.schema["id"].dataType.simpleString()
@@ -177,13 +179,14 @@ def find_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 if hubs:
                     edge = np.flatnonzero(np.diff(inside)).tolist()
                     flat = [int(words.start[first + x]) - base if n % 2 == 0 else int(words.start[first + x - 1] + words.length[first + x - 1]) - base for n, x in enumerate(edge)]
-                    rows.append((name, int(inside.sum()), flat, sorted(hubs)))
+                    rows.append((name, batch.column("text_hash")[k].as_py(), int(inside.sum()), flat, sorted(hubs)))
             id_type = batch.schema.field("id").type
-            types = [id_type, pa.int64(), pa.list_(pa.int64()), pa.list_(id_type)]
-            columns = list(zip(*rows, strict=True)) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=[id_col, "n_repeated", "bytes", "repeated_from"])
+            types = [id_type, pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(id_type)]
+            columns = list(zip(*rows, strict=True)) if rows else [[]] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=[id_col, "text_hash", "n_repeated", "bytes", "repeated_from"])
 
-    return source.join(others, "id").mapInArrow(compare, f"{id_col} {kind}, n_repeated long, bytes array<long>, repeated_from array<{kind}>")
+    both = source.join(others, "id").withColumn("text_hash", F.xxhash64("text"))
+    return both.mapInArrow(compare, f"{id_col} {kind}, text_hash long, n_repeated long, bytes array<long>, repeated_from array<{kind}>")
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50) -> DataFrame:
@@ -191,12 +194,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     Adds ``n_repeated`` (words removed), ``repeated_from`` (ids of the documents that keep
     them) and ``component_id``, the smallest id among documents linked by shared passages.
-    Columns of these names in ``docs`` are replaced.
+    Columns of these names in ``docs`` are replaced. Rows that share an id give one row each.
     """
     found = materialise(find_repeated_passages(docs, id_col, text_col, least_words))
     links = found.select(F.col(id_col).alias("a"), F.explode("repeated_from").alias("b"))
     components = connected_components(links, "a", "b").toDF(id_col, "component_id")
-    extra = components.join(found, id_col, "left").select(id_col, "component_id", "n_repeated", "repeated_from", F.col("bytes").alias("__cuts"))
-    out = docs.drop("component_id", "n_repeated", "repeated_from").join(extra, id_col, "left")
-    out = out.withColumns({"component_id": F.coalesce("component_id", id_col), "n_repeated": F.coalesce("n_repeated", F.lit(0))})
-    return remove_ranges(out, text_col, F.col("__cuts")).drop("__cuts")
+    by_text = found.groupBy(id_col).agg(F.collect_set(F.struct("text_hash", "n_repeated", "repeated_from", "bytes")).alias("__found"))
+    out = docs.drop("component_id", "n_repeated", "repeated_from").join(components.join(by_text, id_col, "left"), id_col, "left")
+    out = out.withColumn("__found", F.get(F.filter("__found", lambda x: x["text_hash"] == F.xxhash64(text_col)), F.lit(0)))
+    out = out.withColumns({
+        "component_id": F.coalesce("component_id", id_col), "n_repeated": F.coalesce("__found.n_repeated", F.lit(0)), "repeated_from": F.col("__found.repeated_from"),
+    })
+    return remove_ranges(out, text_col, F.col("__found.bytes")).drop("__found")

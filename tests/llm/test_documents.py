@@ -138,3 +138,18 @@ def test_toxic_texts_and_their_order(spark):
 def test_null_ids_and_empty_tables(spark, operator):
     docs = spark.createDataFrame([(None, "some words that repeat " * 30), (None, None), (1, "some words that repeat " * 30)], "doc_id long, text string")
     assert operator(docs, docs.limit(0)).count() in (0, 3)
+
+
+def test_rows_that_share_an_id_stay_single(spark):
+    rng = random.Random(7)
+    passage, other = prose(rng, 70), prose(rng, 60)
+    first, second, third = f"{prose(rng, 30)} {passage}", f"{prose(rng, 40)} {passage} {prose(rng, 30)}", f"{prose(rng, 10)} {passage} {prose(rng, 20)}"
+    texts = [(1, first), (2, second), (2, second), (2, third), (3, other), (3, other), (4, other), (None, "a b"), (None, "a b"), (5, None), (5, None)]
+    docs = spark.createDataFrame(texts, "doc_id int, text string")
+    near = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0, r.kept) for r in link_near_duplicates(docs).collect())
+    assert near == [
+        (0, 1, 0, True), (0, 1, 0, True), (1, 96, 1, True), (2, 96, 2, True), (2, 136, 2, True), (2, 136, 2, True),
+        (3, 56, 3, True), (3, 56, 3, True), (4, 56, 3, False), (5, 0, 5, True), (5, 0, 5, True),
+    ]
+    left = sorted((r.doc_id or 0, len((r.text or "").split()), r.n_repeated) for r in remove_repeated_passages(docs).collect())
+    assert left == [(0, 2, 0), (0, 2, 0), (1, 100, 0), (2, 30, 70), (2, 70, 70), (2, 70, 70), (3, 60, 0), (3, 60, 0), (4, 0, 60), (5, 0, 0), (5, 0, 0)]
