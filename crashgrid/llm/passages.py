@@ -1,17 +1,15 @@
 """Find and remove passages that documents repeat from one another.
 
-Copied passages often sit in the middle of a line, so paragraphs are not taken from line
-feeds: a paragraph here is a run of ``PARAGRAPH`` words that begins at an anchor, a word pair
-whose hash is the least of its surroundings. The same passage has the same anchors wherever
-it stands.
-
-1. Two MinHash values of a paragraph's shingles give its bands. One value a band finds nearly
-   all pairs above the threshold, and a passage holds several paragraphs.
-2. In each bucket every paragraph is paired with the first one, by document and place.
-   Paragraphs of one document that run along the same other document become one stretch.
-3. The other document's words along each stretch are fetched, and both are compared: words
+Copied passages often sit in the middle of a line, so nothing depends on line feeds. Texts are
+searched by seeds: of every ``SEED_WINDOW`` neighbouring runs of ``SEED`` words, the one with
+the least hash. Two texts that share ``SEED + SEED_WINDOW - 1`` words in a row, wherever they
+stand, always share a seed.
+
+1. In each bucket of equal seeds every seed is paired with the first one, by document and
+   place. Seeds of one document that run along the same other document become one stretch.
+2. The other document's words along each stretch are fetched, and both are compared: words
    that lie in paragraphs with enough shingles in common are repeated.
-4. Documents linked by repeated passages form components. Each passage stays in the first
+3. Documents linked by repeated passages form components. Each passage stays in the first
    document that has it and goes from the others.
 """
 
@@ -28,60 +26,51 @@ from pyspark.sql import functions as F
 from crashgrid.llm.components import connected_components
 from crashgrid.llm.decontaminate import remove_ranges
 from crashgrid.llm.storage import materialise
-from crashgrid.llm.words import NOT_SPACE, Words, combine, hash_words, mix, slices
+from crashgrid.llm.words import NOT_SPACE, Words, combine, hash_words, slices
 
 PARAGRAPH = 40
 SHINGLE = 5
-REACH = 5  # an anchor is the least of so many word pairs on either side
+SEED = 10
+SEED_WINDOW = 13
 BLOCK = 64
-MARGIN = 24  # words looked at before and after a stretch
-
-
-def anchors(words: Words) -> np.ndarray:
-    """First words of all whole paragraphs.
-
-    Where text repeats itself, equal pairs tie; of a row of anchors closer than ``REACH``
-    words every third stays.
-    """
-    if len(words.hash) < PARAGRAPH:
-        return np.empty(0, np.int64)
-    pair = np.append(combine(words.hash, 2), np.uint64(0))
-    begin = np.repeat(words.first[:-1], np.diff(words.first))
-    end = np.repeat(words.first[1:], np.diff(words.first))
-    at = np.arange(len(pair))
-    least = at + PARAGRAPH <= end
-    for j in range(1, REACH + 1):
-        least[j:] &= (pair[:-j] >= pair[j:]) | (at[j:] - j < begin[j:])
-        least[:-j] &= pair[j:] >= pair[:-j]
-    found = np.flatnonzero(least)
-    close = np.zeros(len(found), dtype=bool)
-    close[1:] = (np.diff(found) <= REACH) & (begin[found[1:]] == begin[found[:-1]])
-    place = np.arange(len(found))
-    since = place - np.maximum.accumulate(np.where(close, 0, place))
-    return found[since % 3 == 0]
-
-
-def _bands(source: DataFrame) -> DataFrame:
-    """(key, id, place): two rows for each paragraph."""
+#: Equal hashes are told apart by their place in a fixed random order, so that text which
+#: repeats itself has no more seeds than other text.
+_ORDER = np.random.default_rng(11).permutation(64).astype(np.uint64)
+_PLACE = np.argsort(_ORDER)
+
+
+def seeds(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and first words of the seeds of all texts."""
+    size = SEED + SEED_WINDOW - 1
+    n = len(words.hash) - size + 1
+    if n <= 0:
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
+    runs = combine(words.hash, SEED)
+    least = (runs & ~np.uint64(63)) | np.resize(_ORDER, len(runs))
+    width = 1
+    while width < SEED_WINDOW:
+        step = min(width, SEED_WINDOW - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    at = np.arange(n)
+    end = np.repeat(words.first[1:], np.diff(words.first))[:n]
+    at, least = at[at + size <= end], least[at + size <= end]
+    found = np.zeros(len(runs), dtype=bool)
+    found[at + (_PLACE[(least & np.uint64(63)).astype(np.int64)] - at) % 64] = True
+    found = np.flatnonzero(found)
+    return runs[found], found
+
+
+def _seed_rows(source: DataFrame) -> DataFrame:
+    """(key, id, place): one row for each seed."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = hash_words(batch.column("text"), NOT_SPACE)
-            start = anchors(words)
-            if not len(start):
-                continue
-            shingles = combine(words.hash, SHINGLE)
+            key, start = seeds(words)
             doc = np.searchsorted(words.first, start, side="right") - 1
-            keys = []
-            for band in (0, 1):
-                mixed = mix(shingles + np.uint64(band))
-                least = mixed[start]
-                for j in range(1, PARAGRAPH - SHINGLE + 1):
-                    np.minimum(least, mixed[start + j], out=least)
-                keys.append(least.view(np.int64))
-            ids, place = batch.column("id").take(pa.array(doc)), pa.array((start - words.first[doc]).astype(np.int32))
-            for key in keys:
-                yield pa.RecordBatch.from_arrays([pa.array(key), ids, place], names=["key", "id", "place"])
+            columns = [pa.array(key.view(np.int64)), batch.column("id").take(pa.array(doc)), pa.array((start - words.first[doc]).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "id", "place"])
 
     return source.mapInArrow(sketch, f"key long, id {source.schema['id'].dataType.simpleString()}, place int")
 
@@ -149,12 +138,12 @@ def find_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     kind = source.schema["id"].dataType.simpleString()
-    rows = _bands(source)
+    rows = _seed_rows(source)
     first = rows.groupBy("key").agg(F.min(F.struct("id", "place")).alias("hub"), F.max("id").alias("last")).where("hub.id < last").select("key", "hub")
     met = rows.join(first, "key").where("id > hub.id").select("id", "place", F.col("hub.id").alias("hub"), (F.col("hub.place") - F.col("place")).alias("shift"))
     stretches = materialise(met.groupBy("id", "hub", "shift").agg(F.min("place").alias("a"), F.max("place").alias("b")))
 
-    low, high = F.greatest(F.lit(0), F.col("a") + F.col("shift") - MARGIN), F.col("b") + F.col("shift") + PARAGRAPH + MARGIN
+    low, high = F.greatest(F.lit(0), F.col("a") + F.col("shift") - least_words), F.col("b") + F.col("shift") + SEED + least_words
     parts = stretches.select("id", "hub", "shift", F.explode(F.sequence((low / BLOCK).cast("int"), (high / BLOCK).cast("int"))).alias("block"))
     wanted = parts.groupBy("hub").agg(F.collect_set("block").alias("blocks")).withColumnRenamed("hub", "id")
     held = _blocks(source.join(wanted, "id"), kind)

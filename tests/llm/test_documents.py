@@ -83,6 +83,22 @@ def test_repeated_passages_stay_in_the_first_document_only(spark):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_every_passage_of_fifty_words_is_found(spark):
+    rng = random.Random(8)
+    texts, plain = {}, {}
+    for i in range(300):  # at the start, in the middle and at the end of either text, or alone in the later one
+        passage, own = prose(rng, 50 + i % 11), prose(rng, 90).split()
+        cut, later = (0, 40, 90)[i % 3], (0, 40, 90)[i // 3 % 3]
+        texts[i] = " ".join([*own[:cut], passage, *own[cut:]])
+        own = [] if i % 10 == 9 else prose(rng, 90).split()
+        plain[1000 + i] = " ".join(own)
+        texts[1000 + i] = " ".join([*own[:later], passage, *own[later:]])
+    left = {r.doc_id: r.text for r in remove_repeated_passages(table(spark, texts)).collect()}
+    assert [i for i in range(300) if left[i] != texts[i]] == []
+    # Words next to a passage may agree by chance and go as well.
+    assert [i for i, t in plain.items() if not len(t.split()) - 8 <= len(left[i].split()) <= len(t.split())] == []
+
+
 def test_benchmark_text_equals_a_plain_scan(spark):
     rng = random.Random(2)
     items = {"a": prose(rng, 30), "b": "Only, four words-here", "c": None, "d": "...", "e": prose(rng, 11)}
