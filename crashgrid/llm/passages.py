@@ -7,8 +7,10 @@ stand, always share a seed.
 
 1. In each bucket of equal seeds every seed is paired with the first one, by document and
    place. Seeds of one document that run along the same other document become one stretch.
-2. The other document's words along each stretch are fetched, and both are compared: words
-   that lie in paragraphs with enough shingles in common are repeated.
+2. The other document's words along each stretch are fetched, and equal runs are sought. Runs
+   that follow one another in both documents with a few other words between them are joined,
+   so a word added, dropped or replaced doesn't end a passage. What has enough shingles in
+   common is repeated.
 3. Documents linked by repeated passages form components. Each passage stays in the first
    document that has it and goes from the others.
 """
@@ -28,8 +30,8 @@ from crashgrid.llm.decontaminate import remove_ranges
 from crashgrid.llm.storage import materialise
 from crashgrid.llm.words import NOT_SPACE, Words, combine, hash_words, slices
 
-PARAGRAPH = 40
 SHINGLE = 5
+GAP = 10  # most words, in either document, between two equal runs of one passage
 SEED = 10
 SEED_WINDOW = 13
 BLOCK = 64
@@ -97,32 +99,99 @@ def _blocks(wanted: DataFrame, kind: str) -> DataFrame:
     return wanted.mapInArrow(cut, f"hub {kind}, block int, words binary")
 
 
-def repeated_words(own: np.ndarray, other: dict[int, np.ndarray], shift: int, percent: int) -> list[tuple[int, int]]:
-    """Ranges of ``own`` words that the other text repeats ``shift`` words further on.
+def equal_runs(own: np.ndarray, other: dict[int, np.ndarray], shift: int) -> list[tuple[int, int, int]]:
+    """``(first, end, shift)`` of runs of ``SHINGLE`` words or more that the other text has ``shift`` words further on.
 
-    ``other`` holds the other text's words by block. A range is a union of paragraphs whose
-    shingles agree in ``percent`` percent of the union, without unequal words at its ends.
+    ``other`` holds the other text's words by block.
     """
-    same = np.zeros(len(own), dtype=bool)
-    for block, words in other.items():
-        a = block * BLOCK - shift
+    out: list[tuple[int, int, int]] = []
+    for block in sorted(other):
+        words, a = other[block], block * BLOCK - shift
         low, high = max(a, 0), min(a + len(words), len(own))
-        if low < high:
-            same[low:high] = own[low:high] == words[low - a : high - a]
-    if len(own) < PARAGRAPH:
+        if low >= high:
+            continue
+        same = np.zeros(high - low + 2, dtype=np.int8)
+        same[1:-1] = own[low:high] == words[low - a : high - a]
+        edge = (np.flatnonzero(np.diff(same)) + low).tolist()
+        for x, y in zip(edge[::2], edge[1::2], strict=True):
+            if out and out[-1][1] == x:
+                x = out.pop()[0]
+            out.append((x, y, shift))
+    return [run for run in out if run[1] - run[0] >= SHINGLE]
+
+
+def runs_between(own: np.ndarray, others: dict[int, dict[int, np.ndarray]]) -> list[tuple[int, int, int]]:
+    """Equal runs at shifts that are not in ``others`` but at most ``GAP`` words from one that is.
+
+    Between two edits a run can be too short for a seed.
+    """
+    blocks = {block: words for held in others.values() for block, words in held.items()}
+    place = np.concatenate([block * BLOCK + np.arange(len(words)) for block, words in sorted(blocks.items())])
+    words = np.concatenate([words for _, words in sorted(blocks.items())])
+    if min(len(own), len(words)) < SHINGLE:
         return []
-    shingle = np.lib.stride_tricks.sliding_window_view(same, SHINGLE).all(1)
-    total = np.concatenate(([0], np.cumsum(shingle)))
-    size = PARAGRAPH - SHINGLE + 1
-    common = total[size:] - total[:-size]
-    near = np.flatnonzero(100 * common >= percent * (2 * size - common))
-    if not len(near):
+    mine, theirs = (combine(x.astype(np.uint64), SHINGLE) for x in (own, words))
+    theirs, first = np.unique(theirs, return_index=True)
+    at = np.minimum(np.searchsorted(theirs, mine), len(theirs) - 1)
+    start = np.flatnonzero(theirs[at] == mine)
+    shift = place[first[at[start]]] - start
+    known = np.array(sorted(others))
+    near = np.searchsorted(known, shift)
+    away = np.minimum(np.abs(known[np.minimum(near, len(known) - 1)] - shift), np.abs(known[np.maximum(near - 1, 0)] - shift))
+    start, shift = start[(away > 0) & (away <= GAP)], shift[(away > 0) & (away <= GAP)]
+    if not len(start):
         return []
-    breaks = np.flatnonzero(np.diff(near) > PARAGRAPH)
-    out = []
-    for a, b in zip(near[np.append(0, breaks + 1)], near[np.append(breaks, len(near) - 1)] + PARAGRAPH, strict=True):
-        equal = np.flatnonzero(same[a:b])
-        out.append((int(a + equal[0]), int(a + equal[-1]) + 1))
+    order = np.lexsort((start, shift))
+    start, shift = start[order], shift[order]
+    breaks = np.flatnonzero((np.diff(start) != 1) | (np.diff(shift) != 0))
+    a, b = np.append(0, breaks + 1), np.append(breaks, len(start) - 1)
+    return list(zip(start[a].tolist(), (start[b] + SHINGLE).tolist(), shift[a].tolist(), strict=True))
+
+
+def chains(runs: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]]]:
+    """Runs that follow one another in both texts, at most ``GAP`` words apart."""
+    done, live = [], []
+    for a, b, shift in sorted(runs):
+        done += [chain for chain in live if chain[-1][1] + GAP < a]
+        live = [chain for chain in live if chain[-1][1] + GAP >= a]
+        best = None
+        for chain in live:
+            _, end, before = chain[-1]
+            start = max(a, end, end + before - shift)  # words that both runs claim stay with the first
+            if b - start >= SHINGLE and start - end <= GAP and start + shift - end - before <= GAP:
+                cost = start - a + abs(shift - before)
+                if best is None or cost < best[0]:
+                    best = cost, chain, start
+        if best:
+            best[1].append((best[2], b, shift))
+        else:
+            live.append([(a, b, shift)])
+    return done + live
+
+
+def repeated_words(own: np.ndarray, others: dict[int, dict[int, np.ndarray]], least_words: int, percent: int) -> list[tuple[int, int]]:
+    """Ranges of at least ``least_words`` of ``own`` words that another text repeats.
+
+    ``others`` holds the other text's words by shift and block. A range begins and ends with
+    equal runs, and its shingles and the other text's agree in ``percent`` percent of their union.
+    """
+    runs = [run for shift, blocks in others.items() for run in equal_runs(own, blocks, shift)]
+    out = [(a, b) for a, b, _ in runs if b - a >= least_words]
+    for chain in chains(runs + runs_between(own, others)):
+        first, end, shift = np.array(chain).T
+        # From run i to run j: shingles in common, and the sum of both texts' shingles.
+        common = np.cumsum(end - first - SHINGLE + 1)
+        before = common - (end - first - SHINGLE + 1)
+        close = (100 + percent) * common - percent * (2 * end + shift)
+        begin = (100 + percent) * before - percent * (2 * first + shift)
+        # The farthest run j with (100 + percent) * common >= percent * sum.
+        farthest = np.maximum.accumulate(close[::-1])[::-1]
+        last = -1
+        for i in range(len(chain)):
+            j = int(np.searchsorted(-farthest, -(begin[i] - 2 * percent * (SHINGLE - 1)), side="right")) - 1
+            if j > last and j >= i and end[j] - first[i] >= least_words:
+                out.append((int(first[i]), int(end[j])))
+                last = j
     return out
 
 
@@ -156,15 +225,14 @@ def find_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
             for k, name in enumerate(batch.column("id").to_pylist()):
                 base, first = int(words.offsets[k]), int(words.first[k])
                 own = short[first : words.first[k + 1]]
-                by_line: dict[tuple, dict[int, np.ndarray]] = defaultdict(dict)
+                by_hub: dict = defaultdict(lambda: defaultdict(dict))
                 for part in batch.column("others")[k].as_py():
-                    by_line[part["hub"], part["shift"]][part["block"]] = np.frombuffer(part["words"], np.uint32)
+                    by_hub[part["hub"]][part["shift"]][part["block"]] = np.frombuffer(part["words"], np.uint32)
                 inside, hubs = np.zeros(len(own) + 2, dtype=np.int8), set()
-                for (hub, shift), blocks in by_line.items():
-                    for a, b in repeated_words(own, blocks, shift, percent):
-                        if b - a >= least_words:
-                            inside[a + 1 : b + 1] = 1
-                            hubs.add(hub)
+                for hub, lines in by_hub.items():
+                    for a, b in repeated_words(own, lines, least_words, percent):
+                        inside[a + 1 : b + 1] = 1
+                        hubs.add(hub)
                 if hubs:
                     edge = np.flatnonzero(np.diff(inside)).tolist()
                     flat = [int(words.start[first + x]) - base if n % 2 == 0 else int(words.start[first + x - 1] + words.length[first + x - 1]) - base for n, x in enumerate(edge)]

@@ -96,7 +96,26 @@ def test_every_passage_of_fifty_words_is_found(spark):
     left = {r.doc_id: r.text for r in remove_repeated_passages(table(spark, texts)).collect()}
     assert [i for i in range(300) if left[i] != texts[i]] == []
     # Words next to a passage may agree by chance and go as well.
-    assert [i for i, t in plain.items() if not len(t.split()) - 8 <= len(left[i].split()) <= len(t.split())] == []
+    assert [i for i, t in plain.items() if not len(t.split()) - 4 <= len(left[i].split()) <= len(t.split())] == []
+
+
+def test_passages_with_words_added_dropped_or_replaced(spark):
+    rng = random.Random(9)
+    texts, most = {}, {}
+    for i in range(120):
+        passage = prose(rng, (90, 300)[i % 2]).split()
+        copy = list(passage)
+        for at in range(len(copy) - 45, 0, -45):  # from the end, so that places stay right
+            copy[at:at + (i % 3 > 0)] = (["added"], [], ["replaced"])[i % 3]
+        texts[i] = " ".join([prose(rng, 60), *passage, prose(rng, 60)])
+        texts[1000 + i] = " ".join([prose(rng, 60), *copy, prose(rng, 60)])
+        other = prose(rng, 120).split()  # half of the words differ: not a copy
+        texts[2000 + i] = " ".join(w if k % 20 < 10 else rng.choice(WORDS) for k, w in enumerate(other))
+        texts[3000 + i] = " ".join(other)
+        most[1000 + i] = 120
+    left = {r.doc_id: r.text for r in remove_repeated_passages(table(spark, texts)).collect()}
+    assert [i for i, n in most.items() if not n - 4 <= len(left[i].split()) <= n] == []
+    assert [i for i in texts if i not in most and left[i] != texts[i]] == []
 
 
 def test_benchmark_text_equals_a_plain_scan(spark):
