@@ -11,7 +11,11 @@ stand, always share a seed.
    that follow one another in both documents with a few other words between them are joined,
    so a word added, dropped or replaced doesn't end a passage. What has enough shingles in
    common is repeated.
-3. Documents linked by repeated passages form components. Each passage stays in the first
+3. The first document of a bucket may hold only a part of what later ones share. Where it
+   doesn't explain a seed, every run of ``least_words`` words around the seeds of that bucket
+   becomes a key of its own. Whoever has such a key has the whole passage, the first one too,
+   so no further search is needed, however many documents share a common line.
+4. Documents linked by repeated passages form components. Each passage stays in the first
    document that has it and goes from the others.
 """
 
@@ -77,6 +81,33 @@ def _seed_rows(source: DataFrame) -> DataFrame:
     return source.mapInArrow(sketch, f"key long, id {source.schema['id'].dataType.simpleString()}, place int")
 
 
+def _run_rows(chosen: DataFrame, size: int) -> DataFrame:
+    """(key, id, place): one row for each run of ``size`` words that holds one of the seeds at ``places``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words = hash_words(batch.column("text"), NOT_SPACE)
+            key, start = words.windows(size)
+            doc = np.searchsorted(words.first, start, side="right") - 1
+            places = batch.column("places")
+            seed = words.first[np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())] + places.flatten().to_numpy()
+            count = np.zeros(len(words.hash) + 1, np.int64)
+            count[seed + 1] = 1
+            count = np.cumsum(count)  # seeds before each word
+            near = count[start + size - SEED + 1] > count[start]
+            key, start, doc = key[near], start[near], doc[near]
+            columns = [pa.array(key.view(np.int64)), batch.column("id").take(pa.array(doc)), pa.array((start - words.first[doc]).astype(np.int32))]
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "id", "place"])
+
+    return chosen.mapInArrow(cut, f"key long, id {chosen.schema['id'].dataType.simpleString()}, place int")
+
+
+def _meet_first(rows: DataFrame) -> DataFrame:
+    """(key, id, place, hub, shift): every row with the first document that has its key."""
+    first = rows.groupBy("key").agg(F.min(F.struct("id", "place")).alias("hub"), F.max("id").alias("last")).where("hub.id < last").select("key", "hub")
+    return rows.join(first, "key").where("id > hub.id").select("key", "id", "place", F.col("hub.id").alias("hub"), (F.col("hub.place") - F.col("place")).alias("shift"))
+
+
 def _short_hashes(words: Words) -> np.ndarray:
     return (words.hash >> np.uint64(32)).astype(np.uint32)
 
@@ -195,23 +226,10 @@ def repeated_words(own: np.ndarray, others: dict[int, dict[int, np.ndarray]], le
     return out
 
 
-def find_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50, percent: int = 75) -> DataFrame:
-    """``(id_col, text_hash, n_repeated, bytes, repeated_from)`` for documents that repeat a passage of an earlier one.
-
-    Earlier means a smaller id. A passage has ``least_words`` words or more; ``bytes`` are its
-    ranges in the UTF-8 text as flat start, end, start, end, ..., ``n_repeated`` their words,
-    and ``repeated_from`` the ids of the documents they are repeated from. Texts that are null
-    or shorter have none, and repeats within one document don't count. ``text_hash`` is the
-    text's ``xxhash64``: it tells rows apart that share an id. Where an earlier id stands for
-    several texts, a passage is compared with one of them.
-    """
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
+def _compare(source: DataFrame, met: DataFrame, least_words: int, percent: int) -> DataFrame:
+    """(id, text_hash, hub, ranges): what each text repeats from the documents it met, in words and bytes."""
     kind = source.schema["id"].dataType.simpleString()
-    rows = _seed_rows(source)
-    first = rows.groupBy("key").agg(F.min(F.struct("id", "place")).alias("hub"), F.max("id").alias("last")).where("hub.id < last").select("key", "hub")
-    met = rows.join(first, "key").where("id > hub.id").select("id", "place", F.col("hub.id").alias("hub"), (F.col("hub.place") - F.col("place")).alias("shift"))
     stretches = materialise(met.groupBy("id", "hub", "shift").agg(F.min("place").alias("a"), F.max("place").alias("b")))
-
     low, high = F.greatest(F.lit(0), F.col("a") + F.col("shift") - least_words), F.col("b") + F.col("shift") + SEED + least_words
     parts = stretches.select("id", "hub", "shift", F.explode(F.sequence((low / BLOCK).cast("int"), (high / BLOCK).cast("int"))).alias("block"))
     wanted = parts.groupBy("hub").agg(F.collect_set("block").alias("blocks")).withColumnRenamed("hub", "id")
@@ -228,22 +246,78 @@ def find_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 by_hub: dict = defaultdict(lambda: defaultdict(dict))
                 for part in batch.column("others")[k].as_py():
                     by_hub[part["hub"]][part["shift"]][part["block"]] = np.frombuffer(part["words"], np.uint32)
-                inside, hubs = np.zeros(len(own) + 2, dtype=np.int8), set()
+                found, hubs = [], set()
                 for hub, lines in by_hub.items():
                     for a, b in repeated_words(own, lines, least_words, percent):
-                        inside[a + 1 : b + 1] = 1
+                        end = first + b - 1
+                        found.append({"a": a, "b": b, "start": int(words.start[first + a]) - base, "end": int(words.start[end] + words.length[end]) - base})
                         hubs.add(hub)
                 if hubs:
-                    edge = np.flatnonzero(np.diff(inside)).tolist()
-                    flat = [int(words.start[first + x]) - base if n % 2 == 0 else int(words.start[first + x - 1] + words.length[first + x - 1]) - base for n, x in enumerate(edge)]
-                    rows.append((name, batch.column("text_hash")[k].as_py(), int(inside.sum()), flat, sorted(hubs)))
+                    rows.append((name, batch.column("text_hash")[k].as_py(), sorted(hubs), found))
             id_type = batch.schema.field("id").type
-            types = [id_type, pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(id_type)]
-            columns = list(zip(*rows, strict=True)) if rows else [[]] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=[id_col, "text_hash", "n_repeated", "bytes", "repeated_from"])
+            types = [id_type, pa.int64(), pa.list_(id_type), pa.list_(pa.struct([(c, pa.int64()) for c in ("a", "b", "start", "end")]))]
+            columns = list(zip(*rows, strict=True)) if rows else [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["id", "text_hash", "hubs", "ranges"])
 
     both = source.join(others, "id").withColumn("text_hash", F.xxhash64("text"))
-    return both.mapInArrow(compare, f"{id_col} {kind}, text_hash long, n_repeated long, bytes array<long>, repeated_from array<{kind}>")
+    return both.mapInArrow(compare, f"id {kind}, text_hash long, hubs array<{kind}>, ranges array<struct<a: long, b: long, start: long, end: long>>")
+
+
+def _unexplained(met: DataFrame, found: DataFrame) -> DataFrame:
+    """(id, places): seeds of buckets in which some document doesn't repeat the first one, but may repeat another."""
+    ranges = found.groupBy("id").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
+    explained = F.coalesce(F.exists("ranges", lambda r: (r["a"] <= F.col("place")) & (F.col("place") < r["b"])), F.lit(False))
+    seen = met.join(ranges, "id", "left").select("key", "id", explained.alias("explained"))
+    keys = seen.groupBy("key").agg(F.min("explained").alias("all"), F.min("id").alias("a"), F.max("id").alias("b")).where("not all and a < b")
+    return met.join(keys.select("key"), "key", "left_semi").groupBy("id").agg(F.collect_set("place").alias("places"))
+
+
+def _joined(found: DataFrame) -> DataFrame:
+    """One row for each text of ``found``, with its ranges in order and without overlaps."""
+    kind = found.schema["id"].dataType.simpleString()
+    texts = found.groupBy("id", "text_hash").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("hubs")))).alias("hubs"), F.array_sort(F.flatten(F.collect_list("ranges"))).alias("ranges"))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            total, flat = [], []
+            for ranges in batch.column("ranges").to_pylist():
+                n, last, edges = 0, 0, []
+                for r in ranges:
+                    if r["b"] <= last:
+                        continue
+                    n += r["b"] - max(r["a"], last)
+                    if edges and r["a"] <= last:
+                        edges[-1] = r["end"]
+                    else:
+                        edges += [r["start"], r["end"]]
+                    last = r["b"]
+                total.append(n)
+                flat.append(edges)
+            columns = [batch.column("id"), batch.column("text_hash"), pa.array(total, pa.int64()), pa.array(flat, pa.list_(pa.int64())), batch.column("hubs")]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "text_hash", "n_repeated", "bytes", "repeated_from"])
+
+    return texts.mapInArrow(join, f"id {kind}, text_hash long, n_repeated long, bytes array<long>, repeated_from array<{kind}>")
+
+
+def find_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50, percent: int = 75) -> DataFrame:
+    """``(id_col, text_hash, n_repeated, bytes, repeated_from)`` for documents that repeat a passage of an earlier one.
+
+    Earlier means a smaller id. A passage has ``least_words`` words or more; ``bytes`` are its
+    ranges in the UTF-8 text as flat start, end, start, end, ..., ``n_repeated`` their words,
+    and ``repeated_from`` the ids of the documents they are repeated from. Texts that are null
+    or shorter have none, and repeats within one document don't count. ``text_hash`` is the
+    text's ``xxhash64``: it tells rows apart that share an id. Where an earlier id stands for
+    several texts, a passage is compared with one of them.
+    """
+    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
+    met = materialise(_meet_first(_seed_rows(source)))
+    found = materialise(_compare(source, met, least_words, percent))
+    rest = materialise(_unexplained(met, found))
+    if not rest.isEmpty():
+        runs = materialise(_meet_first(_run_rows(source.join(rest, "id"), least_words)))
+        if not runs.isEmpty():
+            found = found.union(_compare(source, runs, least_words, percent))
+    return _joined(found).withColumnRenamed("id", id_col)
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 50) -> DataFrame:

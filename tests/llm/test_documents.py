@@ -118,6 +118,20 @@ def test_passages_with_words_added_dropped_or_replaced(spark):
     assert [i for i in texts if i not in most and left[i] != texts[i]] == []
 
 
+def test_passages_whose_beginning_stands_alone_in_an_earlier_text(spark):
+    rng = random.Random(10)
+    texts, plain = {}, {}
+    for i in range(200):
+        passage, rest = prose(rng, 55).split(), prose(rng, 60)
+        texts[i] = " ".join([prose(rng, 30), *passage[:45], prose(rng, 30)])
+        texts[1000 + i] = " ".join([prose(rng, 30), *passage, prose(rng, 30)])
+        texts[2000 + i] = " ".join([rest, *passage])
+        plain[2000 + i] = rest
+    left = {r.doc_id: r.text for r in remove_repeated_passages(table(spark, texts)).collect()}
+    assert [i for i, t in plain.items() if not 56 <= len(left[i].split()) <= 60] == []
+    assert [i for i in texts if i < 2000 and left[i] != texts[i]] == []
+
+
 def test_benchmark_text_equals_a_plain_scan(spark):
     rng = random.Random(2)
     items = {"a": prose(rng, 30), "b": "Only, four words-here", "c": None, "d": "...", "e": prose(rng, 11)}
