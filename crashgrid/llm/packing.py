@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,20 +30,22 @@ TASK_SHIFT = 40
 
 
 @cache
-def byte_bpe_encoder(path: str) -> Callable[[str], list[int]]:
+def byte_bpe_encoder(path: str, special_tokens: bool = True) -> Callable[[str], list[int]]:
     """Encoder for the vocabulary of a byte-level BPE ``tokenizer.json``.
 
-    It gives the ids that the tokenizer file itself gives, at several times the speed.
-    Special tokens' strings in a text are ordinary text.
+    It gives the ids that the tokenizer file itself gives, at several times the speed. A
+    special token's string in a text becomes that token, or without ``special_tokens``
+    ordinary text.
     """
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    special = {token["content"] for token in content["added_tokens"] if token["special"]}
+    special = {token["content"]: token["id"] for token in content["added_tokens"] if token["special"]}
     printable = [*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = (b for b in range(256) if b not in printable)
     to_byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
     ranks = {bytes(to_byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return partial(encoding.encode, allowed_special="all") if special_tokens else encoding.encode_ordinary
 
 
 class OpenWindows:

@@ -54,12 +54,11 @@ def test_main_text_of_pages(spark):
 def test_packing_keeps_every_token_once(spark):
     rng = random.Random(6)
     texts = {i: "".join(rng.choice("ab cdé\n🙂<|endoftext|>'s 12") for _ in range(rng.choice([0, 5, 900, 4000]))) for i in range(150)}
-    texts |= {200: None, 201: "", 202: "word " * 20_000, 203: "z" * 50_000}
+    texts |= {200: None, 201: "", 202: "word " * 20_000, 203: "z" * 50_000, 204: "one <|endoftext|> two<|endoftext|><|endoftext|>\n"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(2)
     path = tokenizer_path()
     rows = pack_documents(docs, lambda: byte_bpe_encoder(path), block=32).collect()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     pieces, windows = defaultdict(list), defaultdict(list)
     for r in rows:
         pieces[r.doc_id].append((r.start, np.frombuffer(r.token_ids, "<u4").tolist()))
@@ -74,6 +73,8 @@ def test_packing_keeps_every_token_once(spark):
     total = sum(r.length for r in rows)
     assert len(windows) * 1024 < total * 1.03 + 2 * 1024
     assert pack_documents(docs.limit(0), lambda: byte_bpe_encoder(path)).count() == 0
+    tokenizer.encode_special_tokens = True
+    assert byte_bpe_encoder(path, special_tokens=False)(texts[204]) == tokenizer.encode(texts[204], add_special_tokens=False).ids
 
 
 def test_best_fit_takes_the_tightest_window():
