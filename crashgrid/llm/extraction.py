@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from crashgrid.llm.words import slices
 
 UNSEEN = {"script", "style", "template", "noscript", "title", "head", "iframe", "object", "svg", "select", "textarea", "button"}
+#: What can stand in a head; anything else ends it, with or without an end tag.
+HEAD_PARTS = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 PARAGRAPH_ENDS = {
     "address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figcaption", "figure", "footer",
@@ -109,6 +111,8 @@ class _Reader(HTMLParser):
         return None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.hidden == ["head"] and tag not in HEAD_PARTS:
+            self.hidden.clear()
         if tag in UNSEEN or self.hidden:
             if tag not in VOID:
                 self.hidden.append(tag)
@@ -147,6 +151,8 @@ class _Reader(HTMLParser):
                 self.close_to(depth)
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and data.strip():
+            self.hidden.clear()
         if not self.hidden:
             self.text.append(data)
             if self.links:

@@ -45,9 +45,11 @@ def test_main_text_of_pages(spark):
     inner = article + "<div class='comments'><p>First! A comment within the article. It is long.</p></div>"
     pages = {k: around % f"<article>{article}</article>" for k in range(6)}
     pages |= {10: around % f"<main>{inner}</main>", 11: around % f"<div class='post-content'>{article}</div>", 12: None, 13: "", 14: "<p>a<p", 15: "<div>" * 3000}
+    open_head = around.replace("</head>", "") % f"<article>{article}</article>"  # a head needs no end tag, and a body no tags
+    pages |= {16: open_head, 17: open_head.replace("<body>", "").replace("</body>", "")}
     df = spark.createDataFrame([(k, h, 0) for k, h in pages.items()], "page_id long, html string, text int")
     got = {r.page_id: r.text for r in extract_main_text(df, learn_content_model(df)).collect()}
-    assert all(got[k] == want for k in (*range(6), 10, 11)) and got[12] == got[13] == got[15] == ""
+    assert all(got[k] == want for k in (*range(6), 10, 11, 16, 17)) and got[12] == got[13] == got[15] == ""
     assert extract_main_text(df.limit(0), learn_content_model(df.limit(0))).count() == 0
 
 
