@@ -10,6 +10,9 @@
 4. Pairs are confirmed on their full shingle sets, and confirmed pairs are joined to components.
 5. Where a bucket still holds members of several components that their hub didn't match,
    these meet a new hub, until a round confirms nothing.
+6. Members of one bucket that are still in different components, matched ones too, are then
+   all compared with one another. Pages that share a template but aren't near-duplicates
+   fill such buckets; their pairs grow with the square of the group.
 
 With the default bands a pair at the similarity threshold shares no bucket with a probability
 of 5 in a million.
@@ -152,8 +155,9 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     ids = small_side(materialise(members.select("id").distinct()))
     sets = materialise(_sets(source.join(ids, "id", "left_semi"), size))
+    everyone = members.select("key", "id", "n")
     members = members.withColumn("component", F.col("id"))
-    links, components = None, None
+    links, components, tested = None, None, None
     while not members.isEmpty():
         weight = members.groupBy("id").agg(F.sum("members").alias("weight"))
         top = F.max(F.struct("weight", F.col("id").alias("hub"), F.col("n").alias("hub_n"), F.col("component").alias("hub_component"))).alias("top")
@@ -161,6 +165,7 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         met = members.join(hubs, "key").where("id != hub")
         alike = F.greatest("n", "hub_n") * percent <= F.least("n", "hub_n") * 100
         pairs = materialise(met.where(alike & (F.col("component") != F.col("hub_component"))).select("id", "hub").distinct())
+        tested = pairs if tested is None else tested.union(pairs)
         found = materialise(_confirm(pairs, sets, percent))
         if found.isEmpty():
             break
@@ -171,6 +176,23 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         apart = left.groupBy("key").agg(F.count("*").alias("members"), F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
         members = materialise(left.join(apart.select("key", "members"), "key"))
 
+    if tested is not None:
+        if components is not None:
+            everyone = everyone.join(components.toDF("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        else:
+            everyone = everyone.withColumn("component", F.col("id"))
+        apart = everyone.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("key")
+        everyone = materialise(everyone.join(apart, "key", "left_semi"))
+        others = everyone.select("key", F.col("id").alias("hub"), F.col("n").alias("hub_n"), F.col("component").alias("hub_component"))
+        alike = F.greatest("n", "hub_n") * percent <= F.least("n", "hub_n") * 100
+        pairs = everyone.join(others, "key").where(alike & (F.col("id") < F.col("hub")) & (F.col("component") != F.col("hub_component"))).select("id", "hub").distinct()
+        done = tested.select(F.least("id", "hub").alias("id"), F.greatest("id", "hub").alias("hub"))
+        pairs = materialise(pairs.join(done, ["id", "hub"], "left_anti"))
+        if not pairs.isEmpty():
+            found = materialise(_confirm(pairs, sets, percent))
+            if not found.isEmpty():
+                components = materialise(connected_components(found if links is None else links.union(found), "id", "hub"))
+
     linked = (F.col("n") > 0) & F.col("id").isNotNull()
     # A null never meets a node; the hash of the id spreads such rows over the tasks.
     out = sketches.select("id", "n", F.when(linked, F.col("set_a")).alias("set_a"), F.when(linked, F.col("set_b")).otherwise(F.xxhash64("id")).alias("set_b"))

@@ -66,6 +66,19 @@ def test_near_duplicates_equal_brute_force(spark):
     assert link_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_pages_of_one_template(spark):
+    rng = random.Random(12)
+    template, texts = prose(rng, 170), {}
+    for i in range(60):  # pages are about 0.7 alike, the two of a pair about 0.78
+        own = prose(rng, 32).split()
+        texts[i] = f"{template} {' '.join(own)}"
+        texts[100 + i] = f"{template} {' '.join(own[:12])} {prose(rng, 20)}"
+    rows = link_near_duplicates(table(spark, texts)).collect()
+    name, _ = brute_components(texts)
+    assert len(set(name.values())) > 30
+    assert {r.doc_id: r.component_id for r in rows} == name
+
+
 def test_repeated_passages_stay_in_the_first_document_only(spark):
     rng = random.Random(1)
     passage, short = prose(rng, 60), prose(rng, 20)
