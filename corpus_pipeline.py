@@ -18,7 +18,7 @@ from crashgrid.llm.neardup import link_near_duplicates
 from crashgrid.llm.packing import byte_bpe_encoder, pack_documents
 from crashgrid.llm.passages import remove_repeated_passages
 from crashgrid.llm.queries import read_table, tokenizer_path
-from crashgrid.llm.storage import shared_folder
+from crashgrid.llm.storage import materialise, shared_folder
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 #: Documents are long rows. Every stage asks for Arrow batches of at most 2 MB (or one row) instead
@@ -39,10 +39,15 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates. Rows that share an id are judged one by one."""
     spark.conf.set(*BATCH_BYTES)
-    gone = link_near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(COLUMNS)
+    rows = docs.withColumn("row_id", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    linked = materialise(link_near_duplicates(rows, "row_id").groupBy("row_id").agg(F.min("kept").alias("kept"), F.count("*").alias("n")))
+    left = rows.join(linked.where("not kept"), "row_id", "left_anti")
+    again = linked.where("kept and n > 1")
+    if not again.isEmpty():
+        left = left.join(again, "row_id", "left_anti").union(left.join(again, "row_id", "left_semi").dropDuplicates(["row_id"]))
+    return left.select(COLUMNS)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
