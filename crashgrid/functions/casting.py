@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Both patterns end with \z, since $ would also match before a final line break.
 # An integer optionally followed by a decimal point and digits that are dropped.
-INT_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+INT_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 # Wall-clock time with an optional fraction of any length.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 # Characters plain decimal text may contain: digits, sign, point, exponent, padding.
 DECIMAL_CHARS = "0123456789.+-eE \t"
 

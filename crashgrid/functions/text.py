@@ -2,32 +2,21 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def first_match_label(
-    c: Column,
-    rules: Sequence[tuple[str, Sequence[str]]],
-    null_label: str,
-    other_label: str,
-    lowered: bool = False,
-) -> Column:
-    """Label of the first rule with a word occurring in the lower-cased text.
+def label_by_words(low: Column, labels: Sequence[tuple[str, Sequence[str]]], other: str) -> Column:
+    """The first of ``labels`` with one of its words anywhere in the lower-cased text ``low``.
 
-    Words are plain substrings (one alternation per rule); null text gets ``null_label``
-    and text matching no rule gets ``other_label``. Pass ``lowered=True`` when ``c`` is
-    already lower-cased.
+    Text with none of the words, and null, is ``other``.
     """
-    low = c if lowered else F.lower(c)
-    expr = F.when(c.isNull(), F.lit(null_label))
-    for label, words in rules:
-        pattern = "|".join(re.escape(w) for w in words)
-        expr = expr.when(low.rlike(pattern), F.lit(label))
-    return expr.otherwise(F.lit(other_label))
+    fits = (F.when(reduce(or_, map(low.contains, words)), label) for label, words in labels)
+    return F.coalesce(*fits, F.lit(other))
 
 
 def true_flag(c: Column) -> Column:

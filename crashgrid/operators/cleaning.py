@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashgrid.functions.text import first_match_label
+from crashgrid.functions.text import label_by_words
 from crashgrid.schema import (
     DURATION_RANGE_MIN,
     LAT_RANGE,
@@ -93,22 +93,22 @@ def within_duration(df: DataFrame, lo: float = DURATION_RANGE_MIN[0],
     return df.filter(in_duration("duration_min", (lo, hi)))
 
 
+def _group_of(text: Column, low: Column) -> Column:
+    return F.when(text.isNull(), WEATHER_UNKNOWN).otherwise(label_by_words(low, WEATHER_RULES, WEATHER_OTHER))
+
+
 def weather_group(col: str = "Weather_Condition") -> Column:
-    return first_match_label(F.col(col), WEATHER_RULES, WEATHER_UNKNOWN, WEATHER_OTHER)
+    """Group of a weather text by the words in it; rows without text are a group of their own."""
+    return _group_of(F.col(col), F.lower(col))
 
 
-def categorize(df: DataFrame, col: str = "Weather_Condition", rules=WEATHER_RULES,
-               out: str = "weather_group") -> DataFrame:
-    """Ordered substring categoriser: first matching rule wins.
+def categorize(df: DataFrame, col: str = "Weather_Condition", out: str = "weather_group") -> DataFrame:
+    """Add the :func:`weather_group` of ``col``.
 
-    The text is lower-cased once in its own projection; the optimizer keeps that
-    projection because collapsing it would repeat the lower-casing in every rule.
+    The text is lower-cased in a projection of its own, which the optimizer keeps because
+    merging it would repeat the lower-casing for every word.
     """
-    lowered = df.withColumn("_lowered", F.lower(F.col(col)))
-    labelled = lowered.withColumn(
-        out, first_match_label(F.col("_lowered"), rules, WEATHER_UNKNOWN, WEATHER_OTHER, lowered=True)
-    )
-    return labelled.drop("_lowered")
+    return df.withColumn("_low", F.lower(col)).withColumn(out, _group_of(F.col("_low"), F.col("_low"))).drop("_low")
 
 
 def impute_with_flag(df: DataFrame, col: str = "Precipitation_in", value: float = 0.0,

@@ -25,6 +25,12 @@ def test_lenient_casts(spark):
     assert [r.d for r in rows] == [1.5, None, None, None, None]
 
 
+def test_text_with_a_trailing_line_break_is_not_typed(spark):
+    df = spark.createDataFrame([(f"2{end}", f"2016-02-08 05:46:00{end}", f"1.5{end}") for end in ("\n", "\r\n", "\u2028", ".0\n")], "s string, t string, d string")
+    rows = df.select(lenient_int(F.col("s")), lenient_timestamp(F.col("t")), lenient_double(F.col("d"))).collect()
+    assert {tuple(r) for r in rows} == {(None, None, None)}
+
+
 def test_half_up_ratio(spark):
     df = spark.createDataFrame([(1, 32), (3, 20000), (0, 5), (5, 0)], "n long, d long")
     got = [r[0] for r in df.select(half_up_ratio(F.col("n"), F.col("d"), 4)).collect()]

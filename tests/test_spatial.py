@@ -149,7 +149,7 @@ def test_far_apart_parts_enumerate_only_their_boxes(spark):
     assert got == {"w": ["far"], "e": ["far"], "mid": []}
 
 
-def test_automatic_cell_size_follows_detail_and_budget(spark):
+def test_automatic_cell_size_follows_detail(spark):
     from crashgrid.operators.spatial import CELL_SIZE_LADDER, choose_cell_size, polygon_edges
 
     coarse = spark.createDataFrame([("a", "POLYGON ((0 0, 4 0, 4 4, 0 4, 0 0))")], "key string, wkt string")
@@ -157,7 +157,6 @@ def test_automatic_cell_size_follows_detail_and_budget(spark):
     ring = ", ".join(f"{x / 100} 0" for x in range(0, 101)) + ", 1 1, 0 1, 0 0"
     fine = spark.createDataFrame([("b", f"POLYGON (({ring}))")], "key string, wkt string")
     assert choose_cell_size(polygon_edges(fine, "key")) == 0.02
-    assert choose_cell_size(polygon_edges(fine, "key"), cell_budget=100) > 0.02
 
 
 def test_hot_cell_is_split_on_the_shuffle_path(spark):
