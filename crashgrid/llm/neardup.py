@@ -10,9 +10,9 @@
 4. Pairs are confirmed on their full shingle sets, and confirmed pairs are joined to components.
 5. Where a bucket still holds members of several components that their hub didn't match,
    these meet a new hub, until a round confirms nothing.
-6. Members of one bucket that are still in different components, matched ones too, are then
-   all compared with one another. Pages that share a template but aren't near-duplicates
-   fill such buckets; their pairs grow with the square of the group.
+6. Members of buckets that still hold several components go through a prefix filter
+   (:func:`_cross_pairs`), which loses no pair of different components: pages that share a
+   template but aren't near-duplicates share only common shingles and never meet.
 
 With the default bands a pair at the similarity threshold shares no bucket with a probability
 of 5 in a million.
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashgrid.llm.components import connected_components
@@ -136,6 +136,57 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(compare, pairs.select("id", "hub").schema)
 
 
+def _overlap(sizes: Column, percent: int) -> Column:
+    """Least number of common members of two alike sets whose sizes add up to ``sizes``."""
+    return F.ceil(sizes * percent / (100 + percent)).cast("int")
+
+
+def _cross_pairs(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(id, hub)`` that may be alike, of ``docs`` (id, n, component) in different components.
+
+    Two alike sets of m <= n shingles share at least k. Whatever the order of all shingles,
+    the first one that they share is among the first m - k + 1 of the one and n - k + 1 of the
+    other. The order here puts those within a single component first, since no pair can share
+    them, and then the rarest. Sets are filed by size class, so that k is known closely.
+    In a shingle's row of holders, those of the largest component never meet each other.
+    """
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a in range(0, batch.num_rows, 256):
+                part = batch.slice(a, 256)
+                values = [np.frombuffer(v.as_buffer(), np.int64) for v in part.column("shingles")]
+                row = pa.array(np.repeat(np.arange(len(values)), [len(v) for v in values]))
+                yield pa.RecordBatch.from_arrays([*part.select(names).take(row).columns, pa.array(np.concatenate(values))], names=[*names, "w"])
+
+    names = ["id", "n", "component", "size"]
+    size = docs.groupBy("component").agg(F.count("*").alias("size"))
+    docs = materialise(docs.join(size, "component").select(names))
+    held = sets.join(small_side(docs), "id").select(*names, "shingles")
+    held = held.mapInArrow(members, held.drop("shingles").withColumn("w", F.lit(0).cast("long")).schema)
+    common = held.groupBy("w").agg(F.count("*").alias("holders"), F.min("component").alias("a"), F.max("component").alias("b"), F.max(F.struct("size", "component")).alias("largest"))
+    common = common.where("a < b").select("w", "holders", F.col("largest.component").alias("largest"))
+    own = Window.partitionBy("id")
+    held = held.join(common, "w").withColumn("place", F.row_number().over(own.orderBy("holders", "w")) - 1 + F.col("n") - F.count("*").over(own))
+
+    def size_class(n: Column) -> Column:
+        return F.floor(F.log(n) / np.log(1.1) + 1e-9)
+
+    n, place = F.col("n"), F.col("place")
+    least = F.ceil(n * percent / 100)
+    held = materialise(held.where(place <= n - _overlap(n + least, percent)).select("id", "n", "component", "w", "place", (F.col("component") != F.col("largest")).alias("minor")))
+    filed = held.where(place <= n - _overlap(2 * n, percent)).withColumn("class", size_class(n))
+    looking = held.withColumn("class", F.explode(F.sequence(size_class(least), size_class(n))))
+    smallest = F.greatest(least, F.floor(F.pow(F.lit(1.1), "class") * 0.999))
+    looking = looking.where(place <= n - _overlap(n + smallest, percent)).select("class", "w", *(F.col(c).alias(f"hub_{c}") for c in ("id", "n", "component", "place", "minor")))
+
+    enough = F.least(n - place, F.col("hub_n") - F.col("hub_place")) >= _overlap(n + F.col("hub_n"), percent)
+    smaller = (n < F.col("hub_n")) | ((n == F.col("hub_n")) & (F.col("id") < F.col("hub_id")))
+    meet = smaller & (n >= F.ceil(F.col("hub_n") * percent / 100)) & (F.col("component") != F.col("hub_component")) & enough
+    met = [filed.where("minor").join(looking, ["class", "w"]).where(meet), filed.where("not minor").join(looking.where("hub_minor"), ["class", "w"]).where(meet)]
+    return met[0].union(met[1]).select("id", F.col("hub_id").alias("hub")).distinct()
+
+
 def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
     """``(id_col, n_shingles, component_id, kept)`` for every document.
 
@@ -157,7 +208,7 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sets = materialise(_sets(source.join(ids, "id", "left_semi"), size))
     everyone = members.select("key", "id", "n")
     members = members.withColumn("component", F.col("id"))
-    links, components, tested = None, None, None
+    links, components = None, None
     while not members.isEmpty():
         weight = members.groupBy("id").agg(F.sum("members").alias("weight"))
         top = F.max(F.struct("weight", F.col("id").alias("hub"), F.col("n").alias("hub_n"), F.col("component").alias("hub_component"))).alias("top")
@@ -165,7 +216,6 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         met = members.join(hubs, "key").where("id != hub")
         alike = F.greatest("n", "hub_n") * percent <= F.least("n", "hub_n") * 100
         pairs = materialise(met.where(alike & (F.col("component") != F.col("hub_component"))).select("id", "hub").distinct())
-        tested = pairs if tested is None else tested.union(pairs)
         found = materialise(_confirm(pairs, sets, percent))
         if found.isEmpty():
             break
@@ -176,22 +226,17 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         apart = left.groupBy("key").agg(F.count("*").alias("members"), F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
         members = materialise(left.join(apart.select("key", "members"), "key"))
 
-    if tested is not None:
-        if components is not None:
-            everyone = everyone.join(components.toDF("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-        else:
-            everyone = everyone.withColumn("component", F.col("id"))
-        apart = everyone.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("key")
-        everyone = materialise(everyone.join(apart, "key", "left_semi"))
-        others = everyone.select("key", F.col("id").alias("hub"), F.col("n").alias("hub_n"), F.col("component").alias("hub_component"))
-        alike = F.greatest("n", "hub_n") * percent <= F.least("n", "hub_n") * 100
-        pairs = everyone.join(others, "key").where(alike & (F.col("id") < F.col("hub")) & (F.col("component") != F.col("hub_component"))).select("id", "hub").distinct()
-        done = tested.select(F.least("id", "hub").alias("id"), F.greatest("id", "hub").alias("hub"))
-        pairs = materialise(pairs.join(done, ["id", "hub"], "left_anti"))
-        if not pairs.isEmpty():
-            found = materialise(_confirm(pairs, sets, percent))
-            if not found.isEmpty():
-                components = materialise(connected_components(found if links is None else links.union(found), "id", "hub"))
+    if components is not None:
+        everyone = everyone.join(components.toDF("id", "component"), "id", "left")
+    else:
+        everyone = everyone.withColumn("component", F.lit(None))
+    everyone = everyone.withColumn("component", F.coalesce("component", "id"))
+    apart = everyone.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("key")
+    apart = materialise(everyone.join(apart, "key", "left_semi").select("id", "n", "component").distinct())
+    if not apart.isEmpty():
+        found = materialise(_confirm(materialise(_cross_pairs(apart, sets, percent)), sets, percent))
+        if not found.isEmpty():
+            components = materialise(connected_components(found if links is None else links.union(found), "id", "hub"))
 
     linked = (F.col("n") > 0) & F.col("id").isNotNull()
     # A null never meets a node; the hash of the id spreads such rows over the tasks.

@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,10 +28,11 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small_side(df: DataFrame, most_rows: int = 4_000_000) -> DataFrame:
-    """A materialised table of a few numbers per row as one side of a join.
+def small_side(df: DataFrame, most_bytes: int = 128 << 20) -> DataFrame:
+    """A materialised table of a few numbers or short ids per row as one side of a join.
 
-    With at most ``most_rows`` rows it is broadcast, so that the other side need not move;
+    With at most about ``most_bytes`` it is broadcast, so that the other side need not move;
     beyond that Spark shuffles both sides. The rows are the same either way.
     """
-    return F.broadcast(df) if df.count() <= most_rows else df
+    leaves = sum(len(f.dataType.fields) if isinstance(f.dataType, StructType) else 1 for f in df.schema)
+    return F.broadcast(df) if df.count() * (24 + 8 * leaves) <= most_bytes else df
