@@ -1,8 +1,8 @@
 """The text operators applied to a folder of tables: each query takes ``(spark, tables_dir)``.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url,
-html), ``benchmark`` (item_id, text), ``labels`` (doc_id, quality, toxic) and ``embeddings``
-(vec_id, embedding), each a Parquet file or folder ``<name>.parquet``.
+html), ``benchmark`` (item_id, text), ``labels`` (doc_id, quality, toxic), ``embeddings`` (vec_id, embedding) and
+``conversations`` (conv_id, turn, role, text), each a Parquet file or folder ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -16,9 +16,12 @@ from crashgrid.llm.decontaminate import find_benchmark_text
 from crashgrid.llm.extraction import extract_main_text, learn_content_model
 from crashgrid.llm.hamming import nearest_codes, sign_codes
 from crashgrid.llm.language import identify_language, train_language_model
+from crashgrid.llm.lexical import best_documents
 from crashgrid.llm.neardup import link_near_duplicates
 from crashgrid.llm.packing import byte_bpe_encoder, pack_documents
 from crashgrid.llm.passages import remove_repeated_passages
+from crashgrid.llm.prefixtrie import prefix_trie
+from crashgrid.llm.sharding import interleave_shards
 from crashgrid.llm.toxicity import grade_severity, train_severity_model
 from crashgrid.llm.urlrules import ALLOW, BLOCK, SPAM_WORDS, judge_urls, site_rule, word_rule
 
@@ -112,3 +115,28 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
     """The ``k`` nearest rows, by the signs of their embeddings, of every 20th row."""
     codes = sign_codes(read_table(spark, tables_dir, "embeddings"), "embedding").select("vec_id", "code")
     return nearest_codes(codes, codes.where("vec_id % 20 = 0"), k, "vec_id")
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prefixes of conversations that begin like the first one of their five and go on with turns of their own."""
+    turns = read_table(spark, tables_dir, "conversations")
+    conv = F.col("conv_id")
+    plan = turns.select("conv_id").where("conv_id is not null").distinct().select(
+        conv.alias("conv"), (conv - conv % 5).alias("base"), (F.crc32(conv.cast("string").cast("binary")) % 9).alias("head")
+    )
+    return prefix_trie(turns, plan)
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that lexically match each benchmark item best."""
+    return best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:
+    """Every document's place in shards that all have the sources in the same shares."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
+    )
+    placed = interleave_shards(docs, shards)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
