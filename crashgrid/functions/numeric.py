@@ -25,3 +25,8 @@ def half_up_ratio(num: Column, den: Column, places: int) -> Column:
 def round_half_up(value: Column, places: int) -> Column:
     """Half-up rounding of a double on its shortest decimal form (Spark's ``round``)."""
     return F.round(value, places)
+
+
+def whole_units(n: Column, unit: int) -> Column:
+    """How many whole ``unit`` go into a whole number, rounded down, exact for large ones too."""
+    return ((n - F.pmod(n, F.lit(unit))) / unit).cast("long")

@@ -2,25 +2,16 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashgrid.operators.cleaning import wall_micros
+from crashgrid.operators.proximity import Cells, great_circle_km
 
-EARTH_RADIUS_KM = 6371.0
 #: Length of a time slot. An incident is open for 1,440 minutes at most, so for 25 slots.
 SLOT_SECONDS = 3600
 
 
-def great_circle_km(lat_a: Column, lng_a: Column, lat_b: Column, lng_b: Column) -> Column:
-    """Distance on a sphere by the haversine formula, exact for short distances too."""
-    lat_a, lng_a, lat_b, lng_b = (F.radians(c) for c in (lat_a, lng_a, lat_b, lng_b))
-    h = F.pow(F.sin((lat_b - lat_a) / 2), 2) + F.cos(lat_a) * F.cos(lat_b) * F.pow(F.sin((lng_b - lng_a) / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.sqrt(h), F.lit(1.0)))
-
-
 def follow_on_pairs(incidents: DataFrame, radius_km: float = 5.0) -> DataFrame:
     """``primary_id, secondary_id, minutes_after, distance_km``, one row per pair of IDs.
 
@@ -32,28 +23,16 @@ def follow_on_pairs(incidents: DataFrame, radius_km: float = 5.0) -> DataFrame:
     compares incidents that are far apart in place or time. The first incident goes to every
     cell that it can reach, the second one to its own, so that each pair of rows meets once.
     """
-    band = math.degrees(radius_km / EARTH_RADIUS_KM) * 1.001
+    cells = Cells(radius_km)
     rows = incidents.select("ID", wall_micros("Start_Time").alias("t0"), wall_micros("End_Time").alias("t1"), F.col("Start_Lat").alias("lat"), F.col("Start_Lng").alias("lng")).distinct()
     slot = SLOT_SECONDS * 1_000_000
 
-    def lng_cells(lat_band: Column) -> Column:
-        """Number of longitude cells around a latitude band, each as wide as the radius at its narrower edge."""
-        edge = F.greatest(F.abs(lat_band * band), F.abs((lat_band + 1) * band)) + band
-        return F.when(edge < 89, F.greatest(F.floor(F.lit(360 / band) * F.cos(F.radians(edge))), F.lit(1))).otherwise(1)
-
-    def lng_cell(lng: Column, cells: Column) -> Column:
-        return F.floor((lng + 180) / 360 * cells)
-
-    own = F.floor(F.col("lat") / band)
-    second = rows.select(F.col("ID").alias("secondary_id"), F.col("t0").alias("t"), F.col("lat").alias("lat_b"), F.col("lng").alias("lng_b"), own.alias("y"), F.floor(F.col("t0") / slot).alias("hour"))
-    second = second.withColumn("x", F.pmod(lng_cell(F.col("lng_b"), lng_cells(F.col("y"))), lng_cells(F.col("y"))))
-
-    first = rows.where("t1 > t0").withColumn("y", F.explode(F.array(own - 1, own, own + 1))).withColumn("cells", lng_cells(F.col("y")))
-    beside = F.transform(F.array(*map(F.lit, (-1, 0, 1))), lambda d: F.pmod(lng_cell(F.col("lng"), F.col("cells")) + d, F.col("cells")))
-    first = first.withColumn("x", F.explode(F.array_distinct(beside)))
+    second = rows.select(F.col("ID").alias("secondary_id"), F.col("t0").alias("t"), F.col("lat").alias("lat_b"), F.col("lng").alias("lng_b"))
+    second = second.withColumn("cell", cells.own(F.col("lat_b"), F.col("lng_b"))).withColumn("hour", F.floor(F.col("t") / slot))
+    first = rows.where("t1 > t0").withColumn("cell", F.explode(cells.reached(F.col("lat"), F.col("lng"))))
     first = first.withColumn("hour", F.explode(F.sequence(F.floor(F.col("t0") / slot), F.floor(F.col("t1") / slot))))
 
-    met = first.join(second, ["x", "y", "hour"]).where("ID != secondary_id and t > t0 and t <= t1")
+    met = first.join(second, ["cell", "hour"]).where("ID != secondary_id and t > t0 and t <= t1")
     met = met.withColumn("km", great_circle_km(F.col("lat"), F.col("lng"), F.col("lat_b"), F.col("lng_b"))).where(F.col("km") <= radius_km)
     return met.groupBy(F.col("ID").alias("primary_id"), "secondary_id").agg(
         (F.min(F.col("t") - F.col("t0")) / 60_000_000).alias("minutes_after"), F.min("km").alias("distance_km")

@@ -292,3 +292,11 @@ def observed_and_predicted(scored_regions: DataFrame) -> DataFrame:
         half_up_ratio(F.sum("high_risk"), n, 4).alias("observed_rate"),
         F.avg("probability").alias("mean_predicted"),
     )
+
+
+def reliability(scored: DataFrame, stages: dict[str, str], label: str = "high_risk", bins: int = 10) -> DataFrame:
+    """``stage, bin, n, mean_probability, observed_rate`` for each stage's column of probabilities."""
+    each = F.explode(F.array(*[F.struct(F.lit(stage).alias("stage"), F.col(c).alias("p")) for stage, c in stages.items()]))
+    rows = scored.select(F.col(label).alias("label"), each.alias("s")).select("label", "s.*")
+    rows = rows.withColumn("bin", F.least(F.floor(F.col("p") * bins), F.lit(bins - 1)).cast("int"))
+    return rows.groupBy("stage", "bin").agg(F.count(F.lit(1)).alias("n"), F.avg("p").alias("mean_probability"), F.avg("label").alias("observed_rate"))

@@ -73,7 +73,7 @@ def _x_at(y: Column) -> Column:
     return F.col("ax") + (y - F.col("ay")) * (F.col("bx") - F.col("ax")) / (F.col("by") - F.col("ay"))
 
 
-def _edge_cells(edges: DataFrame, key: str, s: float) -> DataFrame:
+def edge_cells(edges: DataFrame, key: str, s: float) -> DataFrame:
     """Cells whose closed square (widened by a tiny margin) each edge touches."""
     ylo = F.least("ay", "by")
     yhi = F.greatest("ay", "by")
@@ -144,7 +144,7 @@ def build_index(polys: DataFrame, key: str, wkt: str = "wkt",
         polys = polys.select(F.col(key).cast("string").alias(key), wkt).dropDuplicates([key])
         edges = polygon_edges(polys, key, wkt)
     boundary = (
-        _edge_cells(edges, key, s)
+        edge_cells(edges, key, s)
         .groupBy(key, "_ci", "_cj")
         .agg(F.collect_list(F.struct("ax", "ay", "bx", "by")).alias("edges"))
     )

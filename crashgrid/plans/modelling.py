@@ -8,6 +8,7 @@ of refitting; :func:`crashgrid.sources.reuse.release_kept` lets go of them.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from crashgrid.operators.spatial import pair_regions
 from crashgrid.plans import layers as L
 from crashgrid.sources.checkpoints import materialise
 from crashgrid.sources.reuse import reuse
+from crashgrid.streaming.pipelines import stream_workspace
 
 MODELS = {
     "severity_multiclass_lr": ("lr", "severity"),
@@ -205,3 +207,41 @@ def year_split_high_risk_evaluation(spark: SparkSession, base_dir: str, test_yea
         F.count_if(F.col("year") == test_year).cast("double").alias("n_test"),
     )
     return metrics.unionByName(M.long_metrics(counts))
+
+
+def calibrated_model(spark: SparkSession, base_dir: str) -> tuple[PipelineModel, IsotonicRegressionModel]:
+    """The class-weighted high-risk model, and the map from its probabilities to how often incidents are high-risk.
+
+    Balancing weights make rare incidents count more, so the model's probabilities are far too
+    high. The map is learned, without weights, from a quarter of the training IDs that the
+    model hasn't seen; it never falls as the probability rises.
+    """
+
+    def build() -> tuple[PipelineModel, IsotonicRegressionModel]:
+        train, _ = split(spark, base_dir)
+        fitting, held = M.split_by_key(train, test_percent=25, seed=M.SEED + 1)
+        model = M.fit(with_training_weights(fitting), "lr", "high_risk", "class_weight")
+        seen = M.score(model, held, "high_risk").select("p1", F.col("high_risk").cast("double").alias("high_risk"))
+        return model, IsotonicRegression(featuresCol="p1", labelCol="high_risk").fit(seen)
+
+    return reuse(spark, base_dir, ["accident_records"], ("calibrated model",), build)
+
+
+def save_calibrated_model(spark: SparkSession, base_dir: str, folder: str) -> None:
+    """Save the model and its calibration under ``folder``."""
+    for name, part in zip(("model", "calibration"), calibrated_model(spark, base_dir), strict=True):
+        part.write().overwrite().save(f"{folder}/{name}")
+
+
+def calibrated_high_risk(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """How well the weighted model's probabilities match what happened, before and after calibration.
+
+    The model and its calibration are saved under ``folder``, by default a new one in the
+    session's checkpoint folder, and the test rows are scored with what was saved.
+    """
+    folder = folder or stream_workspace(spark, "calibrated-model")
+    save_calibrated_model(spark, base_dir, folder)
+    _, test = split(spark, base_dir)
+    scored_rows = M.score(PipelineModel.load(f"{folder}/model"), test, "high_risk").select("high_risk", "p1")
+    scored_rows = IsotonicRegressionModel.load(f"{folder}/calibration").transform(scored_rows)
+    return M.reliability(scored_rows, {"raw": "p1", "calibrated": "prediction"})

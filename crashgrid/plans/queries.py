@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 from crashgrid.functions.geometry import geometry_stats, geometry_type, parse_wkt
 from crashgrid.functions.numeric import half_up_ratio
 from crashgrid.operators import cleaning, ingest, maplayers, profile, regions, reports
+from crashgrid.operators.adjusted import odds_ratios, share_shifts, shrunk_rates
 from crashgrid.operators.associations import factor_association
+from crashgrid.operators.clusters import dense_clusters
 from crashgrid.operators.followups import follow_on_pairs
+from crashgrid.operators.gapfill import READINGS, fill_readings
 from crashgrid.operators.hotspots import hot_spots, region_neighbours
+from crashgrid.operators.nearest import nearest_regions
 from crashgrid.operators.simplify import simplify
 from crashgrid.operators.spatial import pair_regions
 from crashgrid.plans import layers as L
@@ -181,6 +185,27 @@ def secondary_incidents(spark: SparkSession, base_dir: str, radius_km: float = 5
     return follow_on_pairs(L.clean_layer(spark, base_dir), radius_km)
 
 
+def adjusted_factor_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much each road or time factor changes the odds of a high-risk incident, with state, year and weather held equal."""
+    return odds_ratios(L.feature_layer(spark, base_dir))
+
+
+def severe_share_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months in which a state's share of high-risk incidents moves to a new level."""
+    rows = L.feature_layer(spark, base_dir).select("State", "high_risk", F.make_date("year", "month", F.lit(1)).alias("month_start"))
+    return share_shifts(rows)
+
+
+def incident_clusters(spark: SparkSession, base_dir: str, radius_km: float = 5.0, min_rows: int = 10) -> DataFrame:
+    """Dense clusters of clean incidents, whatever county or state they lie in."""
+    return dense_clusters(L.clean_layer(spark, base_dir), radius_km, min_rows)
+
+
+def weather_gap_fill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean incidents with missing weather readings filled from the same station's nearest report."""
+    return fill_readings(L.clean_layer(spark, base_dir).select("ID", "Airport_Code", "Weather_Timestamp", *READINGS)).select("ID", *READINGS, "n_filled")
+
+
 # ---------------------------------------------------------------- county join and reports
 
 
@@ -230,6 +255,19 @@ def unmatched_accidents(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def nearest_county_for_unmatched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nearest county of every clean incident that lies in none, and how far away it is."""
+    lost = materialise(unmatched_accidents(spark, base_dir).select("ID", "Start_Lat", "Start_Lng"))
+    return nearest_regions(lost, L.counties(spark, base_dir)).select("ID", "Start_Lat", "Start_Lng", "geoid", "distance_km")
+
+
+def county_rate_shrinkage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """High-risk rate of every county, drawn towards the overall rate where incidents are few."""
+    counts = L.county_pairs(spark, base_dir).groupBy("geoid").agg(F.count(F.lit(1)).alias("n_accidents"), F.sum("high_risk").alias("n_events"))
+    every = L.counties(spark, base_dir).select("geoid").distinct().join(counts, "geoid", "left").fillna(0)
+    return shrunk_rates(materialise(every)).select("geoid", "n_accidents", "raw_rate", "shrunk_rate")
+
+
 def state_label_correction(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every clean incident with the state of its single containing county, if any."""
     matched = L.county_matches(spark, base_dir)

@@ -49,3 +49,13 @@ def streaming_daily_risk(spark: SparkSession, base_dir: str, source: str | None
     q = P.start_daily_risk(spark, src, table, os.path.join(ws, "checkpoint"), fmt)
     q.awaitTermination()
     return P.daily_report(spark.read.parquet(table))
+
+
+def streaming_open_incidents(spark: SparkSession, base_dir: str, source: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Incidents open in each state at each full hour, kept by a stream of arriving records."""
+    ws = P.stream_workspace(spark, "open_incidents")
+    src = source or P.source_folder(base_dir)
+    table = os.path.join(ws, "counts")
+    q = P.start_open_incidents(spark, src, table, os.path.join(ws, "checkpoint"), fmt)
+    q.awaitTermination()
+    return P.open_report(spark.read.parquet(table))

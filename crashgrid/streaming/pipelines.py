@@ -20,8 +20,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashgrid.functions.numeric import half_up_ratio
-from crashgrid.operators.cleaning import clean
+from crashgrid.functions.numeric import half_up_ratio, whole_units
+from crashgrid.operators.cleaning import clean, wall_micros
 from crashgrid.operators.features import build_features
 from crashgrid.operators.ingest import typed_records
 from crashgrid.sources.tables import CSV_OPTIONS, RAW_SCHEMA, by_header_name
@@ -135,6 +135,42 @@ def start_daily_risk(spark: SparkSession, source: str, table: str, checkpoint: s
     return writer.start()
 
 
+def open_hours(clean_rows: DataFrame) -> DataFrame:
+    """``State, hour, ID`` for every full hour of the clock at which an incident is open."""
+    hour = 3_600_000_000
+    before, last = (whole_units(wall_micros(t) - 1, hour) for t in ("Start_Time", "End_Time"))
+    past_start = F.explode(F.when(before < last, F.sequence(F.lit(1).cast("long"), last - before)))
+    rows = clean_rows.select("State", "ID", (F.col("Start_Time") - F.make_dt_interval(secs=F.lit(0.000001))).alias("just_before"), past_start.alias("h"))
+    into = F.make_dt_interval(mins=F.minute("just_before"), secs=F.date_part(F.lit("SECOND"), F.col("just_before")))
+    return rows.select("State", (F.col("just_before") - into + F.make_dt_interval(hours=F.col("h").cast("int"))).alias("hour"), "ID")
+
+
+def open_report(counts: DataFrame) -> DataFrame:
+    """Open incidents per state and hour, from what each batch of the stream added."""
+    return counts.groupBy("State", "hour").agg(F.sum("n").alias("n_open"))
+
+
+def start_open_incidents(spark: SparkSession, source: str, table: str, checkpoint: str,
+                         fmt: str = "parquet", max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start the stream that counts open incidents per state and full hour.
+
+    The state store remembers which incidents were counted in which hour, so repeated and
+    corrected records count once however late they come. It grows with the incidents; for a
+    long-running stream set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB
+    store, which keeps it on disk. Each batch writes what it adds into a folder of its own, and
+    a batch that is repeated after a failure overwrites that folder.
+    """
+    rows = clean(typed_records(raw_stream(spark, source, fmt, max_files_per_trigger)))
+    new = open_hours(rows).dropDuplicates(["State", "hour", "ID"])
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy("State", "hour").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    writer = new.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(add)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
+
+
 def stream_workspace(spark: SparkSession, name: str) -> str:
     """A new folder for one stream's sink and checkpoint under the session's shared
     checkpoint location (``spark.checkpoint.dir`` or the streaming checkpoint setting)."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from crashgrid.operators.cleaning import clean
 from crashgrid.operators.ingest import typed_records
 from crashgrid.plans import queries as Q
 from crashgrid.plans.streams import typed_schema
@@ -63,3 +64,14 @@ def test_daily_stream_places_late_records_in_their_day(spark, small_dir, scratch
     P.start_daily_risk(spark, os.path.join(landing, "*"), table, ckpt).awaitTermination()
     got = sorted(P.daily_report(spark.read.parquet(table)).collect())
     assert got == sorted(Q.daily_risk(spark, small_dir).collect())
+
+
+def test_open_incidents_count_once_across_a_restart(spark, small_dir, scratch):
+    raw = read_raw_records(spark, small_dir)
+    landing, table, ckpt = (os.path.join(scratch, name) for name in ("landing", "counts", "ckpt"))
+    for name, part in zip("abc", [*raw.randomSplit([1.0, 1.0], seed=4), raw.limit(200)], strict=True):  # the last ones come again
+        part.write.parquet(os.path.join(landing, name))
+        P.start_open_incidents(spark, os.path.join(landing, "*"), table, ckpt).awaitTermination()
+    got = {(r.State, r.hour): r.n_open for r in P.open_report(spark.read.parquet(table)).collect()}
+    want = P.open_hours(clean(typed_records(raw))).distinct().groupBy("State", "hour").count().collect()
+    assert got == {(r.State, r.hour): r["count"] for r in want} and len(got) > 100
