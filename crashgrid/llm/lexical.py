@@ -28,8 +28,8 @@ from crashgrid.llm.words import ALPHANUMERIC, hash_words, mix, slices
 #: Levels of occurrences: a term that stands in a document LEVELS[i] times is entered i + 1 times.
 LEVELS = np.array([1, 2, 3, 4, 6, 9, 14, 22, 40, 80])
 #: Bits of a signature per entry of the largest document of a block, and bits set for an entry.
-BITS_PER_ENTRY = 12
-BITS_SET = 2
+BITS_PER_ENTRY = 16
+BITS_SET = 3
 BLOCK_DOCS = 1024
 SCALE = 1_000_000_000
 
@@ -70,7 +70,8 @@ def _occurrences(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.
 def _places(terms: np.ndarray, level: np.ndarray, bits: int) -> list[np.ndarray]:
     """Bits of the signature that stand for each term at a level."""
     entry = mix(terms + (level.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
-    return [((entry >> np.uint64(32 * k)) & np.uint64(0xFFFFFFFF)).astype(np.int64) % bits for k in range(BITS_SET)]
+    start, step = (entry >> np.uint64(32)).astype(np.int64), (entry & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    return [(start + k * step) % bits for k in range(BITS_SET)]
 
 
 def _signatures(docs: DataFrame, queries) -> DataFrame:
@@ -147,16 +148,16 @@ def _bounds(batch: pa.RecordBatch, queries: Queries, weights: Weights) -> Iterat
         sliced = np.frombuffer(packed.as_buffer(), np.uint8).reshape(bits, -1)
         most = [weights.share(int(n) - 1, penalty) for n in LEVELS[1:]] + [np.full(len(penalty), SCALE // 1000)]
         of_term = np.zeros((len(queries.terms), len(penalty)), np.int64)
-        left = np.arange(len(queries.terms))
+        left, below = np.arange(len(queries.terms)), np.uint8(255)
         for level, top in enumerate(most):
-            here = np.bitwise_and.reduce([sliced[p] for p in _places(queries.terms[left], np.full(len(left), level), bits)])
+            # A document that reaches a level has also reached those below it.
+            here = below & np.bitwise_and.reduce([sliced[p] for p in _places(queries.terms[left], np.full(len(left), level), bits)])
             reached = here.any(axis=1)
-            left, here = left[reached], here[reached]
+            left, below = left[reached], here[reached]
             if not len(left):
                 break
-            term, doc = np.nonzero(np.unpackbits(here, axis=1, count=len(penalty)))
-            # A document that reaches a level has also reached those below it.
-            of_term[left[term], doc] = np.maximum(of_term[left[term], doc], top[doc])
+            term, doc = np.nonzero(np.unpackbits(below, axis=1, count=len(penalty)))
+            of_term[left[term], doc] = top[doc]
         of_term *= weights.weight[:, None]
         yield ids, np.array([of_term[terms].sum(axis=0) for terms in queries.of_query], np.int64).reshape(len(queries.ids), len(penalty))
 
@@ -268,7 +269,7 @@ def _search(docs: DataFrame, asked: DataFrame, k: int) -> DataFrame:
     weights = Weights(weight, total[0] or 0, total[1] or 1)
     id_type = docs.select("id").limit(0).toArrow().schema.field("id").type
 
-    first = _highest(signed, queries, weights, k, id_type).select("id", F.array("query").alias("queries"))
+    first = _highest(signed, queries, weights, 2 * k, id_type).select("id", F.array("query").alias("queries"))
     least = np.ones(len(rows), np.int64)
     for query, n, score in _scored(docs, first, queries, weights, k, id_type).groupBy("query").agg(F.count("*"), F.min("score")).collect():
         if n == k:
