@@ -14,8 +14,9 @@ runs again gives the same rows.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator
-from functools import cache, partial
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,11 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+#: Runs of white space that the fast encoder's pattern may run out of memory on.
+LONG_BLANK = 100_000
+_long_blank = re.compile(rf"\s{{{LONG_BLANK}}}")
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TASK_SHIFT = 40
@@ -35,7 +40,7 @@ def byte_bpe_encoder(path: str, special_tokens: bool = True) -> Callable[[str],
 
     It gives the ids that the tokenizer file itself gives, at several times the speed. A
     special token's string in a text becomes that token, or without ``special_tokens``
-    ordinary text.
+    ordinary text. The few texts with very long runs of white space go to the file's own tokenizer.
     """
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
@@ -45,7 +50,16 @@ def byte_bpe_encoder(path: str, special_tokens: bool = True) -> Callable[[str],
     to_byte = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
     ranks = {bytes(to_byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
     encoding = tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-    return partial(encoding.encode, allowed_special="all") if special_tokens else encoding.encode_ordinary
+    allowed = "all" if special_tokens else set()
+    own = Tokenizer.from_file(path)
+    own.encode_special_tokens = not special_tokens
+
+    def encode(text: str) -> list[int]:
+        if len(text) >= LONG_BLANK and _long_blank.search(text):
+            return own.encode(text, add_special_tokens=False).ids
+        return encoding.encode(text, allowed_special=allowed, disallowed_special=())
+
+    return encode
 
 
 class OpenWindows:

@@ -57,6 +57,7 @@ def test_packing_keeps_every_token_once(spark):
     rng = random.Random(6)
     texts = {i: "".join(rng.choice("ab cdé\n🙂<|endoftext|>'s 12") for _ in range(rng.choice([0, 5, 900, 4000]))) for i in range(150)}
     texts |= {200: None, 201: "", 202: "word " * 20_000, 203: "z" * 50_000, 204: "one <|endoftext|> two<|endoftext|><|endoftext|>\n"}
+    texts |= {205: "a" + " " * 2_000_000 + "b", 206: "\n" * 2_000_000 + "<|endoftext|>"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").coalesce(2)
     path = tokenizer_path()
     rows = pack_documents(docs, lambda: byte_bpe_encoder(path), block=32).collect()
