@@ -159,14 +159,16 @@ def _cross_pairs(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 row = pa.array(np.repeat(np.arange(len(values)), [len(v) for v in values]))
                 yield pa.RecordBatch.from_arrays([*part.select(names).take(row).columns, pa.array(np.concatenate(values))], names=[*names, "w"])
 
-    names = ["id", "n", "component", "size"]
-    size = docs.groupBy("component").agg(F.count("*").alias("size"))
-    docs = materialise(docs.join(size, "component").select(names))
+    # Shingles travel with numbers for their document and component, whatever the ids look like.
+    docs = materialise(docs.withColumn("number", F.monotonically_increasing_id()))
+    teams = docs.groupBy("component").agg(F.count("*").alias("size"), F.min("number").alias("team"))
+    docs = materialise(docs.join(teams, "component").select("id", "number", F.col("n").cast("long").alias("n"), F.col("team").alias("component"), "size"))
+    names = ["number", "n", "component", "size"]
     held = sets.join(small_side(docs), "id").select(*names, "shingles")
     held = held.mapInArrow(members, held.drop("shingles").withColumn("w", F.lit(0).cast("long")).schema)
     common = held.groupBy("w").agg(F.count("*").alias("holders"), F.min("component").alias("a"), F.max("component").alias("b"), F.max(F.struct("size", "component")).alias("largest"))
     common = common.where("a < b").select("w", "holders", F.col("largest.component").alias("largest"))
-    own = Window.partitionBy("id")
+    own = Window.partitionBy("number")
     held = held.join(common, "w").withColumn("place", F.row_number().over(own.orderBy("holders", "w")) - 1 + F.col("n") - F.count("*").over(own))
 
     def size_class(n: Column) -> Column:
@@ -174,17 +176,20 @@ def _cross_pairs(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     n, place = F.col("n"), F.col("place")
     least = F.ceil(n * percent / 100)
-    held = materialise(held.where(place <= n - _overlap(n + least, percent)).select("id", "n", "component", "w", "place", (F.col("component") != F.col("largest")).alias("minor")))
+    held = materialise(held.where(place <= n - _overlap(n + least, percent)).select("number", "n", "component", "w", "place", (F.col("component") != F.col("largest")).alias("minor")))
     filed = held.where(place <= n - _overlap(2 * n, percent)).withColumn("class", size_class(n))
     looking = held.withColumn("class", F.explode(F.sequence(size_class(least), size_class(n))))
     smallest = F.greatest(least, F.floor(F.pow(F.lit(1.1), "class") * 0.999))
-    looking = looking.where(place <= n - _overlap(n + smallest, percent)).select("class", "w", *(F.col(c).alias(f"hub_{c}") for c in ("id", "n", "component", "place", "minor")))
+    looking = looking.where(place <= n - _overlap(n + smallest, percent)).select("class", "w", *(F.col(c).alias(f"hub_{c}") for c in ("number", "n", "component", "place", "minor")))
 
     enough = F.least(n - place, F.col("hub_n") - F.col("hub_place")) >= _overlap(n + F.col("hub_n"), percent)
-    smaller = (n < F.col("hub_n")) | ((n == F.col("hub_n")) & (F.col("id") < F.col("hub_id")))
+    smaller = (n < F.col("hub_n")) | ((n == F.col("hub_n")) & (F.col("number") < F.col("hub_number")))
     meet = smaller & (n >= F.ceil(F.col("hub_n") * percent / 100)) & (F.col("component") != F.col("hub_component")) & enough
     met = [filed.where("minor").join(looking, ["class", "w"]).where(meet), filed.where("not minor").join(looking.where("hub_minor"), ["class", "w"]).where(meet)]
-    return met[0].union(met[1]).select("id", F.col("hub_id").alias("hub")).distinct()
+    pairs = materialise(met[0].union(met[1]).select("number", "hub_number").distinct())
+    for end, name in (("number", "id"), ("hub_number", "hub")):
+        pairs = pairs.join(docs.select(F.col("number").alias(end), F.col("id").alias(name)), end).drop(end)
+    return pairs
 
 
 def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
