@@ -90,39 +90,47 @@ def band_keys(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return keys
 
 
+def fingerprints(values: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """128 bits for each set, as two columns."""
+    totals = [np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(values ^ np.uint64(salt))))) for salt in (1, 2)]
+    return [(t[first[1:]] - t[first[:-1]]).view(np.int64) for t in totals]
+
+
 def _sketches(docs: DataFrame, size: int) -> DataFrame:
-    """(id, n, set_a, set_b, keys): size, 128-bit fingerprint and bucket keys of each shingle set."""
+    """(id, n, set_a, set_b, keys): size, fingerprint and bucket keys of each shingle set."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             values, first = shingle_sets(batch.column("text"), size)
-            totals = [np.concatenate(([0], np.cumsum(mix(values ^ np.uint64(salt))))).astype(np.uint64) for salt in (1, 2)]
-            prints = [(t[first[1:]] - t[first[:-1]]).view(np.int64) for t in totals]
             keys = band_keys(values, first)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * keys.shape[1], pa.int32()), pa.array(keys.view(np.int64).ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(first)), *map(pa.array, prints), lists], names=["id", "n", "set_a", "set_b", "keys"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(first)), *map(pa.array, fingerprints(values, first)), lists], names=["id", "n", "set_a", "set_b", "keys"])
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(sketch, f"id {kind}, n long, set_a long, set_b long, keys array<long>")
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """(id, shingles): the whole set of each document as 64-bit hashes."""
+    """(node, shingles): the whole set of each document (node, set_a, set_b, text) as 64-bit hashes.
+
+    Rows whose text has another fingerprint than (set_a, set_b) only share the id of the right one.
+    """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             values, first = shingle_sets(batch.column("text"), size)
-            rows = [values[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(rows, pa.binary())], names=["id", "shingles"])
+            own = np.logical_and.reduce([batch.column(c).to_numpy() == f for c, f in zip(("set_a", "set_b"), fingerprints(values, first), strict=True)])
+            rows = [values[a:b].tobytes() for a, b in zip(first[:-1][own], first[1:][own], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("node").filter(pa.array(own)), pa.array(rows, pa.binary())], names=["node", "shingles"])
 
-    return docs.mapInArrow(collect, f"id {docs.schema['id'].dataType.simpleString()}, shingles binary")
+    return docs.mapInArrow(collect, "node long, shingles binary")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (id, hub) whose sets share at least ``percent`` of their union."""
-    hubs = sets.join(small_side(materialise(pairs.select(F.col("hub").alias("id")).distinct())), "id", "left_semi")
-    hubs = hubs.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles"))
-    both = sets.join(small_side(pairs), "id").join(hubs, "hub").select("id", "hub", "shingles", "hub_shingles")
+    """Pairs (node, hub) whose sets share at least ``percent`` of their union."""
+    hubs = sets.join(small_side(materialise(pairs.select(F.col("hub").alias("node")).distinct())), "node", "left_semi")
+    hubs = hubs.select(F.col("node").alias("hub"), F.col("shingles").alias("hub_shingles"))
+    both = sets.join(small_side(pairs), "node").join(hubs, "hub").select("node", "hub", "shingles", "hub_shingles")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,9 +139,9 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 near.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select(["id", "hub"]).filter(pa.array(near, pa.bool_()))
+            yield batch.select(["node", "hub"]).filter(pa.array(near, pa.bool_()))
 
-    return both.mapInArrow(compare, pairs.select("id", "hub").schema)
+    return both.mapInArrow(compare, pairs.select("node", "hub").schema)
 
 
 def _overlap(sizes: Column, percent: int) -> Column:
@@ -142,7 +150,7 @@ def _overlap(sizes: Column, percent: int) -> Column:
 
 
 def _cross_pairs(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(id, hub)`` that may be alike, of ``docs`` (id, n, component) in different components.
+    """Pairs ``(node, hub)`` that may be alike, of ``docs`` (node, n, component) in different components.
 
     Two alike sets of m <= n shingles share at least k. Whatever the order of all shingles,
     the first one that they share is among the first m - k + 1 of the one and n - k + 1 of the
@@ -159,16 +167,13 @@ def _cross_pairs(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 row = pa.array(np.repeat(np.arange(len(values)), [len(v) for v in values]))
                 yield pa.RecordBatch.from_arrays([*part.select(names).take(row).columns, pa.array(np.concatenate(values))], names=[*names, "w"])
 
-    # Shingles travel with numbers for their document and component, whatever the ids look like.
-    docs = materialise(docs.withColumn("number", F.monotonically_increasing_id()))
-    teams = docs.groupBy("component").agg(F.count("*").alias("size"), F.min("number").alias("team"))
-    docs = materialise(docs.join(teams, "component").select("id", "number", F.col("n").cast("long").alias("n"), F.col("team").alias("component"), "size"))
-    names = ["number", "n", "component", "size"]
-    held = sets.join(small_side(docs), "id").select(*names, "shingles")
+    docs = materialise(docs.join(docs.groupBy("component").agg(F.count("*").alias("size")), "component").select("node", "n", "component", "size"))
+    names = docs.columns
+    held = sets.join(small_side(docs), "node").select(*names, "shingles")
     held = held.mapInArrow(members, held.drop("shingles").withColumn("w", F.lit(0).cast("long")).schema)
     common = held.groupBy("w").agg(F.count("*").alias("holders"), F.min("component").alias("a"), F.max("component").alias("b"), F.max(F.struct("size", "component")).alias("largest"))
     common = common.where("a < b").select("w", "holders", F.col("largest.component").alias("largest"))
-    own = Window.partitionBy("number")
+    own = Window.partitionBy("node")
     held = held.join(common, "w").withColumn("place", F.row_number().over(own.orderBy("holders", "w")) - 1 + F.col("n") - F.count("*").over(own))
 
     def size_class(n: Column) -> Column:
@@ -176,20 +181,17 @@ def _cross_pairs(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     n, place = F.col("n"), F.col("place")
     least = F.ceil(n * percent / 100)
-    held = materialise(held.where(place <= n - _overlap(n + least, percent)).select("number", "n", "component", "w", "place", (F.col("component") != F.col("largest")).alias("minor")))
+    held = materialise(held.where(place <= n - _overlap(n + least, percent)).select("node", "n", "component", "w", "place", (F.col("component") != F.col("largest")).alias("minor")))
     filed = held.where(place <= n - _overlap(2 * n, percent)).withColumn("class", size_class(n))
     looking = held.withColumn("class", F.explode(F.sequence(size_class(least), size_class(n))))
     smallest = F.greatest(least, F.floor(F.pow(F.lit(1.1), "class") * 0.999))
-    looking = looking.where(place <= n - _overlap(n + smallest, percent)).select("class", "w", *(F.col(c).alias(f"hub_{c}") for c in ("number", "n", "component", "place", "minor")))
+    looking = looking.where(place <= n - _overlap(n + smallest, percent)).select("class", "w", *(F.col(c).alias(f"hub_{c}") for c in ("node", "n", "component", "place", "minor")))
 
     enough = F.least(n - place, F.col("hub_n") - F.col("hub_place")) >= _overlap(n + F.col("hub_n"), percent)
-    smaller = (n < F.col("hub_n")) | ((n == F.col("hub_n")) & (F.col("number") < F.col("hub_number")))
+    smaller = (n < F.col("hub_n")) | ((n == F.col("hub_n")) & (F.col("node") < F.col("hub_node")))
     meet = smaller & (n >= F.ceil(F.col("hub_n") * percent / 100)) & (F.col("component") != F.col("hub_component")) & enough
     met = [filed.where("minor").join(looking, ["class", "w"]).where(meet), filed.where("not minor").join(looking.where("hub_minor"), ["class", "w"]).where(meet)]
-    pairs = materialise(met[0].union(met[1]).select("number", "hub_number").distinct())
-    for end, name in (("number", "id"), ("hub_number", "hub")):
-        pairs = pairs.join(docs.select(F.col("number").alias(end), F.col("id").alias(name)), end).drop(end)
-    return pairs
+    return met[0].union(met[1]).select("node", F.col("hub_node").alias("hub")).distinct()
 
 
 def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
@@ -202,54 +204,59 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     each, judged by their own text.
     """
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sketches = materialise(_sketches(source, size))
+    # From here to the result a set goes by the number of one of its rows, whatever ids look like.
+    sketches = materialise(_sketches(source, size).withColumn("node", F.monotonically_increasing_id()))
     usable = sketches.where("n > 0 and id is not null")
-    nodes = usable.groupBy("set_a", "set_b").agg(F.min("id").alias("node"), F.first("n").alias("n"), F.first("keys").alias("keys"))
+    nodes = usable.groupBy("set_a", "set_b").agg(F.min(F.struct("id", "node")).alias("top"), F.first("n").alias("n"), F.first("keys").alias("keys"))
+    nodes = nodes.select("set_a", "set_b", "top.*", "n", "keys")
     rows = nodes.select("node", "n", F.explode("keys").alias("key"))
     shared = rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    members = materialise(rows.join(shared, "key").select("key", F.col("node").alias("id"), "n", "members"))
+    members = materialise(rows.join(shared, "key").select("key", "node", "n", "members"))
 
-    ids = small_side(materialise(members.select("id").distinct()))
-    sets = materialise(_sets(source.join(ids, "id", "left_semi"), size))
-    everyone = members.select("key", "id", "n")
-    members = members.withColumn("component", F.col("id"))
+    chosen = small_side(materialise(nodes.join(members.select("node").distinct(), "node", "left_semi").select("id", "node", "set_a", "set_b")))
+    sets = materialise(_sets(source.join(chosen, "id").select("node", "set_a", "set_b", "text"), size))
+    everyone = members.select("key", "node", "n")
+    members = members.withColumn("component", F.col("node"))
     links, components = None, None
     while not members.isEmpty():
-        weight = members.groupBy("id").agg(F.sum("members").alias("weight"))
-        top = F.max(F.struct("weight", F.col("id").alias("hub"), F.col("n").alias("hub_n"), F.col("component").alias("hub_component"))).alias("top")
-        hubs = members.join(weight, "id").groupBy("key").agg(top).select("key", "top.hub", "top.hub_n", "top.hub_component")
-        met = members.join(hubs, "key").where("id != hub")
+        weight = members.groupBy("node").agg(F.sum("members").alias("weight"))
+        top = F.max(F.struct("weight", F.col("node").alias("hub"), F.col("n").alias("hub_n"), F.col("component").alias("hub_component"))).alias("top")
+        hubs = members.join(weight, "node").groupBy("key").agg(top).select("key", "top.hub", "top.hub_n", "top.hub_component")
+        met = members.join(hubs, "key").where("node != hub")
         alike = F.greatest("n", "hub_n") * percent <= F.least("n", "hub_n") * 100
-        pairs = materialise(met.where(alike & (F.col("component") != F.col("hub_component"))).select("id", "hub").distinct())
+        pairs = materialise(met.where(alike & (F.col("component") != F.col("hub_component"))).select("node", "hub").distinct())
         found = materialise(_confirm(pairs, sets, percent))
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
-        components = materialise(connected_components(links, "id", "hub"))
-        left = met.select("key", "id", "hub", "n").join(found, ["id", "hub"], "left_anti").join(components.toDF("id", "component"), "id", "left")
-        left = left.select("key", "id", "n", F.coalesce("component", "id").alias("component"))
+        components = materialise(connected_components(links, "node", "hub"))
+        left = met.select("key", "node", "hub", "n").join(found, ["node", "hub"], "left_anti").join(components, "node", "left")
+        left = left.select("key", "node", "n", F.coalesce("component", "node").alias("component"))
         apart = left.groupBy("key").agg(F.count("*").alias("members"), F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
         members = materialise(left.join(apart.select("key", "members"), "key"))
 
     if components is not None:
-        everyone = everyone.join(components.toDF("id", "component"), "id", "left")
+        everyone = everyone.join(components, "node", "left")
     else:
-        everyone = everyone.withColumn("component", F.lit(None))
-    everyone = everyone.withColumn("component", F.coalesce("component", "id"))
+        everyone = everyone.withColumn("component", F.lit(None).cast("long"))
+    everyone = everyone.withColumn("component", F.coalesce("component", "node"))
     apart = everyone.groupBy("key").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("key")
-    apart = materialise(everyone.join(apart, "key", "left_semi").select("id", "n", "component").distinct())
+    apart = materialise(everyone.join(apart, "key", "left_semi").select("node", "n", "component").distinct())
     if not apart.isEmpty():
         found = materialise(_confirm(materialise(_cross_pairs(apart, sets, percent)), sets, percent))
         if not found.isEmpty():
-            components = materialise(connected_components(found if links is None else links.union(found), "id", "hub"))
+            components = materialise(connected_components(found if links is None else links.union(found), "node", "hub"))
 
     linked = (F.col("n") > 0) & F.col("id").isNotNull()
-    # A null never meets a node; the hash of the id spreads such rows over the tasks.
+    # A null never meets a set; the hash of the id spreads such rows over the tasks.
     out = sketches.select("id", "n", F.when(linked, F.col("set_a")).alias("set_a"), F.when(linked, F.col("set_b")).otherwise(F.xxhash64("id")).alias("set_b"))
-    out = out.join(nodes.select("set_a", "set_b", "node"), ["set_a", "set_b"], "left").select("id", "n", "node")
+    named = nodes.select("set_a", "set_b", F.col("id").alias("least"), "node")
     if components is not None:
-        out = out.join(components, "node", "left").select("id", "n", F.coalesce("component", "node").alias("node"))
-    component = F.coalesce("node", "id")
+        ids = components.join(chosen, "node").select("node", "component", "id")
+        ids = ids.join(ids.groupBy("component").agg(F.min("id").alias("first")), "component").select("node", "first")
+        named = named.join(ids, "node", "left").select("set_a", "set_b", F.coalesce("first", "least").alias("least"))
+    out = out.join(named.select("set_a", "set_b", "least"), ["set_a", "set_b"], "left")
+    component = F.coalesce("least", "id")
     return out.select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")
     )

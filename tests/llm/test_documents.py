@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from crashgrid.llm.components import connected_components
 from crashgrid.llm.decontaminate import find_benchmark_text, remove_ranges
 from crashgrid.llm.language import identify_language, train_language_model
-from crashgrid.llm.neardup import link_near_duplicates
+from crashgrid.llm.neardup import fingerprints, link_near_duplicates, shingle_sets
 from crashgrid.llm.passages import remove_repeated_passages
 from crashgrid.llm.toxicity import grade_severity, train_severity_model
 
@@ -66,6 +67,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert link_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_equal_sets_have_equalfingerprints_wherever_they_stand():
+    rng = random.Random(9)
+    texts = [prose(rng, 40) for _ in range(50)]
+    alone = [f for text in texts for f in zip(*fingerprints(*shingle_sets(pa.array([text]), 5)), strict=True)]
+    assert alone == list(zip(*fingerprints(*shingle_sets(pa.array(texts), 5)), strict=True))
+    assert len(set(alone)) == len(texts)
+
+
 def test_near_duplicates_among_pages_of_one_template(spark):
     rng = random.Random(12)
     template, texts = prose(rng, 170), {}
