@@ -7,13 +7,15 @@ marginal probability of being content; the text of likely nodes is the page's ma
 
 The model is trained by gradient ascent on labelled pages. A page whose markup names its
 article labels itself: blocks inside ``<article>`` or ``<main>`` are content, save those that
-menus, asides, forms or comments hold. In half of these pages the naming tag is hidden, so
-that the model learns from the rest of the page as well.
+menus, asides, forms or comments hold. In a third of these pages the naming tag is hidden, and in
+another third every tag and class name, so that the model also learns how length, links, sentences
+and position tell an article from a menu or a footer. Pages of plain ``<div>`` blocks rest on these.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -51,8 +53,12 @@ CUES = {
     "share": (-5.0, r"share|sharing|social|follow"),
 }
 _CUE_PATTERNS = [re.compile(rf"(?:{words})\Z") for _, words in CUES.values()]
-SHAPES = ("bias", "paragraph", "heading", "list", "body", "links", "short", "long", "sentences", "root")
-PRIOR = np.array([weight for weight, _ in CUES.values()] + [0.0, 1.0, 0.5, -0.5, 0.0, -2.0, 0.0, 0.5, 0.5, 0.0])
+#: What a block looks like. The first four are known by tag names; "before" and "after" are texts
+#: outside the stretch from the page's first long text to its last.
+SHAPES = ("paragraph", "heading", "list", "body", "bias", "links", "short", "long", "sentences", "before", "after", "root")
+NAMED = len(CUES) + 4
+PRIOR = np.array([weight for weight, _ in CUES.values()] + [1.0, 0.5, -0.5, 0.0, 0.0, -2.0, 0.0, 0.5, 0.5, -0.5, -1.0, 0.0])
+LONG = 120
 
 
 @dataclass
@@ -75,14 +81,36 @@ class Page:
     lines: list[tuple[int, str]] = field(default_factory=list)
 
 
+class _Elements:
+    """Open elements, from the outermost to the innermost, with the depths of each tag."""
+
+    def __init__(self) -> None:
+        self.tags: list[str] = []
+        self.depths: dict[str, list[int]] = defaultdict(list)
+
+    def push(self, tag: str) -> None:
+        self.depths[tag].append(len(self.tags))
+        self.tags.append(tag)
+
+    def pop(self) -> str:
+        tag = self.tags.pop()
+        self.depths[tag].pop()
+        return tag
+
+    def last(self, tags: set[str], holders: set[str] = frozenset()) -> int | None:
+        """Depth of the innermost open element of ``tags``, unless an open holder stands within it."""
+        depth, held = (max((self.depths[t][-1] for t in names if self.depths.get(t)), default=-1) for names in (tags, holders - tags))
+        return depth if depth > held else None
+
+
 class _Reader(HTMLParser):
     """Build a Page; close what browsers close by themselves."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.page = Page([Node("html", -1)])
-        self.open: list[tuple[str, int]] = [("html", 0)]  # tags and their block
-        self.hidden: list[str] = []
+        self.open, self.blocks = _Elements(), [0]  # open elements and the block that each belongs to
+        self.hidden = _Elements()
         self.text: list[str] = []
         self.links = 0
 
@@ -90,39 +118,31 @@ class _Reader(HTMLParser):
         line = " ".join("".join(self.text).split())
         self.text.clear()
         if line:
-            block = self.open[-1][1]
+            block = self.blocks[-1]
             self.page.lines.append((block, line))
             self.page.nodes[block].size += len(line)
             self.page.nodes[block].stops += line.count(". ") + line.endswith((".", "!", "?"))
 
     def close_to(self, depth: int) -> None:
-        if any(tag in BLOCKS for tag, _ in self.open[depth:]):
-            self.end_line()
-        self.links -= sum(tag == "a" for tag, _ in self.open[depth:])
-        del self.open[depth:]
-
-    def last(self, tags: set[str], holders: set[str]) -> int | None:
-        """Depth of the innermost open element of ``tags`` that no open holder stands below."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] in tags:
-                return depth
-            if self.open[depth][0] in holders:
-                return None
-        return None
+        while len(self.open.tags) > depth:
+            if self.open.tags[-1] in BLOCKS:
+                self.end_line()
+            self.links -= self.open.pop() == "a"
+            self.blocks.pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.hidden == ["head"] and tag not in HEAD_PARTS:
-            self.hidden.clear()
-        if tag in UNSEEN or self.hidden:
+        if self.hidden.tags == ["head"] and tag not in HEAD_PARTS:
+            self.hidden.pop()
+        if tag in UNSEEN or self.hidden.tags:
             if tag not in VOID:
-                self.hidden.append(tag)
+                self.hidden.push(tag)
             return
         if tag == "html":
             return
-        if tag in PARAGRAPH_ENDS and (depth := self.last({"p"}, {"table", "td", "th", "button"})) is not None:
+        if tag in PARAGRAPH_ENDS and (depth := self.open.last({"p"}, {"table", "td", "th", "button"})) is not None:
             self.close_to(depth)
         if tag in REPEATS:
-            while (depth := self.last(*REPEATS[tag])) is not None:
+            while (depth := self.open.last(*REPEATS[tag])) is not None:
                 self.close_to(depth)
         if tag in VOID:
             if tag == "hr":
@@ -130,7 +150,7 @@ class _Reader(HTMLParser):
             else:
                 self.text.append(" ")
             return
-        block = self.open[-1][1]
+        block = self.blocks[-1]
         if tag in BLOCKS:
             self.end_line()
             words = {tag} | {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z]+", v.lower())}
@@ -138,25 +158,27 @@ class _Reader(HTMLParser):
             self.page.nodes.append(Node(tag, block, cues))
             block = len(self.page.nodes) - 1
         self.links += tag == "a"
-        self.open.append((tag, block))
+        self.open.push(tag)
+        self.blocks.append(block)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.hidden:
-            if tag in self.hidden:
-                del self.hidden[len(self.hidden) - 1 - self.hidden[::-1].index(tag) :]
+        if self.hidden.tags:
+            depth = self.hidden.last({tag})
+            while depth is not None and len(self.hidden.tags) > depth:
+                self.hidden.pop()
             return
         if tag not in ("html", "body"):
-            depth = self.last({tag}, {"table", "td", "th"} - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else {"table"} - {tag})
+            depth = self.open.last({tag}, {"table", "td", "th"} - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else {"table"} - {tag})
             if depth is not None:
                 self.close_to(depth)
 
     def handle_data(self, data: str) -> None:
-        if self.hidden == ["head"] and data.strip():
-            self.hidden.clear()
-        if not self.hidden:
+        if self.hidden.tags == ["head"] and data.strip():
+            self.hidden.pop()
+        if not self.hidden.tags:
             self.text.append(data)
             if self.links:
-                self.page.nodes[self.open[-1][1]].linked += len(data.strip())
+                self.page.nodes[self.blocks[-1]].linked += len(data.strip())
 
 
 def read_page(html: str | None) -> Page:
@@ -168,29 +190,38 @@ def read_page(html: str | None) -> Page:
     return reader.page
 
 
-def _features(pages: list[Page], hide: list[bool] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features of all blocks of all pages, and their parents (-1: none) and depths."""
+def _features(pages: list[Page]) -> tuple[np.ndarray, np.ndarray]:
+    """Features of all blocks of all pages, and each block's parent (-1: none)."""
     total = sum(len(p.nodes) for p in pages)
-    x, parent, depth = np.zeros((total, len(PRIOR))), np.full(total, -1), np.zeros(total, np.int64)
-    k = 0
-    for number, page in enumerate(pages):
-        base = k
-        for node in page.nodes:
-            row, tag = x[k], node.tag
-            named = tag in ("article", "main") and hide is not None and hide[number]
-            row[[c for c in node.cues if not named]] = 1
+    x, parent = np.zeros((total, len(PRIOR))), np.full(total, -1)
+    base = 0
+    for page in pages:
+        long = [k for k, node in enumerate(page.nodes) if node.size > LONG and 2 * node.linked < node.size] or [0, len(page.nodes)]
+        for k, node in enumerate(page.nodes):
+            row, tag = x[base + k], node.tag
+            row[list(node.cues)] = 1
             row[len(CUES) :] = (
-                1, tag == "p", tag[0] == "h" and tag[1:].isdigit(), tag in ("li", "ul", "ol", "dl", "dd", "dt"), tag == "body",
-                min(1.0, node.linked / max(node.size, 1)), 0 < node.size < 25, node.size > 200, node.stops > 1, node.parent < 0,
+                tag == "p", tag[0] == "h" and tag[1:].isdigit(), tag in ("li", "ul", "ol", "dl", "dd", "dt"), tag == "body",
+                1, min(1.0, node.linked / max(node.size, 1)), 0 < node.size < 25, node.size > LONG, node.stops > 1,
+                node.size > 0 and k < long[0], node.size > 0 and k > long[-1], node.parent < 0,
             )
             if node.parent >= 0:
-                parent[k] = base + node.parent
-                depth[k] = depth[parent[k]] + 1
-            k += 1
-    return x, parent, depth
+                parent[base + k] = base + node.parent
+        base += len(page.nodes)
+    return x, parent
+
+
+def tree_levels(parent: np.ndarray) -> list[np.ndarray]:
+    """Nodes by their depth in a forest where parents come before their children."""
+    depth = [0] * len(parent)
+    for k, above in enumerate(parent.tolist()):
+        if above >= 0:
+            depth[k] = depth[above] + 1
+    order = np.argsort(depth, kind="stable")
+    return np.split(order, np.cumsum(np.bincount(depth))[:-1]) if depth else []
 
 
-def marginals(score: np.ndarray, parent: np.ndarray, depth: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def marginals(score: np.ndarray, parent: np.ndarray, levels: list[np.ndarray], pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sum-product over a forest: P(content) of each node, and P(parent's, own state) of each edge.
 
     ``score`` is the log potential of content against other; ``pair[p, c]`` the log potential
@@ -199,7 +230,6 @@ def marginals(score: np.ndarray, parent: np.ndarray, depth: np.ndarray, pair: np
     own = np.stack([np.zeros_like(score), score], 1)
     up = np.zeros_like(own)  # message of each node to its parent
     below = own.copy()  # own potential and the children's messages
-    levels = [np.flatnonzero(depth == d) for d in range(int(depth.max()) + 1)] if len(depth) else []
     for level in levels[:0:-1]:
         up[level] = np.logaddexp(pair[:, 0] + below[level, :1], pair[:, 1] + below[level, 1:])
         np.add.at(below, parent[level], up[level])
@@ -224,8 +254,8 @@ class ContentModel:
 
     def main_texts(self, pages: list[Page]) -> list[str]:
         """Lines of likely blocks of each page, joined by line feeds."""
-        x, parent, depth = _features(pages)
-        content, _ = marginals(x @ self.weights, parent, depth, self.pair)
+        x, parent = _features(pages)
+        content, _ = marginals(x @ self.weights, parent, tree_levels(parent), self.pair)
         out, base = [], 0
         for page in pages:
             out.append("\n".join(line for node, line in page.lines if content[base + node] > 0.5))
@@ -246,36 +276,68 @@ def own_labels(page: Page) -> np.ndarray | None:
     return np.array(state) == 1 if 1 in state else None
 
 
-def train_content_model(pages: list[Page], labels: list[np.ndarray], steps: int = 150, penalty: float = 1.0) -> ContentModel:
-    """Maximise the likelihood of the labels; weights are drawn towards what the cues' names say."""
-    weights, pair = PRIOR.copy(), np.array([[1.0, -1.0], [-1.0, 1.0]])
-    if not pages:
-        return ContentModel(weights, pair)
-    x, parent, depth = _features(pages, hide=[k % 2 == 1 for k in range(len(pages))])
-    truth = np.concatenate(labels)
-    has = parent >= 0
-    seen = np.zeros((2, 2))
+def hide_names(page: Page, x: np.ndarray, how: int) -> np.ndarray:
+    """A page's features without what names its parts: 0 hides nothing, 1 the article's own tag, 2 all names."""
+    x = x.copy()
+    if how == 1:
+        x[[node.tag in ("article", "main") for node in page.nodes], : len(CUES)] = 0
+    elif how == 2:
+        x[:, :NAMED] = 0
+    return x
+
+
+def train_content_model(x: np.ndarray, parent: np.ndarray, truth: np.ndarray, steps: int = 150, penalty: float = 1.0) -> ContentModel:
+    """Maximise the likelihood of the blocks' labels; weights are drawn towards what the cues' names say."""
+    pair = np.array([[1.0, -1.0], [-1.0, 1.0]])
+    if not len(x):
+        return ContentModel(PRIOR.copy(), pair)
+    levels, has, seen = tree_levels(parent), parent >= 0, np.zeros((2, 2))
     np.add.at(seen, (truth[parent[has]].astype(int), truth[has].astype(int)), 1)
-    value = np.concatenate([weights, pair.ravel()])
+    value = np.concatenate([PRIOR, pair.ravel()])
     start, first, second = value.copy(), np.zeros_like(value), np.zeros_like(value)
     for step in range(1, steps + 1):
-        content, edges = marginals(x @ value[: len(PRIOR)], parent, depth, value[len(PRIOR) :].reshape(2, 2))
+        content, edges = marginals(x @ value[: len(PRIOR)], parent, levels, value[len(PRIOR) :].reshape(2, 2))
         up = np.concatenate([x.T @ (truth - content), (seen - edges.sum(0)).ravel()]) - penalty * (value - start)
         first, second = 0.9 * first + 0.1 * up, 0.99 * second + 0.01 * up * up
         value = value + 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
     return ContentModel(value[: len(PRIOR)], value[len(PRIOR) :].reshape(2, 2))
 
 
-def learn_content_model(pages: DataFrame, html_col: str = "html", most_pages: int = 400) -> ContentModel:
-    """Train on at most ``most_pages`` pages that name their own article.
+def labelled_blocks(html: str | None, how: int, most_blocks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Features, parents and labels of a page that names its article, unless it has more than ``most_blocks`` blocks."""
+    page = read_page(html)
+    truth = own_labels(page) if len(page.nodes) <= most_blocks else None
+    if truth is None:
+        return None
+    x, parent = _features([page])
+    return hide_names(page, x, how), parent, truth
+
+
+def learn_content_model(pages: DataFrame, html_col: str = "html", most_pages: int = 400, most_blocks: int = 2000) -> ContentModel:
+    """Train on at most ``most_pages`` pages that name their own article, each of at most ``most_blocks`` blocks.
 
     The pages are those with the smallest hashes of their content, so the choice follows from
-    the table alone. Without such pages the cues' starting weights are the model.
+    the table alone. Only their blocks' numbers reach Spark's driver. Without such pages the cues'
+    starting weights are the model.
     """
     named = pages.where(F.col(html_col).rlike("(?i)<(article|main)[ >]")).select(F.xxhash64(html_col).alias("hash"), F.col(html_col).alias("html"))
-    read = [read_page(row.html) for row in named.orderBy("hash").limit(most_pages).toLocalIterator()]
-    known = [(page, labels) for page in read if (labels := own_labels(page)) is not None]
-    return train_content_model([p for p, _ in known], [labels for _, labels in known])
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, html in zip(batch.column("hash").to_pylist(), batch.column("html").to_pylist(), strict=True):
+                if (found := labelled_blocks(html, key % 3, most_blocks)) is not None:
+                    x, parent, truth = found
+                    yield pa.RecordBatch.from_pydict({"hash": [key], "x": [x.astype(np.float32).tobytes()], "parent": [parent.astype(np.int32).tobytes()], "truth": [truth.tobytes()]})
+
+    rows = named.orderBy("hash").limit(most_pages).mapInArrow(label, "hash long, x binary, parent binary, truth binary").collect()
+    xs, parents, truths, base = [np.empty((0, len(PRIOR)))], [np.empty(0, np.int64)], [np.empty(0, bool)], 0
+    for row in sorted(rows, key=lambda r: r.hash):
+        parent = np.frombuffer(row.parent, np.int32).astype(np.int64)
+        xs.append(np.frombuffer(row.x, np.float32).reshape(len(parent), -1).astype(float))
+        parents.append(np.where(parent >= 0, parent + base, -1))
+        truths.append(np.frombuffer(row.truth, bool))
+        base += len(parent)
+    return train_content_model(np.concatenate(xs), np.concatenate(parents), np.concatenate(truths))
 
 
 def extract_main_text(pages: DataFrame, model: ContentModel, html_col: str = "html", text_col: str = "text") -> DataFrame:

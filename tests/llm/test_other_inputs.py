@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from crashgrid.llm.extraction import extract_main_text, learn_content_model
+from crashgrid.llm.extraction import extract_main_text, learn_content_model, marginals, tree_levels
 from crashgrid.llm.hamming import nearest_codes, sign_codes
 from crashgrid.llm.packing import best_fit_decreasing, byte_bpe_encoder, pack_documents
 from crashgrid.llm.queries import SITE_RULES, tokenizer_path
@@ -53,6 +55,43 @@ def test_main_text_of_pages(spark):
     assert extract_main_text(df.limit(0), learn_content_model(df.limit(0))).count() == 0
 
 
+def test_pages_of_plain_blocks_and_deep_nesting(spark):
+    rng = random.Random(3)
+
+    def sentences(n):
+        return " ".join(" ".join(rng.choice(["tea", "rain", "a", "bridge", "quiet", "harbour", "grows"]) for _ in range(9)).capitalize() + "." for _ in range(n))
+
+    def page(frame):
+        body = [sentences(1)[:30].strip(), *(sentences(rng.randint(1, 6)) for _ in range(5)), sentences(4)]
+        menu = "".join(f"<a href=/{k}>Part {k}</a> " for k in range(6))
+        return frame.format(menu, *(f"<{tag}>{text}</{tag}>" for tag, text in zip(("h1", *["p"] * 6), body, strict=True))), "\n".join(body)
+
+    named = "<nav>{}</nav><article>{}{}{}{}{}{}{}</article><footer>Copyright Someone. All rights reserved.</footer>"
+    plain = "<div>{}</div><div>{}{}{}{}{}{}{}</div><div>Copyright Someone. All rights reserved.</div>"
+    pages = {k: page(named if k < 60 else plain) for k in range(80)}
+    pages = {k: (html if k < 60 else re.sub("<(/?)(h1|p)>", r"<\1div>", html), text) for k, (html, text) in pages.items()}
+    pages[80] = ("<div>" * 100_000 + pages[0][1].split("\n")[-1], pages[0][1].split("\n")[-1])
+    df = spark.createDataFrame([(k, html) for k, (html, _) in pages.items()], "page_id long, html string")
+    got = {r.page_id: r.text for r in extract_main_text(df, learn_content_model(df)).collect()}
+    assert got == {k: text for k, (_, text) in pages.items()}
+
+
+def test_marginals_equal_a_full_enumeration():
+    rng = np.random.default_rng(6)
+    parent = np.array([-1, 0, 0, 1, 1, 2, -1, 6, 3])
+    score, pair = rng.normal(size=9), rng.normal(size=(2, 2))
+    content, edges, total = np.zeros(9), np.zeros((9, 2, 2)), 0.0
+    for state in product((0, 1), repeat=9):
+        state = np.array(state)
+        weight = np.exp(score @ state + sum(pair[state[p], state[k]] for k, p in enumerate(parent) if p >= 0))
+        total += weight
+        content += weight * state
+        for k, p in enumerate(parent):
+            edges[k, state[p], state[k]] += weight * (p >= 0)
+    got = marginals(score, parent, tree_levels(parent), pair)
+    assert np.allclose(got[0], content / total) and np.allclose(got[1], edges / total)
+
+
 def test_packing_keeps_every_token_once(spark):
     rng = random.Random(6)
     texts = {i: "".join(rng.choice("ab cdé\n🙂<|endoftext|>'s 12") for _ in range(rng.choice([0, 5, 900, 4000]))) for i in range(150)}
