@@ -194,6 +194,12 @@ def _cross_pairs(docs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return met[0].union(met[1]).select("node", F.col("hub_node").alias("hub")).distinct()
 
 
+def _merged(components: DataFrame | None, found: DataFrame) -> DataFrame:
+    """Components (node, component) after more links (node, hub)."""
+    links = found.toDF("node", "component")
+    return materialise(connected_components(links if components is None else components.union(links), "node", "component"))
+
+
 def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 75) -> DataFrame:
     """``(id_col, n_shingles, component_id, kept)`` for every document.
 
@@ -217,7 +223,7 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     sets = materialise(_sets(source.join(chosen, "id").select("node", "set_a", "set_b", "text"), size))
     everyone = members.select("key", "node", "n")
     members = members.withColumn("component", F.col("node"))
-    links, components = None, None
+    components = None
     while not members.isEmpty():
         weight = members.groupBy("node").agg(F.sum("members").alias("weight"))
         top = F.max(F.struct("weight", F.col("node").alias("hub"), F.col("n").alias("hub_n"), F.col("component").alias("hub_component"))).alias("top")
@@ -228,8 +234,7 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         found = materialise(_confirm(pairs, sets, percent))
         if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        components = materialise(connected_components(links, "node", "hub"))
+        components = _merged(components, found)
         left = met.select("key", "node", "hub", "n").join(found, ["node", "hub"], "left_anti").join(components, "node", "left")
         left = left.select("key", "node", "n", F.coalesce("component", "node").alias("component"))
         apart = left.groupBy("key").agg(F.count("*").alias("members"), F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
@@ -245,7 +250,7 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     if not apart.isEmpty():
         found = materialise(_confirm(materialise(_cross_pairs(apart, sets, percent)), sets, percent))
         if not found.isEmpty():
-            components = materialise(connected_components(found if links is None else links.union(found), "node", "hub"))
+            components = _merged(components, found)
 
     linked = (F.col("n") > 0) & F.col("id").isNotNull()
     # A null never meets a set; the hash of the id spreads such rows over the tasks.

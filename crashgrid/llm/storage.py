@@ -28,11 +28,12 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small_side(df: DataFrame, most_bytes: int = 128 << 20) -> DataFrame:
-    """A materialised table of a few numbers or short ids per row as one side of a join.
+def small_side(df: DataFrame, most_bytes: int = 128 << 20, rows: int | None = None) -> DataFrame:
+    """A table of a few numbers or short ids per row as one side of a join.
 
+    ``rows`` is a known bound on its rows; without one they are counted, so it should be materialised.
     With at most about ``most_bytes`` it is broadcast, so that the other side need not move;
     beyond that Spark shuffles both sides. The rows are the same either way.
     """
     leaves = sum(len(f.dataType.fields) if isinstance(f.dataType, StructType) else 1 for f in df.schema)
-    return F.broadcast(df) if df.count() * (24 + 8 * leaves) <= most_bytes else df
+    return F.broadcast(df) if (df.count() if rows is None else rows) * (24 + 8 * leaves) <= most_bytes else df
