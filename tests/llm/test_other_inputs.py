@@ -16,7 +16,7 @@ from crashgrid.llm.hamming import nearest_codes, sign_codes
 from crashgrid.llm.packing import best_fit_decreasing, byte_bpe_encoder, pack_documents
 from crashgrid.llm.queries import SITE_RULES, tokenizer_path
 from crashgrid.llm.separators import count_document_tokens
-from crashgrid.llm.urlrules import judge_urls, word_rule
+from crashgrid.llm.urlrules import RuleIndex, judge_urls, site_rule, word_rule
 
 
 def test_url_rules(spark):
@@ -36,6 +36,27 @@ def test_url_rules(spark):
     assert judge_urls(urls.limit(0), []).count() == 0
 
 
+def test_rule_index_equals_trying_every_rule():
+    rng = random.Random(11)
+
+    def host(*ends):
+        return ".".join(rng.choice(["a", "b", "ab", "shop", "x-y", "news"]) for _ in range(rng.randint(1, 3))) + rng.choice([".com", ".net", *ends])
+
+    def path():
+        return "/" + "".join(rng.choice(["en", "e", "/", "a1", "-", "E"]) for _ in range(rng.randint(0, 4)))
+
+    sites = {h + p: (h, p) for h, p in ((host(), path()) for _ in range(4000))}
+    index = RuleIndex([site_rule(h, p, "block") for h, p in sites.values()], {"com": 9, "net": 5, "a": 3, "en": 1})
+    fits = 0
+    for h, p in ((host(".org"), path()) for _ in range(1500)):  # no rule has .org
+        names = [name for name, (site, start) in sites.items() if f".{h}".endswith(f".{site}") and p.startswith(start)]
+        want = min(names, key=lambda name: (-len(name), name), default=None)
+        got = index.match(h + p)
+        assert (got and got.name) == want, (h, p)
+        fits += want is not None
+    assert 300 < fits < 1500
+
+
 def test_main_text_of_pages(spark):
     text = "A long enough sentence about nothing much at all. " * 3
     article = f"<h1>Tea &amp; cake</h1><p>{text}<p>Two\n  lines<br>here &lt;b&gt; <a href=x>and a link</a></p><ul><li>one<li>two</ul>"
