@@ -170,3 +170,11 @@ def test_hours_at_which_an_incident_is_open(spark):
     rows = [("a", at(1, 0), at(3, 0)), ("b", at(1, 0, 0, 1), at(1, 59)), ("c", at(1, 30), at(3, 0, 0, 1)), ("d", at(5), at(5))]
     got = open_hours(spark.createDataFrame(rows, "ID string, Start_Time timestamp_ntz, End_Time timestamp_ntz").withColumn("State", F.lit("X"))).collect()
     assert sorted((r.ID, r.hour.hour) for r in got) == [("a", 1), ("a", 2), ("c", 2), ("c", 3)]
+
+
+def test_a_busy_station_is_searched_in_stretches_of_time(spark):
+    """No search runs over all later reports of each report, or over all of a station's reports in one group."""
+    rows = spark.range(10).select(F.lit("K1").alias("Airport_Code"), F.timestamp_seconds("id").cast("timestamp_ntz").alias("Weather_Timestamp"), F.when(F.col("id") % 2 == 0, 1.0).alias("a"))
+    plan = fill_readings(rows, ("a",))._jdf.queryExecution().analyzed().toString()
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and "unboundedfollowing" not in plan.lower() and all("_part" in line.split("], [")[1] for line in windows), plan
