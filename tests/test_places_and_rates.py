@@ -14,6 +14,7 @@ from crashgrid.operators.clusters import dense_clusters
 from crashgrid.operators.gapfill import fill_readings
 from crashgrid.operators.matching import close_reports, match_one_to_one
 from crashgrid.operators.nearest import nearest_regions
+from crashgrid.operators.proximity import Cells
 from crashgrid.streaming.pipelines import open_hours
 
 START = datetime.datetime(2021, 3, 14, 1, 30)
@@ -178,3 +179,16 @@ def test_a_busy_station_is_searched_in_stretches_of_time(spark):
     plan = fill_readings(rows, ("a",))._jdf.queryExecution().analyzed().toString()
     windows = [line for line in plan.splitlines() if "Window [" in line]
     assert windows and "unboundedfollowing" not in plan.lower() and all("_part" in line.split("], [")[1] for line in windows), plan
+
+
+def test_wide_cells_are_reached_by_few_copies_and_miss_no_neighbour(spark):
+    rng = random.Random(8)
+    places = [(rng.uniform(-84, 84), rng.uniform(-180, 180)) for _ in range(400)] + [(rng.uniform(-60, 60), 179.9999) for _ in range(100)]
+    pairs = []
+    for lat, lng in places:
+        turn, far = rng.uniform(0, 2 * math.pi), 4.99 / 111.195
+        pairs.append((lat, lng, lat + far * math.sin(turn), (lng + far * math.cos(turn) / math.cos(math.radians(lat)) * 0.99 + 180) % 360 - 180))
+    data, cells = spark.createDataFrame(pairs, "a double, b double, c double, d double"), Cells(5, span=4)
+    reached = cells.reached(F.col("a"), F.col("b"))
+    got = data.select(F.array_contains(reached, cells.own(F.col("c"), F.col("d"))).alias("met"), F.size(reached).alias("n")).collect()
+    assert all(r.met for r in got) and sum(r.n for r in got) < 3 * len(got)
