@@ -137,3 +137,13 @@ def test_year_split_counts(spark, small_dir):
     m = _metrics(modelling.year_split_high_risk_evaluation(spark, small_dir, 2022))
     years = {r.year: r["count"] for r in L.feature_layer(spark, small_dir).groupBy("year").count().collect()}
     assert m["n_test"] == years[2022] and m["n_train"] == sum(n for y, n in years.items() if y < 2022)
+
+
+def test_trees_read_one_number_per_text_column(spark, small_dir):
+    """However many counties there are, and also for one that training never saw."""
+    rows = L.feature_layer(spark, small_dir).persist()
+    model = M.fit(rows, "gbt", "high_risk")
+    assert model.stages[-1].numFeatures == len(M.NUMERIC_FEATURES) + len(M.CATEGORICAL_FEATURES)
+    unseen = rows.withColumn("County", F.lit("Nowhere"))
+    assert M.score(model, unseen, "high_risk").where("p1 between 0 and 1").count() == rows.count()
+    rows.unpersist()
