@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashgrid.operators.adjusted import level_shifts, odds_ratios, share_shifts, shrunk_rates
+from crashgrid.operators import clusters
 from crashgrid.operators.clusters import dense_clusters
 from crashgrid.operators.gapfill import fill_readings
 from crashgrid.operators.matching import close_reports, match_one_to_one
@@ -103,6 +104,25 @@ def test_clusters_equal_plain_density_clustering(spark):
     assert len(expected) > 3 and {tuple(r) for r in got} == expected and len(got) == len(expected)
 
 
+def test_long_chains_are_linked_in_few_rounds(spark, monkeypatch):
+    """Ten chains of 300 nodes each, and one node that is linked to itself only."""
+    steps = []
+    monkeypatch.setattr(clusters, "materialise", lambda df, keep=clusters.materialise: steps.append(1) or keep(df))
+    links = spark.range(3000).where("id % 300 != 299").selectExpr("struct(id as x) as a", "struct(id + 1 as x) as b")
+    links = links.union(spark.range(1).selectExpr("struct(5000L as x)", "struct(5000L as x)"))
+    groups: dict = {}
+    for node, cluster in clusters.linked_groups(links).collect():
+        groups.setdefault(cluster.x, set()).add(node.x)
+    assert sorted(map(sorted, groups.values())) == [list(range(i, i + 300)) for i in range(0, 3000, 300)] + [[5000]]
+    assert all(cluster in nodes for cluster, nodes in groups.items()) and len(steps) < 60
+
+
+def test_clusters_gather_no_rows_on_the_driver(spark):
+    rows = spark.range(400).selectExpr("40 + id % 20 / 100D as Start_Lat", "-100 + id / 2000D as Start_Lng", "2 as Severity")
+    found = dense_clusters(rows)
+    assert found.count() == 1 and "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_odds_ratios(spark):
     rng = random.Random(5)
     rows = [(rng.choice("xy"), rng.choice([2020, None]), rng.choice([0, 0, 1, None]), 0, None, rng.choice([0, 1, 1])) for _ in range(500)]
