@@ -147,3 +147,32 @@ def test_trees_read_one_number_per_text_column(spark, small_dir):
     unseen = rows.withColumn("County", F.lit("Nowhere"))
     assert M.score(model, unseen, "high_risk").where("p1 between 0 and 1").count() == rows.count()
     rows.unpersist()
+
+
+def test_metrics_per_class_score_each_row_once(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def predict(severity):
+        scored.add(1)
+        return 2
+
+    rows = spark.range(40).select((F.col("id") % 4 + 1).cast("int").alias("label_class")).withColumn("predicted", predict("label_class"))
+    found = {r.metric: r.value for r in M.multiclass_metrics(rows).collect()}
+    assert found["accuracy"] == 0.25 and scored.value == 40
+
+
+def test_training_rows_are_dealt_evenly_over_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("ID"))
+    assert M.spread(rows, 1000).rdd.getNumPartitions() == cores
+    assert M.spread(rows, cores * M.PARTITION_ROWS + 1).rdd.getNumPartitions() == 2 * cores
+
+
+def test_a_forest_is_the_same_with_and_without_noted_nodes(spark, small_dir, monkeypatch):
+    rows = L.feature_layer(spark, small_dir).persist()
+    noted = M.fit(rows, "rf", "high_risk").stages[-1]
+    monkeypatch.setattr(M, "NOTED_NODES", 0)
+    followed = M.fit(rows, "rf", "high_risk").stages[-1]
+    assert [t.toDebugString.split("\n", 1)[1] for t in noted.trees] == [t.toDebugString.split("\n", 1)[1] for t in followed.trees]
+    rows.unpersist()
