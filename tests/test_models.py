@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -176,3 +177,14 @@ def test_a_forest_is_the_same_with_and_without_noted_nodes(spark, small_dir, mon
     followed = M.fit(rows, "rf", "high_risk").stages[-1]
     assert [t.toDebugString.split("\n", 1)[1] for t in noted.trees] == [t.toDebugString.split("\n", 1)[1] for t in followed.trees]
     rows.unpersist()
+
+
+def test_models_of_short_passes_are_fitted_side_by_side(spark):
+    together = Barrier(3)
+
+    def work(name):
+        if modelling.MODELS[name][0] != "rf":
+            together.wait(timeout=20)  # fails unless three are at work at the same time
+        return spark.range(len(name)).count()
+
+    assert modelling.for_each_model(spark, work) == {name: len(name) for name in modelling.MODELS}
