@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from crashgrid.plans import layers as L
-from crashgrid.plans.editions import county_risk_change, take_edition, update_typed_layer
+from crashgrid.plans.editions import _may_hold, county_risk_change, take_edition, update_typed_layer
 from crashgrid.sources.layers import write_layer
 
 
@@ -32,3 +33,12 @@ def test_layer_update_and_county_change(spark, small_dir, scratch):
     assert rows and all(r.n_before == 0 and r.high_risk_rate_before is None and r.n_after > 0 for r in rows)
     with pytest.raises(ValueError, match="folder of its own"):
         update_typed_layer(spark, f"{scratch}/stored", edition, f"{scratch}/stored/")
+
+
+def test_only_rows_whose_key_the_edition_may_hold_are_looked_up(spark):
+    stored = spark.range(20_000).selectExpr("concat('A-', id) AS ID", "id AS v")
+    edition = stored.where("v % 10 = 0")
+    held = {(r.real, r._held): r["count"] for r in _may_hold(stored, edition, "ID").groupBy((F.col("v") % 10 == 0).alias("real"), "_held").count().collect()}
+    assert held[True, True] == 2_000 and (True, False) not in held
+    assert held[False, False] > 17_900
+    assert take_edition(stored, edition).exceptAll(stored).isEmpty() and take_edition(stored, edition).count() == 20_000
