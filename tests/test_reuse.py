@@ -7,6 +7,7 @@ import os
 from crashgrid.plans import layers as L
 from crashgrid.plans import modelling
 from crashgrid.sources import reuse
+from crashgrid.sources.checkpoints import METHOD_LIMIT, materialise
 from crashgrid.sources.tables import read_counties, read_raw_records
 
 
@@ -25,3 +26,17 @@ def test_new_files_are_seen_within_a_session(spark, small_dir, scratch):
     assert again is not index and again is L.county_index(spark, scratch)
     reuse.release_kept()
     assert not reuse._KEPT
+
+
+def test_rows_are_kept_by_methods_that_the_jvm_compiles(spark):
+    before = spark.conf.get(METHOD_LIMIT)
+    limits = []
+
+    class Rows:
+        sparkSession = spark
+
+        def checkpoint(self, eager):
+            limits.append(spark.conf.get(METHOD_LIMIT))
+
+    materialise(Rows())
+    assert limits == ["8000"] and spark.conf.get(METHOD_LIMIT) == before
