@@ -21,7 +21,6 @@ stand, always share a seed.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -130,69 +129,82 @@ def _blocks(wanted: DataFrame, kind: str) -> DataFrame:
     return wanted.mapInArrow(cut, f"hub {kind}, block int, words binary")
 
 
-def equal_runs(own: np.ndarray, other: dict[int, np.ndarray], shift: int) -> list[tuple[int, int, int]]:
-    """``(first, end, shift)`` of runs of ``SHINGLE`` words or more that the other text has ``shift`` words further on.
+def _runs(start: np.ndarray, shift: np.ndarray, size: int) -> np.ndarray:
+    """Rows of first, end and shift: places that follow one another at the same shift, each of ``size`` words."""
+    if not len(start):
+        return np.empty((0, 3), np.int64)
+    breaks = np.flatnonzero((np.diff(start) != 1) | (np.diff(shift) != 0))
+    a, b = np.append(0, breaks + 1), np.append(breaks, len(start) - 1)
+    return np.column_stack([start[a], start[b] + size, shift[a]])
+
+
+def equal_runs(own: np.ndarray, place: np.ndarray, shift: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """First, end and shift of runs of ``SHINGLE`` words or more that the other text has ``shift`` words further on.
 
-    ``other`` holds the other text's words by block.
+    ``words`` are the other text's, each at its ``place`` there, in order of shift and place.
     """
-    out: list[tuple[int, int, int]] = []
-    for block in sorted(other):
-        words, a = other[block], block * BLOCK - shift
-        low, high = max(a, 0), min(a + len(words), len(own))
-        if low >= high:
-            continue
-        same = np.zeros(high - low + 2, dtype=np.int8)
-        same[1:-1] = own[low:high] == words[low - a : high - a]
-        edge = (np.flatnonzero(np.diff(same)) + low).tolist()
-        for x, y in zip(edge[::2], edge[1::2], strict=True):
-            if out and out[-1][1] == x:
-                x = out.pop()[0]
-            out.append((x, y, shift))
-    return [run for run in out if run[1] - run[0] >= SHINGLE]
+    at = place - shift
+    inside = np.flatnonzero((at >= 0) & (at < len(own)))
+    same = inside[own[at[inside]] == words[inside]]
+    runs = _runs(at[same], shift[same], 1)
+    return runs[runs[:, 1] - runs[:, 0] >= SHINGLE]
 
 
-def runs_between(own: np.ndarray, others: dict[int, dict[int, np.ndarray]]) -> list[tuple[int, int, int]]:
-    """Equal runs at shifts that are not in ``others`` but at most ``GAP`` words from one that is.
+def runs_between(own: np.ndarray, place: np.ndarray, shift: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Equal runs at shifts that are not in ``shift`` but at most ``GAP`` words from one that is.
 
     Between two edits a run can be too short for a seed.
     """
-    blocks = {block: words for held in others.values() for block, words in held.items()}
-    place = np.concatenate([block * BLOCK + np.arange(len(words)) for block, words in sorted(blocks.items())])
-    words = np.concatenate([words for _, words in sorted(blocks.items())])
+    known = shift[np.append(True, np.diff(shift) != 0)]
+    if len(known) > 1:
+        place, first = np.unique(place, return_index=True)
+        words = words[first]
     if min(len(own), len(words)) < SHINGLE:
-        return []
+        return _runs(place[:0], place[:0], SHINGLE)
     mine, theirs = (combine(x.astype(np.uint64), SHINGLE) for x in (own, words))
     theirs, first = np.unique(theirs, return_index=True)
     at = np.minimum(np.searchsorted(theirs, mine), len(theirs) - 1)
     start = np.flatnonzero(theirs[at] == mine)
     shift = place[first[at[start]]] - start
-    known = np.array(sorted(others))
     near = np.searchsorted(known, shift)
     away = np.minimum(np.abs(known[np.minimum(near, len(known) - 1)] - shift), np.abs(known[np.maximum(near - 1, 0)] - shift))
     start, shift = start[(away > 0) & (away <= GAP)], shift[(away > 0) & (away <= GAP)]
-    if not len(start):
-        return []
     order = np.lexsort((start, shift))
-    start, shift = start[order], shift[order]
-    breaks = np.flatnonzero((np.diff(start) != 1) | (np.diff(shift) != 0))
-    a, b = np.append(0, breaks + 1), np.append(breaks, len(start) - 1)
-    return list(zip(start[a].tolist(), (start[b] + SHINGLE).tolist(), shift[a].tolist(), strict=True))
+    return _runs(start[order], shift[order], SHINGLE)
+
+
+def within_reach(runs: np.ndarray, least_words: int) -> np.ndarray:
+    """The runs, in order, without those whose surroundings are too short for a passage.
+
+    No chain crosses more than ``GAP`` words without a run.
+    """
+    runs = runs[np.lexsort(runs.T[::-1])]
+    end = np.maximum.accumulate(runs[:, 1])
+    first = np.flatnonzero(np.append(True, end[:-1] + GAP < runs[1:, 0])[: len(runs)])
+    last = np.append(first[1:], len(runs))[: len(first)] - 1
+    return runs[np.repeat(end[last] - runs[first, 0] >= least_words, last - first + 1)]
 
 
 def chains(runs: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]]]:
-    """Runs that follow one another in both texts, at most ``GAP`` words apart."""
+    """Runs that follow one another in both texts, at most ``GAP`` words apart; ``runs`` are in order."""
     done, live = [], []
-    for a, b, shift in sorted(runs):
-        done += [chain for chain in live if chain[-1][1] + GAP < a]
-        live = [chain for chain in live if chain[-1][1] + GAP >= a]
-        best = None
+    for a, b, shift in runs:
+        best, ended = None, False
         for chain in live:
             _, end, before = chain[-1]
+            if end + GAP < a:
+                ended = True
+                continue
+            if not -GAP <= shift - before <= GAP:
+                continue
             start = max(a, end, end + before - shift)  # words that both runs claim stay with the first
             if b - start >= SHINGLE and start - end <= GAP and start + shift - end - before <= GAP:
                 cost = start - a + abs(shift - before)
                 if best is None or cost < best[0]:
                     best = cost, chain, start
+        if ended:
+            done += [chain for chain in live if chain[-1][1] + GAP < a]
+            live = [chain for chain in live if chain[-1][1] + GAP >= a]
         if best:
             best[1].append((best[2], b, shift))
         else:
@@ -200,15 +212,21 @@ def chains(runs: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]]]
     return done + live
 
 
-def repeated_words(own: np.ndarray, others: dict[int, dict[int, np.ndarray]], least_words: int, percent: int) -> list[tuple[int, int]]:
+def repeated_words(own: np.ndarray, place: np.ndarray, shift: np.ndarray, words: np.ndarray, least_words: int, percent: int) -> list[tuple[int, int]]:
     """Ranges of at least ``least_words`` of ``own`` words that another text repeats.
 
-    ``others`` holds the other text's words by shift and block. A range begins and ends with
+    The other text's ``words`` are given as for :func:`equal_runs`. A range begins and ends with
     equal runs, and its shingles and the other text's agree in ``percent`` percent of their union.
     """
-    runs = [run for shift, blocks in others.items() for run in equal_runs(own, blocks, shift)]
-    out = [(a, b) for a, b, _ in runs if b - a >= least_words]
-    for chain in chains(runs + runs_between(own, others)):
+    runs = equal_runs(own, place, shift, words)
+    out = [(a, b) for a, b, _ in runs[runs[:, 1] - runs[:, 0] >= least_words].tolist()]
+    runs = np.concatenate([runs, runs_between(own, place, shift, words)])
+    for chain in chains(within_reach(runs, least_words).tolist()):
+        if chain[-1][1] - chain[0][0] < least_words:
+            continue
+        if len(chain) == 1:
+            out.append(chain[0][:2])
+            continue
         first, end, shift = np.array(chain).T
         # From run i to run j: shingles in common, and the sum of both texts' shingles.
         common = np.cumsum(end - first - SHINGLE + 1)
@@ -226,6 +244,27 @@ def repeated_words(own: np.ndarray, others: dict[int, dict[int, np.ndarray]], le
     return out
 
 
+def _other_texts(others: pa.ListArray) -> Iterator[tuple]:
+    """For each row and hub the hub's words in order of shift and place: row, hub, places, shifts, words."""
+    parts = others.flatten()
+    hubs = parts.field("hub").dictionary_encode()
+    row = np.repeat(np.arange(len(others)), others.value_lengths().to_numpy())
+    hub, shift, block = (x.to_numpy().astype(np.int64) for x in (hubs.indices, parts.field("shift"), parts.field("block")))
+    order = np.lexsort((block, shift, hub, row))
+    row, hub, shift, block = row[order], hub[order], shift[order], block[order]
+    pair = np.append(True, (np.diff(row) != 0) | (np.diff(hub) != 0))[: len(row)]
+    # Texts that share an id have the same blocks; one of them is taken.
+    one = pair | np.append(True, (np.diff(shift) != 0) | (np.diff(block) != 0))[: len(row)]
+    order, row, hub, shift, block, pair = (x[one] for x in (order, row, hub, shift, block, pair))
+    words = parts.field("words").take(pa.array(order))
+    edges = np.append(np.flatnonzero(pair), len(row)).tolist()
+    for a, b in zip(edges[:-1], edges[1:], strict=True):
+        held = words[a:b].to_pylist()
+        size = np.array([len(x) // 4 for x in held])
+        place = np.arange(size.sum()) + np.repeat(block[a:b] * BLOCK - np.cumsum(size) + size, size)
+        yield int(row[a]), hubs.dictionary[int(hub[a])].as_py(), place, np.repeat(shift[a:b], size), np.frombuffer(b"".join(held), np.uint32)
+
+
 def _compare(source: DataFrame, met: DataFrame, least_words: int, percent: int) -> DataFrame:
     """(id, text_hash, hub, ranges): what each text repeats from the documents it met, in words and bytes."""
     kind = source.schema["id"].dataType.simpleString()
@@ -239,21 +278,15 @@ def _compare(source: DataFrame, met: DataFrame, least_words: int, percent: int)
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = hash_words(batch.column("text"), NOT_SPACE)
-            short, rows = _short_hashes(words), []
-            for k, name in enumerate(batch.column("id").to_pylist()):
+            short, names, found = _short_hashes(words), batch.column("id"), {}
+            for k, hub, *other in _other_texts(batch.column("others")):
                 base, first = int(words.offsets[k]), int(words.first[k])
-                own = short[first : words.first[k + 1]]
-                by_hub: dict = defaultdict(lambda: defaultdict(dict))
-                for part in batch.column("others")[k].as_py():
-                    by_hub[part["hub"]][part["shift"]][part["block"]] = np.frombuffer(part["words"], np.uint32)
-                found, hubs = [], set()
-                for hub, lines in by_hub.items():
-                    for a, b in repeated_words(own, lines, least_words, percent):
-                        end = first + b - 1
-                        found.append({"a": a, "b": b, "start": int(words.start[first + a]) - base, "end": int(words.start[end] + words.length[end]) - base})
-                        hubs.add(hub)
-                if hubs:
-                    rows.append((name, batch.column("text_hash")[k].as_py(), sorted(hubs), found))
+                for a, b in repeated_words(short[first : words.first[k + 1]], *other, least_words, percent):
+                    end = first + b - 1
+                    hubs, ranges = found.setdefault(k, (set(), []))
+                    hubs.add(hub)
+                    ranges.append({"a": a, "b": b, "start": int(words.start[first + a]) - base, "end": int(words.start[end] + words.length[end]) - base})
+            rows = [(names[k].as_py(), batch.column("text_hash")[k].as_py(), sorted(hubs), ranges) for k, (hubs, ranges) in found.items()]
             id_type = batch.schema.field("id").type
             types = [id_type, pa.int64(), pa.list_(id_type), pa.list_(pa.struct([(c, pa.int64()) for c in ("a", "b", "start", "end")]))]
             columns = list(zip(*rows, strict=True)) if rows else [[]] * 4

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from crashgrid.llm.components import connected_components
 from crashgrid.llm.decontaminate import find_benchmark_text, remove_ranges
 from crashgrid.llm.language import identify_language, train_language_model
 from crashgrid.llm.neardup import fingerprints, link_near_duplicates, shingle_sets
-from crashgrid.llm.passages import remove_repeated_passages
+from crashgrid.llm.passages import GAP, chains, remove_repeated_passages, within_reach
 from crashgrid.llm.toxicity import grade_severity, train_severity_model
 
 SCHEMA = "doc_id long, text string, component_id string, id int, key string"  # with names that operators use
@@ -140,6 +141,17 @@ def test_passages_with_words_added_dropped_or_replaced(spark):
     assert [i for i in texts if i not in most and left[i] != texts[i]] == []
 
 
+def test_runs_too_far_apart_for_a_passage_are_not_chained():
+    rng = random.Random(12)
+    starts = [rng.randrange(4000) for _ in range(400)]
+    runs = np.array([(a, a + rng.randrange(5, 20), rng.randrange(-3, 4)) for a in starts])
+    near = within_reach(runs, 50)
+    long = [[c for c in chains(some) if c[-1][1] - c[0][0] >= 50] for some in (sorted(runs.tolist()), near.tolist())]
+    assert long[0] and sorted(long[0]) == sorted(long[1])
+    alone = np.array([(k * (20 + GAP + 1), k * (20 + GAP + 1) + 20, 0) for k in range(100)])
+    assert len(within_reach(alone, 50)) == 0 and len(within_reach(alone[:0], 50)) == 0
+
+
 def test_passages_whose_beginning_stands_alone_in_an_earlier_text(spark):
     rng = random.Random(10)
     texts, plain = {}, {}
