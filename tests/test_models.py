@@ -188,3 +188,12 @@ def test_models_of_short_passes_are_fitted_side_by_side(spark):
         return spark.range(len(name)).count()
 
     assert modelling.for_each_model(spark, work) == {name: len(name) for name in modelling.MODELS}
+
+
+def test_rebalanced_rows_are_chosen_once_and_let_go(spark, small_dir, monkeypatch):
+    seen = []
+    monkeypatch.setattr(modelling, "reuse", lambda spark, base_dir, tables, key, build: build())
+    monkeypatch.setattr(modelling.M, "fit", lambda train, *rest: seen.append((train, train.storageLevel.useMemory)))
+    modelling.fitted(spark, small_dir, "high_risk_rf", "rebalanced")
+    (train, kept), = seen
+    assert kept and not train.storageLevel.useMemory
